@@ -42,6 +42,11 @@ def link_ids(cleaned: DataFrame) -> DataFrame:
     return salted_join(members, others, ["group_camis"], "left").select("camis", "group_camis", size)
 
 
+def with_business_id(cleaned: DataFrame) -> DataFrame:
+    """The rows that have an id, with the `group_camis` under which a history can follow them."""
+    return salted_join(cleaned, materialize(link_ids(cleaned).drop("group_size")), ["camis"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges (`high` >= `low`) into one edge from each other node to its component's smallest."""
     while True:

@@ -38,3 +38,20 @@ def choropleth(
     step = F.lit(0) if low == high else F.floor(COLOR_CLASSES * (value - low) / (high - low))
     color = F.when(value.isNotNull(), F.least(step + 1, F.lit(COLOR_CLASSES)))
     return mapped.withColumn("color_class", color.cast("int"))
+
+
+def zip_coverage(boundaries: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Every ZIP that has boundaries or inspections, and whether a map shows it.
+
+    `coverage` is `mapped`, `no_data` for a blank area, or `no_boundary` for a ZIP left off the map.
+    """
+    drawn = prepare_boundaries(boundaries).dropna(subset=["geometry"])
+    sightings = drawn.select("zipcode", F.lit(True).alias("is_boundary")).union(
+        inspections.select("zipcode", F.lit(False))
+    )
+    outlines, visits = F.count_if("is_boundary"), F.count_if(~F.col("is_boundary"))
+    coverage = F.when(outlines == 0, "no_boundary").when(visits == 0, "no_data").otherwise("mapped")
+    zips = sightings.dropna(subset=["zipcode"]).groupBy("zipcode")
+    return zips.agg(
+        outlines.alias("boundaries"), visits.alias("inspections"), coverage.alias("coverage")
+    )

@@ -45,6 +45,27 @@ def field_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def rewritten_cells(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each spelling of a grade or ZIP that cleaning changes, what it becomes, and how often."""
+    fields = ("grade", "zipcode")
+    require_columns(raw, fields, "the report of rewritten cells")
+    cleaned = clean(raw.withColumn("_raw", F.struct(*fields)), rules)
+    cells = [
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("_raw")[name].alias("raw_value"),
+            F.col(name).alias("cleaned_value"),
+        )
+        for name in fields
+    ]
+    return (
+        cleaned.select(F.inline(F.array(*cells)))
+        .where(~F.col("raw_value").eqNullSafe(F.col("cleaned_value")))
+        .groupBy("field", "raw_value", "cleaned_value")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def unusable_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows, untouched, that reach no ZIP summary, each with the first `reason` why not.
 

@@ -6,6 +6,7 @@ from kitchenscope.errors import InputError
 from kitchenscope.models.dummies import hc3_coefficients
 from kitchenscope.models.fixed_effects import fit_within
 from kitchenscope.models.panel import HYGIENE_TREND, Panel
+from kitchenscope.models.saved import save_model
 from kitchenscope.operators.centroid import land_centroid
 from kitchenscope.operators.maps import choropleth
 from kitchenscope.operators.series import area_series
@@ -30,18 +31,25 @@ def write_summary(
 
 
 def write_model(
-    table: DataFrame, folder: str, panel: Panel = HYGIENE_TREND, errors: str = "clustered"
+    table: DataFrame,
+    folder: str,
+    panel: Panel = HYGIENE_TREND,
+    errors: str = "clustered",
+    save_effects: bool = False,
 ) -> DataFrame:
     """Fit the panel and write `coefficients` and `fit_statistics`; return the coefficients.
 
     With `errors="HC3"` the coefficients include a constant and every entity's offset. A fit that
-    fails raises `ModelError`; the other kind of error is never tried in its place.
+    fails raises `ModelError`; the other kind of error is never tried in its place. With
+    `save_effects`, the folder can serve `predict`.
     """
     if errors not in ERROR_KINDS:
         raise InputError(f"unknown kind of errors {errors!r}; use one of {', '.join(ERROR_KINDS)}")
     with scratch_scope(table.sparkSession):
         fit = fit_within(table, panel)
         coefficients = fit.coefficients() if errors == "clustered" else hc3_coefficients(table, fit)
+        if save_effects:
+            save_model(fit, folder)
         write_parquet(fit.statistics(errors), f"{folder}/fit_statistics")
         return write_parquet(coefficients, f"{folder}/coefficients")
 

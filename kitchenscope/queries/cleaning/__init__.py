@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenscope.operators.cleaning import clean
-from kitchenscope.operators.quality import field_quality, repeated_rows
+from kitchenscope.operators.quality import field_quality, repeated_rows, rewritten_cells
 from kitchenscope.plans.cleaning import write_cleaned, write_quarantine
 from kitchenscope.queries.inputs import read_table
 from kitchenscope.sources.scratch import scratch_folder
@@ -20,6 +20,11 @@ def field_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_quality(read_table(spark, data_dir))
 
 
+def cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which spellings of grades and ZIPs cleaning rewrites, and into what."""
+    return rewritten_cells(read_table(spark, data_dir))
+
+
 def quarantine_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the history or the ZIP summary would drop, and why."""
     stored = write_quarantine(read_table(spark, data_dir), f"{scratch_folder(spark)}/quarantine")

@@ -8,7 +8,7 @@ from kitchenscope.functions.projections import UNITS, LambertConic
 from kitchenscope.operators.boundaries import boundary_vertices
 from kitchenscope.operators.centroid import land_centroid
 from kitchenscope.operators.history import roll_up
-from kitchenscope.operators.maps import choropleth
+from kitchenscope.operators.maps import choropleth, zip_coverage
 from kitchenscope.operators.scoring import add_hygiene_index
 from kitchenscope.operators.spatial import (
     COORDINATES,
@@ -21,10 +21,16 @@ from kitchenscope.operators.summaries import area_summary
 from kitchenscope.plans.boundaries import BoundarySource, import_boundaries, scan_boundary_files
 from kitchenscope.plans.cleaning import write_cleaned
 from kitchenscope.plans.outputs import write_map, write_summary
-from kitchenscope.queries.inputs import cleaned_rows, monthly_summary, read_table, table_path
+from kitchenscope.queries.inputs import (
+    cleaned_rows,
+    inspections,
+    monthly_summary,
+    read_table,
+    table_path,
+)
 from kitchenscope.schemas import FINDING_COLUMNS, INSPECTION_KEY
 from kitchenscope.sources.files import write_parquet
-from kitchenscope.sources.geojson import read_features, write_features
+from kitchenscope.sources.geojson import file_report, read_features, scan_features, write_features
 from kitchenscope.sources.scratch import scratch_folder
 
 # The projection of the `plane_areas` table.
@@ -54,6 +60,11 @@ def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return vertices.select("boundary_id.*", "polygon_no", "ring_no", "vertex_no", "zipcode", "x", "y")
 
 
+def boundary_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which GeoJSON files are unreadable or hold no area, and how many features each loses."""
+    return file_report(scan_features(read_table(spark, data_dir, "boundary_files")))
+
+
 def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the projected boundaries, converted to degrees."""
     source = BoundarySource(table_path(data_dir, "plane_areas"), STATE_PLANE)
@@ -80,8 +91,8 @@ def neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_rows(spark, data_dir)
     grid = index_boundaries(read_table(spark, data_dir, "zip_areas"))
     named = inspection_areas(cleaned, grid, "neighborhood")
-    inspections = roll_up(cleaned, ["score", "action"]).join(named, list(INSPECTION_KEY), "left")
-    return area_summary(add_hygiene_index(inspections), "neighborhood", frequency="Q")
+    located = roll_up(cleaned, ["score", "action"]).join(named, list(INSPECTION_KEY), "left")
+    return area_summary(add_hygiene_index(located), "neighborhood", frequency="Q")
 
 
 def spatial_zip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +116,12 @@ def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("boundary_id", *summary.columns, "color_class")
 
 
+def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ZIPs the map shows, which stay blank, and how many inspections it leaves off."""
+    areas = read_table(spark, data_dir, "zip_areas")
+    return zip_coverage(areas, inspections(spark, data_dir, "zipcode"))
+
+
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map table as one GeoJSON feature per line, with key facts read back from each."""
     areas = read_table(spark, data_dir, "zip_areas").select("boundary_id", "zipcode", "geometry")

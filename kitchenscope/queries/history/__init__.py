@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchenscope.operators.establishments import closure_runs, waiting_times
 from kitchenscope.operators.history import build_history, sequence_violations
-from kitchenscope.operators.linking import link_ids
+from kitchenscope.operators.linking import link_ids, with_business_id
 from kitchenscope.plans.history import publish_scale, write_backfilled_history, write_history
 from kitchenscope.queries.inputs import cleaned_rows, inspections, scored_inspections
 from kitchenscope.sources.scratch import scratch_folder
@@ -54,3 +54,9 @@ def closure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_establishment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids that chains of shared buildings and phones show to be one business."""
     return link_ids(cleaned_rows(spark, data_dir))
+
+
+def linked_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories that follow a business across its ids; `camis` is the id that was inspected."""
+    linked = with_business_id(cleaned_rows(spark, data_dir))
+    return build_history(linked, entity="group_camis", carry=["camis"])
