@@ -24,7 +24,7 @@ from kitchenscope.schemas import FEED_RESPONSES, PULLED_ROWS, RAW_ROWS
 from kitchenscope.session import start_session
 from kitchenscope.sources.csv_files import read_raw
 from kitchenscope.sources.feed import DEFAULT_PAGE_SIZE, Endpoint, Pull, feed_responses
-from kitchenscope.sources.files import write_parquet
+from kitchenscope.sources.files import lies_in, write_parquet
 from kitchenscope.streaming import inspections, landing, pulls
 from kitchenscope.streaming.runtime import StreamJob, arriving_files
 
@@ -300,6 +300,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     write_parquet(all_queries()[args.name](spark, args.source), args.out).show()
 
 
+def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Outputs are replaced, so refuse one that holds a table which the command reads."""
+    for name in ("source", "boundaries", "archive", "base", "baseline"):
+        path = getattr(args, name, None)
+        if path and lies_in(spark, path, args.out):
+            raise InputError(f"the input {path} lies in the output {args.out}; choose another output")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="kitchenscope", description=__doc__)
@@ -317,8 +325,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session()
     try:
-        args.handler(SparkSession.getActiveSession() or start_session(), args)
+        _protect_inputs(spark, args)
+        args.handler(spark, args)
     except KitchenscopeError as error:
         log.error("%s", error)
         return 1

@@ -15,10 +15,11 @@ from kitchenscope.functions.csv_text import (
 from kitchenscope.schemas import row_order
 from kitchenscope.sources.files import is_parquet, replacing, with_source_file
 
-# RFC 4180: quotes are doubled, backslashes are ordinary text and padding belongs to the cell.
+# RFC 4180: quotes are doubled, backslashes and NULs are ordinary text, and padding is kept.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

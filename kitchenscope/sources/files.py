@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,10 @@ from kitchenscope.functions.columns import named
 # A listing of this many paths is some tens of megabytes; longer ones are joined by shuffle.
 MAX_BROADCAST_FILES = 250_000
 
+_WORTH_SHARING_BYTES = 256 * 2**10
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_RUN_BITS = 5
+
 _SCHEME = r"^[^/]*:/+"
 
 
@@ -37,6 +42,16 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or something below it."""
+
+    def absolute(name: str) -> str:
+        file_system, location = locate(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return absolute(path).startswith(absolute(folder))
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path names a Parquet file or a folder of them, going by file names."""
     if path.rstrip("/").endswith(".parquet"):
@@ -75,6 +90,23 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of raw text, whose parsing costs far more than its scan.
+
+    Spark scans a file of a few megabytes in one task. Only then are the rows dealt out to all
+    cores, in short runs; an input that is large enough to be split is never shuffled.
+    """
+    scan = spark.read.parquet(path)
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if len(files) >= cores:
+        return scan
+    places = (locate(spark, unquote(file)) for file in files)
+    size = sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
+    if not _WORTH_SHARING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
+        return scan
+    return scan.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
+
+
 def file_listing(scan: DataFrame) -> DataFrame:
     """The files behind a scan as `_file_path` and `_file_id`, numbered from 0 in name order."""
     paths = sorted(re.sub(_SCHEME, "/", path) for path in scan.inputFiles())

@@ -9,6 +9,7 @@ from kitchenscope.operators.skew import HOT_KEY_SETTING
 from kitchenscope.operators.spatial import BROADCAST_SETTING
 from kitchenscope.session import start_session
 from tests.helpers import spark_settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -44,6 +46,22 @@ def medium_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(small_data, folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["given", "odd"])
+def any_data(request):
+    """The small tables as given, and their damaged copy on the paths for very large inputs."""
+    if request.param == "given":
+        return request.getfixturevalue("small_data")
+    request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue("odd_data")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for very large inputs: split keys of a few rows, broadcast nothing."""

@@ -85,6 +85,15 @@ def run_sql(name, folder=None, tables=None, **inputs):
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def summary_of_placed_rows(folder, **tables):
+    """The ZIP summary, by SQL, of the rows that the spatial join gives in row and boundary order."""
+    placed = f"""
+        SELECT * REPLACE (row_number() OVER (ORDER BY row_seq, boundary_id) AS row_seq)
+        FROM ({sql_statement("clean_with_boundaries")})
+    """
+    return run_sql("zip_period_summary", folder, tables, clean_inspections=placed)
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare tables or lists of dicts in any row order; doubles may differ by the tolerance."""
     actual, expected = (rows_of(t) if isinstance(t, DataFrame) else t for t in (actual, expected))
