@@ -50,7 +50,7 @@ class Segmentation:
             add_up((feature - at) ** 2 for feature, at in zip(features, mean, strict=True))
             for mean in self.segment_means
         ]
-        listed = F.array(*distances).cast("array<double>")
+        listed = F.array(*distances)
         nearest = F.array_position(listed, F.array_min(listed))
         return profiles.withColumn("segment", nearest.cast("int"))
 
@@ -71,8 +71,8 @@ def fit_segments(profiles: DataFrame, count: int = 5, seed: int = 0) -> Segmenta
     """Up to `count` segments, numbered from the lowest average index of their members."""
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]
     scaling = profiles.agg(F.array(*map(F.avg, FEATURES)), F.array(*spreads)).first()
-    model = Segmentation(*scaling, segment_means=[])
-    if model.feature_means[0] is None:
+    model = Segmentation(*scaling, segment_means=[[0.0] * len(FEATURES)])
+    if not any(model.feature_spreads):
         return model
     points = profiles.select(array_to_vector(F.array(*model.standardized())).alias("features"))
     centres = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()

@@ -52,14 +52,16 @@ def add_salt(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and the keys to join on, with `_salt` added if a key is hot.
 
-    A hot key's rows in `table` are dealt into pieces by a hash of their content, which a retried
-    task repeats exactly. Its few rows in `lookup` are copied to every piece.
+    A hot key's rows in `table` are dealt into pieces by their partition and their first other
+    column. That parts even identical rows, leaves column pruning alone, and comes out the same
+    when a task is retried. The key's few rows in `lookup` are copied to every piece.
     """
     pieces = pieces_per_key(table, keys)
     if pieces is None:
         return table, lookup, list(keys)
-    cells = [named(field.name) for field in table.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.when(pieces > 1, F.pmod(F.hash(*cells), pieces)).otherwise(0)
+    others = [f.name for f in table.schema if isinstance(f.dataType, AtomicType)]
+    others = [named(name) for name in others if name not in keys]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return table.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"]
 

@@ -121,8 +121,9 @@ def test_models_of_the_index(spark, any_data):
     spreads = index - index.groupby(history["camis"]).transform("mean"), index - index.mean()
     explained = [1 - residuals @ residuals / (spread @ spread) for spread in spreads]
     sizes = len(index), entities, len(index) - entities - 2
-    found = tuple(panels.model_fit_statistics(spark, any_data).first())
-    assert found == pytest.approx(("clustered", *sizes, residuals @ residuals, *explained), 1e-9)
+    found = panels.model_fit_statistics(spark, any_data).first()
+    assert found[:4] == ("clustered", *sizes)
+    assert found[4:] == pytest.approx((residuals @ residuals, *explained), 1e-9)
 
 
 def test_effect_of_the_wait(spark, any_data):
