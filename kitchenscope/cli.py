@@ -50,7 +50,6 @@ _OPTIONS = {
     "--page-size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "records per request"},
     "--parallel-requests": {"type": int, "default": Pull.parallel_requests},
     "--max-rows": {"type": int, "help": "records to keep per pull; 0 keeps all"},
-    "--single-line": {"action": "store_true", "help": "no cell has a line break: split large files"},
     "--keywords": {"nargs": "+", "default": CRITICAL_KEYWORDS, "help": "marks of critical findings"},
     "--missing-markers": {"nargs": "*", "default": MISSING_MARKERS, "help": "texts read as null"},
     "--date-formats": {"nargs": "+", "default": (), "help": "further Spark datetime patterns"},
@@ -127,11 +126,10 @@ def _download(spark: SparkSession, args: Namespace) -> None:
         raise InputError(f"{report.failed_pulls} pulls are incomplete and were not saved")
 
 
-@_command("clean", *_PATHS, "--single-line", *_AREAS, *_RULES)
+@_command("clean", *_PATHS, *_AREAS, *_RULES)
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean raw CSV rows, optionally placing them in ZIP boundaries."""
-    raw = read_raw(spark, args.source, multiline=not args.single_line)
-    cleaning.write_cleaned(raw, args.out, _boundaries(args), _rules(args))
+    cleaning.write_cleaned(read_raw(spark, args.source), args.out, _boundaries(args), _rules(args))
 
 
 @_command("clean-exports", *_PATHS, *_RULES)

@@ -88,7 +88,8 @@ def input_problems(table: DataFrame, panel: Panel, row_id: str, strict: bool = F
         )
         return F.when(readings[name].isNull(), finding)
 
-    problems = table.select(row_id, F.inline(F.array_compact(F.array(*map(verdict, readings)))))
+    verdicts = table.select(row_id, F.inline(F.array(*map(verdict, readings))))
+    problems = verdicts.dropna(subset=["problem"])
     if strict:
         invalid = problems.where(F.col("problem") == "invalid")
         columns = invalid.agg(F.sort_array(F.collect_set("column_name"))).first()[0]

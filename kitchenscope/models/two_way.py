@@ -42,7 +42,7 @@ def fit_two_way(
     require_columns(table, [panel.time], "a model with month effects")
     month = month_number(timestamp_of(table, panel.time)).alias("_month")
     cases = complete_cases(table, panel).select(panel.entity, *map(named, panel.variables), month)
-    cases = cases.where(F.col("_month").isNotNull())
+    cases = materialize(cases).where(F.col("_month").isNotNull())
 
     squares = [F.sum(named(name) ** 2) for name in panel.variables]
     months = np.array(sorted(cases.groupBy("_month").agg(F.count("*"), *squares).collect()))

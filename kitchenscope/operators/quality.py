@@ -87,13 +87,17 @@ def unusable_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
-    """One row per set of raw rows that are equal in every cell but `row_seq`."""
-    cells = [named(name) for name in raw.columns if name != "row_seq"]
-    groups = raw.groupBy(*cells).agg(
+    """One row per set of raw rows that are equal in every cell but `row_seq`.
+
+    The cells that are not reported travel as one SHA-256 digest, so no long text is shuffled.
+    """
+    reported = [*INSPECTION_KEY, "violation_code"]
+    others = F.struct(*[named(name) for name in raw.drop("row_seq", *reported).columns])
+    digest = F.unhex(F.sha2(F.to_json(others), 256))
+    groups = raw.groupBy(*reported, digest).agg(
         F.min("row_seq").alias("first_row_seq"),
         F.max("row_seq").alias("last_row_seq"),
         F.count("*").alias("copies"),
     )
-    return groups.where(F.col("copies") > 1).select(
-        "first_row_seq", "last_row_seq", "copies", *INSPECTION_KEY, "violation_code"
-    )
+    repeated = groups.where(F.col("copies") > 1)
+    return repeated.select("first_row_seq", "last_row_seq", "copies", *reported)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.functions.text import CRITICAL_KEYWORDS, mentions_any, official_label
 from kitchenscope.operators.ordered import first_after, scan_inspections, top_per_group
+from kitchenscope.operators.skew import salted_join
 from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.files import small_table
 from kitchenscope.sources.scratch import materialize
@@ -18,18 +19,18 @@ def keyword_contributions(
     """Per keyword: the rows it flags, those only it flags, and those officially critical too."""
     keywords = list(dict.fromkeys(keywords))
     description = F.col("violation_description")
-    found = F.array(*[F.when(mentions_any(description, [word]), word) for word in keywords])
-    # An inner explode would add a filter that searches every description a second time.
-    hits = cleaned.withColumn("found", F.array_compact(found).cast("array<string>")).select(
-        "camis",
-        official_label(F.col("critical_flag")).alias("is_official"),
-        (F.size("found") == 1).alias("is_sole"),
-        F.explode_outer("found").alias("keyword"),
+    matches = F.array(*[mentions_any(description, [word]) for word in keywords]).alias("matches")
+    patterns = cleaned.select("camis", "critical_flag", matches).groupBy("camis", "matches")
+    tallies = patterns.agg(
+        F.count("*").alias("rows"),
+        F.count_if(official_label(F.col("critical_flag"))).alias("official"),
     )
+    found = F.filter(F.lit(keywords), lambda _, position: F.col("matches")[position])
+    hits = tallies.withColumn("found", found).withColumn("keyword", F.explode_outer("found"))
     counts = hits.groupBy("keyword").agg(
-        F.count("*").alias("matching_rows"),
-        F.count_if("is_sole").alias("sole_rows"),
-        F.count_if("is_official").alias("official_rows"),
+        F.sum("rows").alias("matching_rows"),
+        F.sum(F.when(F.size("found") == 1, F.col("rows"))).alias("sole_rows"),
+        F.sum("official").alias("official_rows"),
         F.count_distinct("camis").alias("establishments"),
     )
     listed = small_table(cleaned.sparkSession, zip(keywords), "keyword string")
@@ -69,12 +70,11 @@ def violation_persistence(cleaned: DataFrame) -> DataFrame:
     """Per code: inspections that cite it, those with a next one, and those cited again there."""
     key = list(INSPECTION_KEY)
     findings = materialize(cleaned.select(*key, "violation_code").distinct()).dropna(subset=key)
-    visits = scan_inspections(
-        findings.select(*key).distinct(), next_date=first_after(F.col("inspection_date"))
-    )
+    visits = materialize(findings.select(*key).distinct())
+    visits = scan_inspections(visits, next_date=first_after(F.col("inspection_date")))
     citations = findings.dropna(subset=["violation_code"])
     later = citations.withColumnRenamed("inspection_date", "next_date")
-    followed_up = citations.join(visits, key).join(
+    followed_up = salted_join(citations, visits, key).join(
         later.withColumn("again", F.lit(True)), ["camis", "next_date", "violation_code"], "left"
     )
     counts = followed_up.groupBy("violation_code").agg(

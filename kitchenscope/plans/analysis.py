@@ -2,9 +2,12 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +82,17 @@ def analyze(
             return None
         return write_series(summary, f"{folder}/plots")
 
-    outcomes = [
-        _measure(HISTORY, history, "hygiene_index"),
-        _measure(SUMMARY, summary, "mean_hygiene_index"),
-        _attempt("model", model, "estimate"),
-        _attempt("map", zip_map, "mean_hygiene_index"),
-        _attempt("time_series", series, "mean_hygiene_index"),
+    steps = [
+        partial(_measure, HISTORY, history, "hygiene_index"),
+        partial(_measure, SUMMARY, summary, "mean_hygiene_index"),
+        partial(_attempt, "model", model, "estimate"),
+        partial(_attempt, "map", zip_map, "mean_hygiene_index"),
+        partial(_attempt, "time_series", series, "mean_hygiene_index"),
     ]
+    # These steps are independent, and most are too small to fill a cluster on their own.
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    outcomes = [step.result() for step in running]
     for outcome in outcomes:
         if outcome.status != "ok":
             _write_empty_results(spark, folder, outcome.output)

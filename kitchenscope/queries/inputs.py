@@ -6,7 +6,7 @@ from kitchenscope.operators.cleaning import clean
 from kitchenscope.operators.history import roll_up
 from kitchenscope.operators.scoring import add_hygiene_index
 from kitchenscope.operators.summaries import area_summary
-from kitchenscope.sources.files import read_parquet
+from kitchenscope.sources.files import read_text_table
 
 _TEXT_TABLES = ("inspection_rows", "refresh_rows", "archive_rows", "feed_pages", "export_files")
 
@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str = "inspection_rows") -> DataFrame:
     """A table as it is stored."""
     path = table_path(data_dir, name)
-    return read_parquet(spark, path) if name in _TEXT_TABLES else spark.read.parquet(path)
+    return read_text_table(spark, path) if name in _TEXT_TABLES else spark.read.parquet(path)
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str, name: str = "inspection_rows") -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from kitchenscope.errors import InputError
 from kitchenscope.schemas import FEED_RESPONSES
+from kitchenscope.sources.files import read_text_table
 from kitchenscope.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -117,7 +118,9 @@ class Pull:
 
 def feed_responses(spark: SparkSession, feed: Pull | str, max_rows: int | None = None) -> DataFrame:
     """The answers to a live pull, or those recorded in the Parquet table at a path."""
-    return spark.read.parquet(feed) if isinstance(feed, str) else feed.responses(spark, max_rows)
+    if isinstance(feed, str):
+        return read_text_table(spark, feed)
+    return feed.responses(spark, max_rows)
 
 
 def _records(body: str | None) -> int:

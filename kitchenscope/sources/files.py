@@ -18,7 +18,7 @@ from kitchenscope.functions.columns import named
 MAX_BROADCAST_FILES = 250_000
 
 _WORTH_SHARING_BYTES = 256 * 2**10
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SPLIT_BY_SPARK_BYTES = 16 * 2**20
 _RUN_BITS = 5
 
 _SCHEME = r"^[^/]*:/+"
@@ -90,19 +90,23 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of raw text, whose parsing costs far more than its scan.
+def size_if_few_files(scan: DataFrame) -> int:
+    """The bytes in a scan's files if there are fewer files than cores, else 0."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    if len(files) >= spark.sparkContext.defaultParallelism:
+        return 0
+    places = (locate(spark, unquote(file)) for file in files)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of raw text, whose parsing costs far more than its scan.
 
     Spark scans a file of a few megabytes in one task. Only then are the rows dealt out to all
     cores, in short runs; an input that is large enough to be split is never shuffled.
     """
-    scan = spark.read.parquet(path)
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if len(files) >= cores:
-        return scan
-    places = (locate(spark, unquote(file)) for file in files)
-    size = sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
-    if not _WORTH_SHARING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
+    scan, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if not _WORTH_SHARING_BYTES < size_if_few_files(scan) < _SPLIT_BY_SPARK_BYTES:
         return scan
     return scan.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
 

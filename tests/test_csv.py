@@ -9,12 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
+from pyspark.errors import SparkRuntimeException
 
+from kitchenscope.errors import InputError
 from kitchenscope.operators.cleaning import blank_missing
 from kitchenscope.operators.exports import ESSENTIAL_COLUMNS, check_export_headers, clean_exports
 from kitchenscope.queries.feed import clean_export_files, export_schema_check
 from kitchenscope.schemas import FINDING_COLUMNS
+from kitchenscope.sources import csv_files
 from kitchenscope.sources.csv_files import read_csv, split_documents, write_csv
 from kitchenscope.sources.files import read_documents, small_table
 from tests.helpers import assert_same_rows, load_table, run_sql, spark_settings, tuples_of
@@ -30,7 +32,21 @@ documents = st.tuples(
 )
 
 
-def test_any_text_survives_writing_and_reading(spark, tmp_path):
+@pytest.fixture
+def in_splits(spark, monkeypatch, as_if_huge):
+    """Treat every CSV file as a large one, to be read in splits of 2 KB."""
+    monkeypatch.setattr(csv_files, "size_if_few_files", lambda scan: 2**60)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 2048}):
+        yield
+
+
+@pytest.fixture(params=["whole", "split"])
+def either_reader(request):
+    if request.param == "split":
+        request.getfixturevalue("in_splits")
+
+
+def test_any_text_survives_writing_and_reading(spark, tmp_path, either_reader):
     chance = random.Random(1)
 
     def cell():
@@ -48,30 +64,33 @@ def test_missing_markers_must_match_exactly(spark, tmp_path):
     assert tuples_of(table) == [(0, None, "N/a"), (1, None, " NA"), (2, None, " "), (3, "007", None)]
 
 
-def test_a_file_from_a_spreadsheet(spark, tmp_path):
+def test_a_file_from_a_spreadsheet(spark, tmp_path, either_reader):
     text = f'{BYTE_ORDER_MARK}"camis",note\r\n1,"two\nlines"\r\n\r\n2\r\n'
     (tmp_path / "rows.csv").write_bytes(text.encode())
     table = read_csv(spark, str(tmp_path))
     assert table.columns == ["row_seq", "camis", "note"]
-    assert tuples_of(table) == [(0, "1", "two\nlines"), (1, "2", None)]
+    assert [row[1:] for row in tuples_of(table)] == [("1", "two\nlines"), ("2", None)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_row_order_follows_file_names_then_positions(spark, tmp_path, multiline):
-    for name, numbers in {"a b": range(10), "b%": range(10, 900), "c": range(900, 1000)}.items():
+def test_row_order_follows_file_names_then_positions(spark, tmp_path, either_reader):
+    files = {"a b": range(10), "b%": range(10, 2900), "c": range(2900, 3000)}
+    for name, numbers in files.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        table = read_csv(spark, str(tmp_path), multiline=multiline)
-        rows = tuples_of(table.withColumn("task", F.spark_partition_id()))
-    assert [int(n) for _, n, _ in rows] == list(range(1000))
-    assert len({row_seq for row_seq, _, _ in rows}) == 1000
-    assert multiline or len({task for _, _, task in rows}) > 3
+    rows = tuples_of(read_csv(spark, str(tmp_path)))
+    assert [int(n) for _, n in rows] == list(range(3000))
+    assert len({row_seq for row_seq, _ in rows}) == 3000
 
 
-def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
+def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, either_reader):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n3,4\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises((Py4JJavaError, InputError), match="not conform|different headers"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_stray_quote_fails_a_split_file_instead_of_merging_rows(spark, tmp_path, in_splits):
+    (tmp_path / "rows.csv").write_text('x,y\n1,5" pan\n2,lid\n3,7" pan\n')
+    with pytest.raises(SparkRuntimeException, match="stray quote"):
         read_csv(spark, str(tmp_path)).collect()
 
 
