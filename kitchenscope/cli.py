@@ -45,18 +45,19 @@ _LEARNERS = {
 
 _OPTIONS = {
     "--in": {"dest": "source", "required": True, "help": "input path"},
-    "--out": {"required": True, "help": "output path"},
+    "--out": {"required": True, "metavar": "TABLE", "help": "Parquet table to write or replace"},
+    "--out FOLDER": {"required": True, "metavar": "FOLDER", "help": "folder for the job's tables"},
     "--feed": {"required": True, "help": "URL of a paged CSV endpoint, or a table of its answers"},
     "--page-size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "records per request"},
     "--parallel-requests": {"type": int, "default": Pull.parallel_requests},
     "--max-rows": {"type": int, "help": "records to keep per pull; 0 keeps all"},
-    "--keywords": {"nargs": "+", "default": CRITICAL_KEYWORDS, "help": "marks of critical findings"},
+    "--keywords": {"nargs": "+", "default": CRITICAL_KEYWORDS, "help": "what counts as critical"},
     "--missing-markers": {"nargs": "*", "default": MISSING_MARKERS, "help": "texts read as null"},
     "--date-formats": {"nargs": "+", "default": (), "help": "further Spark datetime patterns"},
     "--boundaries": {"help": "GeoJSON files or a Parquet table of ZIP areas"},
     "--crs": {"help": "EPSG code or PROJ string of boundaries that declare none"},
     "--boundary-zip": {"help": "the boundaries' ZIP attribute, if it has an unusual name"},
-    "--weights": {"nargs": 3, "type": float, "default": (), "metavar": ("SCORE", "CRITICAL", "COUNT")},
+    "--weights": {"nargs": 3, "type": float, "default": (), "help": "of score, critical, count"},
     "--entity": {"default": "camis", "help": "column that identifies an establishment"},
     "--date": {"default": "inspection_date", "help": "column that holds the time"},
     "--carry": {"nargs": "+", "default": (), "help": "further columns to keep per inspection"},
@@ -81,12 +82,13 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
-_PATHS = ("--in", "--out")
-_FEED = ("--feed", "--out", "--page-size", "--parallel-requests", "--max-rows")
+_TO_TABLE = ("--in", "--out")
+_TO_FOLDER = ("--in", "--out FOLDER")
+_FEED = ("--feed", "--out FOLDER", "--page-size", "--parallel-requests", "--max-rows")
 _RULES = ("--keywords", "--missing-markers", "--date-formats")
 _AREAS = ("--boundaries", "--crs", "--boundary-zip")
 _PANEL = ("--outcome", "--regressors", "--entity", "--date")
-_STREAM = (*_PATHS, "--format", "--interval", "--files-per-batch")
+_STREAM = (*_TO_FOLDER, "--format", "--interval", "--files-per-batch")
 
 _commands: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -126,71 +128,71 @@ def _download(spark: SparkSession, args: Namespace) -> None:
         raise InputError(f"{report.failed_pulls} pulls are incomplete and were not saved")
 
 
-@_command("clean", *_PATHS, *_AREAS, *_RULES)
+@_command("clean", *_TO_TABLE, *_AREAS, *_RULES)
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean raw CSV rows, optionally placing them in ZIP boundaries."""
     cleaning.write_cleaned(read_raw(spark, args.source), args.out, _boundaries(args), _rules(args))
 
 
-@_command("clean-exports", *_PATHS, *_RULES)
+@_command("clean-exports", *_TO_TABLE, *_RULES)
 def _clean_exports(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of CSV files whose headers differ."""
     cleaning.write_cleaned_exports(spark, args.source, args.out, _rules(args))
 
 
-@_command("quarantine", *_PATHS, *_RULES)
+@_command("quarantine", *_TO_TABLE, *_RULES)
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the raw rows that the analysis would drop."""
     cleaning.write_quarantine(read_raw(spark, args.source), args.out, _rules(args))
 
 
-@_command("boundaries", *_PATHS, "--crs", "--boundary-zip")
+@_command("boundaries", *_TO_FOLDER, "--crs", "--boundary-zip")
 def _import_boundaries(spark: SparkSession, args: Namespace) -> None:
     """Turn GeoJSON or projected areas into a boundary table in degrees."""
     import_boundaries(spark, BoundarySource(args.source, args.crs, args.boundary_zip), args.out)
 
 
-@_command("history", *_PATHS, "--weights", "--entity", "--date", "--carry")
+@_command("history", *_TO_TABLE, "--weights", "--entity", "--date", "--carry")
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Build the scored history of a cleaned table."""
     cleaned, weights = spark.read.parquet(args.source), Weights(*args.weights)
     history.write_history(cleaned, args.out, weights, args.entity, args.date, args.carry)
 
 
-@_command("backfill", *_PATHS, "--archive", "--weights")
+@_command("backfill", *_TO_TABLE, "--archive", "--weights")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build one scored history of a cleaned feed and a cleaned archive."""
     feed, archive = spark.read.parquet(args.source), spark.read.parquet(args.archive)
     history.write_backfilled_history(feed, archive, args.out, Weights(*args.weights))
 
 
-@_command("scale", *_PATHS, "--weights")
+@_command("scale", *_TO_FOLDER, "--weights")
 def _scale(spark: SparkSession, args: Namespace) -> None:
     """Publish the statistics behind the index of a cleaned table."""
     history.publish_scale(spark.read.parquet(args.source), args.out, Weights(*args.weights))
 
 
-@_command("summary", *_PATHS, "--area", "--date", "--frequency")
+@_command("summary", *_TO_TABLE, "--area", "--date", "--frequency")
 def _summary(spark: SparkSession, args: Namespace) -> None:
     """Summarise a scored history per area and period."""
     scored = spark.read.parquet(args.source)
     outputs.write_summary(scored, args.out, args.area, args.date, args.frequency)
 
 
-@_command("model", *_PATHS, *_PANEL, "--errors", "--save-effects")
+@_command("model", *_TO_FOLDER, *_PANEL, "--errors", "--save-effects")
 def _model(spark: SparkSession, args: Namespace) -> None:
     """Fit entity fixed effects to a scored history or any other panel."""
     table = spark.read.parquet(args.source)
     outputs.write_model(table, args.out, _panel(args), args.errors, args.save_effects).show()
 
 
-@_command("predict", *_PATHS, "--models")
+@_command("predict", *_TO_TABLE, "--models")
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Apply a model that was saved with `model --save-effects`."""
     write_parquet(saved.predict(spark.read.parquet(args.source), args.models), args.out)
 
 
-@_command("map", *_PATHS, *_AREAS, "--area", "--measure")
+@_command("map", *_TO_FOLDER, *_AREAS, "--area", "--measure")
 def _map(spark: SparkSession, args: Namespace) -> None:
     """Write the map table, GeoJSON features and map centre for a summary."""
     if not args.boundaries:
@@ -200,13 +202,13 @@ def _map(spark: SparkSession, args: Namespace) -> None:
     outputs.write_web_map(table, args.out)
 
 
-@_command("series", *_PATHS, "--zipcode", "--measure")
+@_command("series", *_TO_FOLDER, "--zipcode", "--measure")
 def _series(spark: SparkSession, args: Namespace) -> None:
     """Write one ZIP's time series from a summary."""
     outputs.write_series(spark.read.parquet(args.source), args.out, args.zipcode, args.measure)
 
 
-@_command("analyze", *_PATHS, *_AREAS, "--weights")
+@_command("analyze", *_TO_FOLDER, *_AREAS, "--weights")
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Write history, summary, model, map and series for a cleaned table."""
     cleaned = spark.read.parquet(args.source)
@@ -220,7 +222,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     feed_to_summary(spark, _feed(args), args.out, *settings)
 
 
-@_command("refresh-rows", *_PATHS, "--base", *_RULES)
+@_command("refresh-rows", *_TO_FOLDER, "--base", *_RULES)
 def _refresh_rows(spark: SparkSession, args: Namespace) -> None:
     """Merge raw pulls into a stored table of cleaned rows."""
     table = refresh.refreshable_table(spark, args.out)
@@ -229,7 +231,7 @@ def _refresh_rows(spark: SparkSession, args: Namespace) -> None:
     refresh.merge_rows(clean(read_raw(spark, args.source), _rules(args)), table)
 
 
-@_command("refresh-history", *_PATHS, "--base", *_RULES, "--weights")
+@_command("refresh-history", *_TO_FOLDER, "--base", *_RULES, "--weights")
 def _refresh_history(spark: SparkSession, args: Namespace) -> None:
     """Update a stored scored history from raw pulls."""
     table, weights = refresh.refreshable_table(spark, args.out), Weights(*args.weights)
@@ -278,32 +280,32 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     pulls.score_pulls(clean(raw, _rules(args)), job, baseline, weights).awaitTermination()
 
 
-@_command("learn", "--model", *_PATHS, "--models", "--cutoff")
+@_command("learn", "--model", *_TO_TABLE, "--models", "--cutoff")
 def _learn(spark: SparkSession, args: Namespace) -> None:
     """Train and save a model on a cleaned table, and write its predictions."""
     cleaned = spark.read.parquet(args.source)
     write_parquet(_LEARNERS[args.model](cleaned, args.models, args.cutoff), args.out)
 
 
-@_command("segment", *_PATHS, "--models")
+@_command("segment", *_TO_TABLE, "--models")
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Group the establishments of a cleaned table into hygiene profiles."""
     cleaned = spark.read.parquet(args.source)
     write_parquet(learning.segment_establishments(cleaned, args.models), args.out)
 
 
-@_command("query", "name", *_PATHS)
+@_command("query", "name", *_TO_TABLE)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     write_parquet(all_queries()[args.name](spark, args.source), args.out).show()
 
 
 def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
-    """Outputs are replaced, so refuse one that holds a table which the command reads."""
-    for name in ("source", "boundaries", "archive", "base", "baseline"):
+    """Refuse to replace an output that holds something which the command needs."""
+    for name in ("source", "boundaries", "archive", "models"):
         path = getattr(args, name, None)
         if path and lies_in(spark, path, args.out):
-            raise InputError(f"the input {path} lies in the output {args.out}; choose another output")
+            raise InputError(f"{path} lies in the output {args.out}; choose another output")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -312,9 +314,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="<command>")
     for name, (handler, options) in _commands.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, replaces_out="--out" in options)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(option.split()[0], **_OPTIONS[option])
     return parser
 
 
@@ -325,7 +327,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
     try:
-        _protect_inputs(spark, args)
+        if args.replaces_out:
+            _protect_inputs(spark, args)
         args.handler(spark, args)
     except KitchenscopeError as error:
         log.error("%s", error)

@@ -49,5 +49,8 @@ def student_critical(freedom: int) -> float:
     low, high = NORMAL_CRITICAL, 1 / SIGNIFICANCE
     while high - low > 1e-13:
         middle = (low + high) / 2
-        low, high = (middle, high) if student_tail(middle, freedom) > SIGNIFICANCE else (low, middle)
+        if student_tail(middle, freedom) > SIGNIFICANCE:
+            low = middle
+        else:
+            high = middle
     return high

@@ -30,7 +30,7 @@ def _dummy_term(panel: Panel) -> Column:
 
 
 def sparse_design(table: DataFrame, panel: Panel, row_id: str) -> DataFrame:
-    """The design as (`row_id`, `term`, `value`). The smallest entity is the base: it has no dummy."""
+    """The design as (`row_id`, `term`, `value`). The smallest entity, the base, has no dummy."""
     cases = complete_cases(table, panel)
     base = cases.agg(F.min(panel.entity)).first()[0]
 
@@ -61,7 +61,7 @@ def hc3_coefficients(table: DataFrame, fit: WithinFit) -> DataFrame:
     means, pull = np.array(base["means"]), np.array(base["pull"])
     constant_variance = None
     if base["noise"] is not None:
-        constant_variance = base["noise"] - 2 * means @ fit.bread @ pull + means @ covariance @ means
+        constant_variance = base["noise"] + means @ (covariance @ means - 2 * fit.bread @ pull)
     shared = [
         (CONSTANT, base["effect"], constant_variance),
         *zip(fit.panel.regressors, fit.slopes, np.diag(covariance), strict=True),

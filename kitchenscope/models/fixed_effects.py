@@ -91,7 +91,9 @@ def entity_moments(cases: DataFrame, panel: Panel, groups: Sequence[str] = ()) -
 def is_singular(products: np.ndarray) -> bool:
     """Whether a matrix of cross-products is singular, whatever the units of its variables."""
     spread = np.sqrt(np.diag(products))
-    return not spread.all() or np.linalg.eigvalsh(products / np.outer(spread, spread))[0] <= SINGULAR
+    if not spread.all():
+        return True
+    return np.linalg.eigvalsh(products / np.outer(spread, spread))[0] <= SINGULAR
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,8 @@ def fit_by_group(table: DataFrame, panel: Panel, group: str) -> DataFrame:
 
     slopes, bread, terms = F.col("slopes"), F.col("bread"), range(size)
     scores = [
-        cross_of(i + 1, 0) - add_up(cross_of(i + 1, j + 1) * slopes[j] for j in terms) for i in terms
+        cross_of(i + 1, 0) - add_up(cross_of(i + 1, j + 1) * slopes[j] for j in terms)
+        for i in terms
     ]
     influences = [add_up(bread[i][j] * scores[j] for j in terms) for i in terms]
     variances = (
@@ -77,11 +78,12 @@ def _solve_groups(entities: DataFrame, group: str, size: int) -> DataFrame:
         swept["relative_determinant"] = F.col("relative_determinant") * kept
         totals = totals.withColumns(swept)
     has_freedom = F.col("n_obs") - F.col("n_entities") > size
+    inverse = [F.array(*[-cross_of(i, j) for j in regressors]) for i in regressors]
     return totals.select(
         group,
         "n_obs",
         "n_entities",
         (has_freedom & (F.col("relative_determinant") > SINGULAR)).alias("is_fitted"),
         F.array(*[cross_of(0, i) for i in regressors]).alias("slopes"),
-        F.array(*[F.array(*[-cross_of(i, j) for j in regressors]) for i in regressors]).alias("bread"),
+        F.array(*inverse).alias("bread"),
     )

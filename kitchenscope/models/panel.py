@@ -79,8 +79,9 @@ def input_problems(table: DataFrame, panel: Panel, row_id: str, strict: bool = F
     kinds = dict(table.dtypes)
 
     def verdict(name: str) -> Column:
-        cell = named(name)
-        is_missing = cell.isNull() | (F.isnan(cell) if kinds[name] in ("float", "double") else False)
+        is_missing = named(name).isNull()
+        if kinds[name] in ("float", "double"):
+            is_missing |= F.isnan(named(name))
         finding = F.struct(
             F.lit(name).alias("column_name"),
             F.when(is_missing, "missing").otherwise("invalid").alias("problem"),

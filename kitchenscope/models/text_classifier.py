@@ -60,6 +60,5 @@ def train_classifier(labelled: DataFrame) -> PipelineModel:
 def classify(described: DataFrame, model: PipelineModel) -> DataFrame:
     """Add each description's `probability` of being critical and the `predicted` verdict."""
     probability = vector_to_array(F.col("_chances"))[1]
-    return model.transform(described.select("*", _text())).select(
-        *described.columns, probability.alias("probability"), (probability >= 0.5).alias("predicted")
-    )
+    verdict = probability.alias("probability"), (probability >= 0.5).alias("predicted")
+    return model.transform(described.select("*", _text())).select(*described.columns, *verdict)

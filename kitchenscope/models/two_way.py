@@ -87,8 +87,9 @@ def _month_excess(visits: DataFrame, labels: np.ndarray, variables: int) -> np.n
         rows, sums = rows.to_numpy()[:, None], sums.flatten().to_numpy().reshape(-1, variables)
         starts = np.cumsum(lengths) - lengths
         means = np.add.reduceat(sums, starts) / np.add.reduceat(rows, starts)
+        centred = sums - rows * means.repeat(lengths, axis=0)
         total = np.zeros((len(labels), variables))
-        np.add.at(total, np.searchsorted(labels, month), sums - rows * means.repeat(lengths, axis=0))
+        np.add.at(total, np.searchsorted(labels, month), centred)
         return total
 
     return sum_matrices(visits, excess, (len(labels), variables))

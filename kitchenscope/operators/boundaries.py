@@ -8,7 +8,7 @@ from kitchenscope.functions.columns import named
 from kitchenscope.functions.geometry import map_vertices
 from kitchenscope.functions.projections import Projection, projection_named
 from kitchenscope.functions.text import normalize_zip
-from kitchenscope.schemas import require_columns
+from kitchenscope.schemas import GEOMETRY, require_columns
 from kitchenscope.sources.geojson import ZIP_ATTRIBUTES
 from kitchenscope.sources.scratch import materialize
 
@@ -22,6 +22,8 @@ def prepare_boundaries(areas: DataFrame, zip_column: str | None = None) -> DataF
     The ZIP comes from `zip_column` or, by default, from the first of the usual names.
     """
     require_columns(areas, ["geometry", *filter(None, [zip_column])], "a boundary table")
+    if dict(areas.dtypes)["geometry"] != GEOMETRY:
+        raise InputError(f"a boundary table needs its geometry as {GEOMETRY}")
     source = zip_column or next((name for name in ZIP_ATTRIBUTES if name in areas.columns), None)
     if "boundary_id" not in areas.columns:
         areas = materialize(areas.withColumn("boundary_id", F.monotonically_increasing_id()))

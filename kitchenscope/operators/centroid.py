@@ -42,7 +42,7 @@ def _distinct_rings(boundaries: DataFrame) -> DataFrame:
     start = F.col("start")
 
     def add_triangle(sums: Column, edge: Column) -> Column:
-        # Measuring from the ring's own start keeps the digits that far-off coordinates would cancel.
+        # Measuring from the ring's own start keeps digits that large coordinates would cancel.
         area = (
             (edge.x1 - start.x) * (edge.y2 - start.y) - (edge.x2 - start.x) * (edge.y1 - start.y)
         ) / 2

@@ -64,7 +64,9 @@ def blank_missing(raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     """Turn text cells that are empty, or exactly one of the markers, into nulls."""
     missing = [F.lit(marker) for marker in ("", *markers)]
     cells = {name: named(name) for name, kind in raw.dtypes if kind == "string"}
-    return raw.withColumns({name: F.when(~cell.isin(missing), cell) for name, cell in cells.items()})
+    return raw.withColumns(
+        {name: F.when(~cell.isin(missing), cell) for name, cell in cells.items()}
+    )
 
 
 def keep_raw_columns(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def _first_available(*names: str) -> Column:
 
 
 def clean_exports(files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned records of all files in one layout. Fallbacks are chosen per file, not per row."""
+    """The cleaned records of all files in one layout. Fallbacks apply per file, not per row."""
     sources = [name for name in FINDING_COLUMNS if name != "is_critical_description"]
     records = split_documents(files, "content", [*sources, "postal_code"])
     stated_zip = F.when(_has("zipcode"), F.col("zipcode")).otherwise(F.col("postal_code"))

@@ -39,7 +39,8 @@ def link_ids(cleaned: DataFrame) -> DataFrame:
     )
     others = roots.groupBy(F.col("low").alias("group_camis")).count()
     size = (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
-    return salted_join(members, others, ["group_camis"], "left").select("camis", "group_camis", size)
+    sized = salted_join(members, others, ["group_camis"], "left")
+    return sized.select("camis", "group_camis", size)
 
 
 def with_business_id(cleaned: DataFrame) -> DataFrame:
@@ -48,22 +49,20 @@ def with_business_id(cleaned: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn edges (`high` >= `low`) into one edge from each other node to its component's smallest."""
+    """Turn edges (`high` >= `low`) into stars around the smallest node of each component."""
     while True:
-        edges = materialize(_contract_batches(edges.where(F.col("high") != F.col("low")).distinct()))
+        edges = edges.where(F.col("high") != F.col("low")).distinct()
+        edges = materialize(_stars_per_batch(edges))
         if _is_star_forest(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other"))
-    is_leaf = F.col("min(other)") < F.col("node")
-    return nodes.where(is_leaf & (F.col("degree") > 1)).isEmpty()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "other"))
+    """Whether every node that has a lower neighbour has no other."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("low").alias("low"))
+    return nodes.where((F.col("low") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -81,13 +80,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(tied.alias("high"), F.col("smallest").alias("low"))
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _stars_per_batch(edges: DataFrame) -> DataFrame:
     """Replace the edges of each Arrow batch by stars that connect the same nodes.
 
     This needs no shuffle and little memory, and saves most of the steps that do.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = pa.concat_arrays(batch.columns).unique().sort()
             high, low = (pc.index_in(end, nodes).to_numpy() for end in batch.columns)
@@ -101,4 +100,4 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
 
     pairs = edges.select("high", "low")
-    return pairs.mapInArrow(contract, pairs.schema)
+    return pairs.mapInArrow(to_stars, pairs.schema)

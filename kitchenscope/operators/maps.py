@@ -26,10 +26,9 @@ def choropleth(
     without data stays, with nulls.
     """
     require_columns(summary, [summary_zip, measure], "a map")
-    latest = latest_per_area(summary, summary_zip)
-    values = [name for name in latest.columns if name not in (summary_zip, "zipcode")]
+    values = [name for name in summary.columns if name not in (summary_zip, "zipcode")]
     zipcode = normalize_zip(named(summary_zip)).alias("zipcode")
-    latest = materialize(latest.select(zipcode, *map(named, values)))
+    latest = materialize(latest_per_area(summary.select(zipcode, *map(named, values))))
     areas = prepare_boundaries(boundaries, boundary_zip).drop(*values)
     mapped = areas.join(latest, "zipcode", "left").select(*map(named, [*areas.columns, *values]))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenscope.functions.dates import timestamp_of
 from kitchenscope.operators.history import INSPECTION_VALUES, roll_up
 from kitchenscope.operators.ordered import top_per_group
 from kitchenscope.schemas import INSPECTION_KEY, require_columns
@@ -13,12 +14,19 @@ from kitchenscope.schemas import INSPECTION_KEY, require_columns
 COMPARED_VALUES = ("violation_count", "critical_violations", "score", "grade")
 
 
+def delivered_once(pulled: DataFrame) -> DataFrame:
+    """The rows of pulls without second deliveries, and with `pulled_at` as a timestamp."""
+    require_columns(pulled, ["row_seq", "pulled_at"], "a pull")
+    typed = pulled.withColumn("pulled_at", timestamp_of(pulled, "pulled_at"))
+    return typed.dropDuplicates(["row_seq"])
+
+
 def roll_up_pulls(cleaned: DataFrame, values: Sequence[str] = INSPECTION_VALUES) -> DataFrame:
     """One row per inspection and `pulled_at`. Rows delivered twice count once. Works on streams."""
-    require_columns(cleaned, ["row_seq", "pulled_at"], "a pull")
     keys = [*INSPECTION_KEY, "pulled_at"]
-    findings = cleaned.select("row_seq", *keys, "violation_code", "is_critical_description", *values)
-    return roll_up(findings.dropDuplicates(["row_seq"]), values, keys)
+    needed = ["row_seq", *keys, "violation_code", "is_critical_description", *values]
+    require_columns(cleaned, needed, "a pull")
+    return roll_up(delivered_once(cleaned.select(*needed)), values, keys)
 
 
 def latest_statements(stated: DataFrame) -> DataFrame:
@@ -34,11 +42,12 @@ def compare_statements(original: DataFrame, restated: DataFrame) -> DataFrame:
         original.select(*key, values.alias("old")), key, "left"
     )
     change = F.when(old.isNull(), "new").when(old == new, "same").otherwise("changed")
-    return pairs.select(
-        *key,
-        change.alias("change"),
-        *[F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in COMPARED_VALUES for age in ("old", "new")],
-    )
+    compared = [
+        F.col(f"{age}.{name}").alias(f"{age}_{name}")
+        for name in COMPARED_VALUES
+        for age in ("old", "new")
+    ]
+    return pairs.select(*key, change.alias("change"), *compared)
 
 
 def backfill(feed: DataFrame, archive: DataFrame) -> DataFrame:

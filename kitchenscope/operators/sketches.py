@@ -52,7 +52,7 @@ def yearly_index_percentiles(scored: DataFrame, percents: Sequence[int] = PERCEN
 
 
 def rolling_coverage(inspections: DataFrame, area: str = "zipcode") -> DataFrame:
-    """Per area and month, the last twelve months' inspections and about how many places they saw."""
+    """Per area and month, the inspections and estimated establishments of the last twelve."""
     months = (
         in_periods(inspections, area, "inspection_date", "M")
         .groupBy(area, "period")

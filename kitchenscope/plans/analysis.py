@@ -24,7 +24,7 @@ from kitchenscope.plans.outputs import (
     write_summary,
     write_web_map,
 )
-from kitchenscope.sources.files import exists, replacing, small_table, write_parquet
+from kitchenscope.sources.files import exists, is_parquet, replacing, small_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -119,6 +119,6 @@ def _write_empty_results(spark: SparkSession, folder: str, output: str) -> None:
     for path in (f"{folder}/{table}" for table in _TABLES[output]):
         if exists(spark, f"{path}/part-*.txt"):
             replacing(small_table(spark, [], "line string")).text(path)
-        elif exists(spark, f"{path}/_SUCCESS"):
+        elif is_parquet(spark, path):
             layout = spark.read.parquet(path).schema.toDDL()
             write_parquet(small_table(spark, [], layout), path)

@@ -50,8 +50,9 @@ def scan_boundary_files(
 
 def _log_flaws(report: DataFrame) -> None:
     flawed = report.where((F.col("status") != "ok") | (F.col("skipped_features") > 0))
-    for file in flawed.orderBy(F.col("status") == "ok", "file_id").take(_FILES_LOGGED):
-        log.warning("%s: %s, %d features skipped", file.file_name, file.status, file.skipped_features)
+    worst_first = flawed.orderBy(F.col("status") == "ok", "file_id")
+    for file in worst_first.select("file_name", "status", "skipped_features").take(_FILES_LOGGED):
+        log.warning("%s: %s, features skipped: %d", *file)
 
 
 def load_if_present(spark: SparkSession, source: BoundarySource | None) -> DataFrame | None:

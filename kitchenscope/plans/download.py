@@ -41,7 +41,10 @@ def download(responses: DataFrame, folder: str, max_rows: int | None = None) ->
     complete = F.col("complete")
     saved = F.least("rows_read", F.lit(max_rows or None))
     totals = pulls.agg(
-        F.sum("responses"), F.sum(F.when(complete, saved)), F.count_if(complete), F.count_if(~complete)
+        F.sum("responses"),
+        F.sum(F.when(complete, saved)),
+        F.count_if(complete),
+        F.count_if(~complete),
     )
     report = DownloadReport(*(total or 0 for total in totals.first()))
     log.info("saved %d rows of %d pulls to %s", report.rows_saved, report.complete_pulls, folder)

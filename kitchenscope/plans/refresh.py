@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.functions.columns import all_present
 from kitchenscope.operators.history import all_inspections, revise_history
-from kitchenscope.operators.refresh import roll_up_pulls
+from kitchenscope.operators.refresh import delivered_once, roll_up_pulls
 from kitchenscope.operators.scoring import (
     COMPONENTS,
     DEFAULT_WEIGHTS,
@@ -20,7 +20,7 @@ from kitchenscope.operators.scoring import (
     fit_scale,
 )
 from kitchenscope.plans.history import score_history
-from kitchenscope.schemas import INSPECTION_KEY, require_columns
+from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.keyed_table import KeyedTable
 from kitchenscope.sources.scratch import materialize, scratch_scope
 
@@ -44,9 +44,8 @@ def store_rows(cleaned: DataFrame, table: KeyedTable) -> int:
 
 def merge_rows(pulled: DataFrame, table: KeyedTable) -> int:
     """Merge cleaned pulls into a table of rows; return how many lacked an id or a date."""
-    require_columns(pulled, ["row_seq", "pulled_at"], "a pull")
     with scratch_scope(table.spark):
-        delivered = materialize(pulled.dropDuplicates(["row_seq"]))
+        delivered = materialize(delivered_once(pulled))
         table.upsert(_keyed_rows(delivered, "refresh"))
         return _report_dropped(delivered)
 
@@ -61,7 +60,9 @@ def _report_dropped(cleaned: DataFrame) -> int:
     return dropped
 
 
-def store_history(cleaned: DataFrame, table: KeyedTable, weights: Weights = DEFAULT_WEIGHTS) -> None:
+def store_history(
+    cleaned: DataFrame, table: KeyedTable, weights: Weights = DEFAULT_WEIGHTS
+) -> None:
     """Start a scored history afresh from cleaned rows."""
     with scratch_scope(table.spark):
         table.replace(_never_pulled(score_history(all_inspections(cleaned), weights)))

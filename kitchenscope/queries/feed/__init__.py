@@ -43,7 +43,8 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of CSV exports with differing headers, cleaned into one layout."""
     path = f"{scratch_folder(spark)}/cleaned.parquet"
-    return write_cleaned_exports(spark, table_path(data_dir, "export_files"), path).drop("file_name")
+    stored = write_cleaned_exports(spark, table_path(data_dir, "export_files"), path)
+    return stored.drop("file_name")
 
 
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,12 +44,15 @@ STATE_PLANE = LambertConic(
 
 PLACED_COLUMNS = ("row_seq", "boundary_id", *FINDING_COLUMNS, *COORDINATES, "neighborhood")
 
+_VERTEX_PLACE = ("polygon_no", "ring_no", "vertex_no")
+
 
 def clean_with_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows, each with the ZIP of every boundary that holds its coordinates."""
     boundaries = BoundarySource(table_path(data_dir, "zip_areas"))
     path = f"{scratch_folder(spark)}/cleaned.parquet"
-    return write_cleaned(read_table(spark, data_dir), path, boundaries).table.select(*PLACED_COLUMNS)
+    stored = write_cleaned(read_table(spark, data_dir), path, boundaries).table
+    return stored.select(*PLACED_COLUMNS)
 
 
 def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     scanned = scan_boundary_files(read_table(spark, data_dir, "boundary_files"), f"{folder}/files")
     vertices = boundary_vertices(write_parquet(scanned, f"{folder}/boundaries"))
-    return vertices.select("boundary_id.*", "polygon_no", "ring_no", "vertex_no", "zipcode", "x", "y")
+    return vertices.select("boundary_id.*", *_VERTEX_PLACE, "zipcode", "x", "y")
 
 
 def boundary_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     source = BoundarySource(table_path(data_dir, "plane_areas"), STATE_PLANE)
     vertices = boundary_vertices(import_boundaries(spark, source, scratch_folder(spark)))
     degrees = F.col("x").alias("longitude"), F.col("y").alias("latitude")
-    return vertices.select("boundary_id", "polygon_no", "ring_no", "vertex_no", "zipcode", *degrees)
+    return vertices.select("boundary_id", *_VERTEX_PLACE, "zipcode", *degrees)
 
 
 def projected_zip_join(spark: SparkSession, data_dir: str) -> DataFrame:

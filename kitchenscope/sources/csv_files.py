@@ -5,17 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenscope.errors import InputError
 from kitchenscope.functions.csv_text import (
     csv_cell,
     csv_fields,
     csv_header,
     csv_lines,
     csv_positions,
-    leaves_quote_open,
 )
-from kitchenscope.operators.ordered import scan_in_order, total_before
 from kitchenscope.schemas import row_order
+from kitchenscope.sources.csv_splits import join_lines
 from kitchenscope.sources.files import (
     is_parquet,
     read_text_table,
@@ -23,7 +21,6 @@ from kitchenscope.sources.files import (
     size_if_few_files,
     with_source_file,
 )
-from kitchenscope.sources.scratch import materialize
 
 # RFC 4180: quotes are doubled, backslashes and NULs are ordinary text, and padding is kept.
 CSV_DIALECT = {
@@ -35,12 +32,11 @@ CSV_DIALECT = {
 }
 
 # Files that average more bytes than this, and are too few for the cores, are read in splits.
-LARGE_FILE = 2**30
+LARGE_FILE = 128 * 2**20
 
 # A generated `row_seq` holds the rank of the file split above the position within that split.
 _POSITION_BITS = 32
 _SPLIT_RANKS = 2 ** (63 - _POSITION_BITS)
-_BLOCK_BITS = 16
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -60,65 +56,29 @@ def read_csv(spark: SparkSession, path: str, layout: str | None = None) -> DataF
     # Partition folders add columns that the files' own lines lack.
     is_partitioned = any(f"/{name}=" in file for name in scan.columns for file in files[:1])
     if layout is None and not is_partitioned and size_if_few_files(scan) > len(files) * LARGE_FILE:
-        rows = _read_in_splits(spark, path, scan.columns)
+        records = join_lines(_number_rows(spark.read.text(path, lineSep="\n")))
+        options = {name: str(value) for name, value in CSV_DIALECT.items()}
+        cells = F.from_csv("value", scan.schema.toDDL(), options).alias("cells")
+        rows = records.select("_place", cells).select("_place", "cells.*")
     else:
         if layout is None and len(files) > 1:
             # Fail on a file with another header rather than read its columns by position.
             scan = reader.csv(path, schema=scan.schema, enforceSchema=False)
-        rows = scan if order else _number_rows(scan).drop("_file_id")
+        rows = scan if order else _number_rows(scan).drop("_file_id", "_split")
     if order:
         return rows.withColumns({name: F.col(name).cast("long") for name in order}).drop("_place")
     return rows.select(F.col("_place").alias("row_seq"), "*").drop("_place")
 
 
 def _number_rows(scan: DataFrame) -> DataFrame:
-    """Add `_file_id`, and a `_place` that rises with file name and position, in one pass."""
+    """Add `_file_id`, the `_split` within the file, and a `_place` that rises through them all."""
     ranks_per_file = _SPLIT_RANKS // max(len(scan.inputFiles()), 1)
     start = F.col("_metadata.file_block_start") / F.col("_metadata.file_size")
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    in_file = F.shiftleft(F.floor(start * ranks_per_file), _POSITION_BITS) + position
-    rows = with_source_file(scan.withColumn("_place", in_file)).drop("_file_path")
-    file_start = F.shiftleft(F.col("_file_id") * ranks_per_file, _POSITION_BITS)
-    return rows.withColumn("_place", file_start + F.col("_place"))
-
-
-def _read_in_splits(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read a few large files in parallel, where Spark's reader would give each to one task.
-
-    The files are split as plain lines. Lines with an odd number of quotes come in pairs, which
-    open and close a record that spans lines, so a running count of them finds those records.
-    """
-    line, before = F.col("value"), F.col("_odd_before")
-    lines = materialize(_number_rows(spark.read.text(path, lineSep="\n")))
-    is_filled = ~line.isin("", "\r")
-    firsts = lines.where(is_filled).groupBy("_file_id").agg(F.min_by(line, "_place").alias("value"))
-    if firsts.select(csv_header(line)).distinct().count() > 1:
-        raise InputError(f"the CSV files at {path} have different headers")
-
-    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    scanned = scan_in_order(
-        lines,
-        ["_file_id"],
-        ["_place"],
-        [F.shiftright("_place", _BLOCK_BITS)],
-        _odd_before=total_before(is_odd.cast("int")),
-        _filled_before=total_before(is_filled.cast("int")),
-    ).where(F.col("_filled_before") > 0)
-    starts_record = before % 2 == 0
-    is_whole = starts_record & ~is_odd
-    stray = F.raise_error(F.concat(F.lit("a large CSV file has a stray quote in: "), line))
-    piece = F.when(starts_record & ~leaves_quote_open(line), stray).otherwise(line)
-    pieces = F.sort_array(F.collect_list(F.struct("_place", piece.alias("text"))))
-    pieced = (
-        scanned.where(~is_whole)
-        .groupBy("_file_id", F.shiftright(before, 1))
-        .agg(F.min("_place").alias("_place"), F.array_join(pieces.text, "\n").alias("value"))
-    )
-    whole = scanned.where(is_whole & is_filled).select("_place", line)
-    fields = csv_fields(F.regexp_replace(line, r"\r\z", "")).alias("fields")
-    records = whole.union(pieced.select("_place", line)).select("_place", fields)
-    cells = [csv_cell(F.col("fields"), F.lit(at)).alias(name) for at, name in enumerate(names)]
-    return records.select("_place", *cells)
+    rows = scan.withColumns({"_split": F.floor(start * ranks_per_file), "_place": position})
+    rank = F.col("_file_id") * ranks_per_file + F.col("_split")
+    place = F.shiftleft(rank, _POSITION_BITS) + F.col("_place")
+    return with_source_file(rows).withColumn("_place", place).drop("_file_path")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,80 @@
+"""Finding the records of large CSV files that were read in parallel as plain lines.
+
+Spark's own reader gives a whole file to one task if its cells may hold line breaks. But lines with
+an odd number of quotes come in pairs, which open and close a record that spans lines. A running
+count of them finds those records, and only they are shuffled.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kitchenscope.errors import InputError
+from kitchenscope.functions.csv_text import csv_header, leaves_quote_open
+from kitchenscope.sources.scratch import materialize
+
+_SPLIT_KEY = ["_file_id", "_split"]
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """From lines (`value`, `_place`, `_file_id`, `_split`) to the records after each header."""
+    line, odd, before = F.col("value"), F.col("odd"), F.col("odd_before")
+    is_filled = ~line.isin("", "\r")
+    counted = materialize(_count_in_tasks(lines).withColumn("is_filled", is_filled))
+    splits = materialize(_split_offsets(counted))
+
+    header_places = splits.select(F.col("header_place").alias("_place"))
+    headers = counted.join(header_places, "_place", "left_semi").select(csv_header(line))
+    if headers.distinct().count() > 1:
+        raise InputError("the CSV files have different headers")
+
+    body = (
+        counted.join(splits, _SPLIT_KEY)
+        .where(F.col("_place") > F.col("header_place"))
+        .withColumn("odd_before", before + F.col("offset"))
+    )
+    starts_record = before % 2 == 0
+    is_whole = starts_record & (odd == 0)
+    stray = F.raise_error(F.concat(F.lit("a large CSV file has a stray quote in: "), line))
+    piece = F.when(starts_record & ~leaves_quote_open(line), stray).otherwise(line)
+    pieces = F.sort_array(F.collect_list(F.struct("_place", piece.alias("text"))))
+    pieced = (
+        body.where(~is_whole)
+        .groupBy("_file_id", F.shiftright(before, 1))
+        .agg(F.min("_place").alias("_place"), F.array_join(pieces.text, "\n").alias("value"))
+    )
+    record = "_place", F.rtrim(line, F.lit("\r")).alias("value")
+    return body.where(is_whole & F.col("is_filled")).select(*record).union(pieced.select(*record))
+
+
+def _count_in_tasks(lines: DataFrame) -> DataFrame:
+    """Add `odd`, 1 for a line with an odd number of quotes, and its sum so far within the task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            odd = pc.count_substring(batch["value"], '"').to_numpy().astype(np.int64) % 2
+            before, total = total + odd.cumsum() - odd, total + odd.sum()
+            counted = batch.append_column("odd", pa.array(odd))
+            yield counted.append_column("odd_before", pa.array(before))
+
+    return lines.mapInArrow(count, f"{lines.schema.toDDL()}, odd bigint, odd_before bigint")
+
+
+def _split_offsets(counted: DataFrame) -> DataFrame:
+    """Per split: the `offset` from its task's count to its file's, and where the header is."""
+    splits = counted.groupBy(*_SPLIT_KEY).agg(
+        F.sum("odd").alias("odd"),
+        F.min("odd_before").alias("at_start"),
+        F.min(F.when(F.col("is_filled"), F.col("_place"))).alias("first_filled"),
+    )
+    so_far = Window.partitionBy("_file_id").orderBy("_split")
+    return splits.select(
+        *_SPLIT_KEY,
+        (F.sum("odd").over(so_far) - F.col("odd") - F.col("at_start")).alias("offset"),
+        F.min("first_filled").over(so_far).alias("header_place"),
+    )

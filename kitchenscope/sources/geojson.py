@@ -12,7 +12,8 @@ from kitchenscope.functions.text import normalize_zip
 ZIP_ATTRIBUTES = ("ZIPCODE", "ZIP", "zip", "zipcode")
 
 # Features and coordinates are first taken as JSON text, because their shapes vary within a file.
-_COLLECTION = "struct<type:string, crs:struct<properties:struct<name:string>>, features:array<string>>"
+_CRS = "struct<properties:struct<name:string>>"
+_COLLECTION = f"struct<type:string, crs:{_CRS}, features:array<string>>"
 _SHAPE = "struct<type:string, coordinates:string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -100,7 +101,7 @@ def write_features(areas: DataFrame, path: str) -> None:
 
 
 def read_features(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
-    """Read features written one per line: `properties`, `geometry_type`, `geometry` and the line."""
+    """Read one feature per line: `properties`, `geometry_type`, `geometry` and the line itself."""
     layout = f"properties struct<{properties.toDDL()}>, geometry {_SHAPE}"
     lines = spark.read.text(path).withColumn("parsed", F.from_json("value", layout))
     return lines.select(

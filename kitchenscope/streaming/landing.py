@@ -25,8 +25,8 @@ def land_pages(responses: DataFrame, job: StreamJob) -> StreamingQuery:
     table = _pages_table(responses.sparkSession, job)
 
     def land(batch: DataFrame, number: int) -> None:
-        failures = write_parquet(batch.where(~is_answered()), f"{job.folder}/failures/batch={number}")
-        if failed := failures.count():
+        failures = f"{job.folder}/failures/batch={number}"
+        if failed := write_parquet(batch.where(~is_answered()), failures).count():
             log.warning("batch %d has %d failed responses", number, failed)
         answers = materialize(table.newest(batch.where(is_answered()).select(*PAGE_KEY, "page_id")))
         records = page_records(batch.join(answers, "page_id", "left_semi"))
@@ -47,7 +47,7 @@ def clean_arrivals(
     boundaries: DataFrame | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Append cleaned rows to `cleaned`, placed in the boundaries if there are any. Keeps no state."""
+    """Append cleaned rows to `cleaned`, placed in the boundaries if any. Keeps no state."""
     cleaned = clean(raw, rules)
     if boundaries is not None:
         cleaned = assign_zips(cleaned, index_boundaries(boundaries))

@@ -55,7 +55,7 @@ class StreamJob:
 
         def run(batch: DataFrame, number: int) -> None:
             with scratch_scope(spark):
-                # A stateful stream's own session runs without adaptive execution; the caller's has it.
+                # A stateful stream's own session lacks adaptive execution; the caller's has it.
                 handle(materialize(batch, spark), number)
 
         return self._writer(stream).outputMode("update").foreachBatch(run).start()

@@ -86,7 +86,7 @@ def run_sql(name, folder=None, tables=None, **inputs):
 
 
 def summary_of_placed_rows(folder, **tables):
-    """The ZIP summary, by SQL, of the rows that the spatial join gives in row and boundary order."""
+    """The ZIP summary, by SQL, of the spatial join's rows in row and boundary order."""
     placed = f"""
         SELECT * REPLACE (row_number() OVER (ORDER BY row_seq, boundary_id) AS row_seq)
         FROM ({sql_statement("clean_with_boundaries")})

@@ -1,4 +1,4 @@
-"""A data folder that is far dirtier than the real feed. All of its damage is made up for the tests."""
+"""A data folder far dirtier than the real feed. All of its damage is made up for the tests."""
 
 import random
 
@@ -17,7 +17,15 @@ TABLES = (
     "boundary_files",
 )
 
-NEVER_NULL = {"pulled_at", "pull_id", "page_offset", "page_limit", "fetched_at", "file_name", "content"}
+NEVER_NULL = {
+    "pulled_at",
+    "pull_id",
+    "page_offset",
+    "page_limit",
+    "fetched_at",
+    "file_name",
+    "content",
+}
 
 ODD_DATES = [
     "2021-03-14T02:30:00.000",
@@ -30,11 +38,11 @@ ODD_DATES = [
     "12/31/2031",
 ]
 ODD_CELLS = {
-    "camis": ["", " ", "null", "9", "50000000", "０", "\U0001f35c"],
+    "camis": ["", " ", "null", "9", "50000000", "\uff10", "\U0001f35c"],
     "inspection_date": ODD_DATES,
     "visit_time": ODD_DATES,
     "score": [".5", "7.", "1e999", "-3.25", "\t8\n", "0x10", "1E+1"],
-    "grade": [" c　", " n/a", " ", "None"],
+    "grade": ["\u2003c\u3000", " n/a", " ", "None"],
     "zipcode": ["", " 1", "1/2", "\U0001f35c", "-12", "#N/A"],
     "violation_description": ['a "RISK",\r\nback\\slash\\', "ENCLOSURE", "no  hot water", "nan"],
     "action": ["NOT CLOSED", "", "clo sed"],

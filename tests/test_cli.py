@@ -48,7 +48,9 @@ def test_from_a_csv_file_to_summary_model_map_and_series(spark, small_data, tmp_
 
 def test_a_stream_of_csv_files(spark, small_data, tmp_path, run):
     write_csv(read_table(spark, small_data).repartition(2), f"{tmp_path}/inbox")
-    assert run("stream-inspections --keep status --format csv --in {out}/inbox --out {out}/job") == 0
+    assert run(
+        "stream-inspections --keep status --format csv --in {out}/inbox --out {out}/job"
+    ) == 0
     status = status_table(spark, StreamJob(f"{tmp_path}/job")).read()
     assert_same_rows(status, run_sql("stream_latest_status", small_data))
 

@@ -21,7 +21,7 @@ from kitchenscope.sources.csv_files import read_csv, split_documents, write_csv
 from kitchenscope.sources.files import read_documents, small_table
 from tests.helpers import assert_same_rows, load_table, run_sql, spark_settings, tuples_of
 
-PIECES = [*'",\\\r\n\t #\0aé', "\r\n", '""', "\U0001f35c", " "]
+PIECES = [*'",\\\r\n\t #\0aé', "\r\n", '""', "\U0001f35c", "\u2028"]
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 cells = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
@@ -61,7 +61,12 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, either_reader):
 def test_missing_markers_must_match_exactly(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('a,b\nN/A,N/a\n"", NA\nnull, \n007,"None"\n')
     table = blank_missing(read_csv(spark, str(tmp_path / "rows.csv")))
-    assert tuples_of(table) == [(0, None, "N/a"), (1, None, " NA"), (2, None, " "), (3, "007", None)]
+    assert tuples_of(table) == [
+        (0, None, "N/a"),
+        (1, None, " NA"),
+        (2, None, " "),
+        (3, "007", None),
+    ]
 
 
 def test_a_file_from_a_spreadsheet(spark, tmp_path, either_reader):

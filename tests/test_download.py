@@ -1,4 +1,4 @@
-"""Paged downloads, against a page-by-page walk. Pages and addresses are made up; nothing is fetched."""
+"""Paged downloads, against a page-by-page walk. Pages and addresses are made up."""
 
 import csv
 import io
@@ -34,7 +34,11 @@ def walk_by_hand(responses, max_rows=None):
             records, pages = records + found, pages + 1
             complete = len(found) < page["page_limit"] or len(records) >= (max_rows or 2**63)
         rows += [
-            {"pull_id": pull_id, "row_no": number, **{n: record.get(n) or None for n in FEED_COLUMNS}}
+            {
+                "pull_id": pull_id,
+                "row_no": number,
+                **{n: record.get(n) or None for n in FEED_COLUMNS},
+            }
             for number, record in enumerate(records[: max_rows or None] if complete else [])
         ]
         audits.append(
@@ -103,7 +107,9 @@ def numbers_feed(size, broken_offset=None):
     return Pull(fetch, page_size=2, parallel_requests=2, retry_seconds=0)
 
 
-@pytest.mark.parametrize(("size", "max_rows", "kept"), [(0, None, 0), (4, 0, 4), (13, None, 13), (9, 3, 3)])
+@pytest.mark.parametrize(
+    ("size", "max_rows", "kept"), [(0, None, 0), (4, 0, 4), (13, None, 13), (9, 3, 3)]
+)
 def test_live_pull_finds_the_end_of_the_feed(spark, tmp_path, size, max_rows, kept):
     report = download(numbers_feed(size).responses(spark, max_rows), str(tmp_path), max_rows)
     saved = tuples_of(read_download(spark, str(tmp_path)), "row_no", "camis")
@@ -132,7 +138,9 @@ def test_endpoint_asks_for_a_sorted_page_and_reports_failures(monkeypatch):
     class Answer(io.BytesIO):
         status = 200
 
-    outcomes = iter([Answer("é".encode()), HTTPError("", 429, "slow", {}, None), TimeoutError("late")])
+    outcomes = iter(
+        [Answer("é".encode()), HTTPError("", 429, "slow", {}, None), TimeoutError("late")]
+    )
 
     def answer(address, timeout):
         asked.append((address, timeout))

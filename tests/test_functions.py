@@ -122,4 +122,6 @@ def test_student_tail_matches_closed_forms(statistic):
 
 def test_student_critical_values():
     printed = {1: 12.7062047362, 2: 4.3026527297, 5: 2.5705818356, 30: 2.0422724563}
-    assert {freedom: student_critical(freedom) for freedom in printed} == pytest.approx(printed, 1e-9)
+    assert {freedom: student_critical(freedom) for freedom in printed} == pytest.approx(
+        printed, 1e-9
+    )

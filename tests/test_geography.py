@@ -81,7 +81,9 @@ def test_points_on_edges_in_holes_and_in_overlaps(spark, either_size):
 def test_join_adapts_to_the_columns_of_both_tables(spark):
     areas = boundary_table(spark, *[boundary(1, "501", [box(0, 0, 2, 2)], neighborhood="Quay")] * 2)
     grid = index_boundaries(areas.drop("boundary_id").withColumnRenamed("zipcode", "ZIP"))
-    points = small_table(spark, [("1", "1", "own")], "latitude string, longitude string, neighborhood string")
+    points = small_table(
+        spark, [("1", "1", "own")], "latitude string, longitude string, neighborhood string"
+    )
     found = tuples_of(assign_zips(points, grid), "zipcode", "neighborhood", "boundary_neighborhood")
     assert found == [("00501", "own", "Quay")] * 2
     assert assign_zips(points.drop("latitude"), grid).columns == ["longitude", "neighborhood"]
@@ -97,7 +99,9 @@ def test_without_any_boundary_all_rows_keep_their_zip(spark):
 
 def test_index_stays_small_beside_a_huge_boundary(spark):
     specks = [boundary(n, "1", [box(n, 0, n + 1e-6, 1e-6)]) for n in range(200)]
-    grid = index_boundaries(boundary_table(spark, *specks, boundary(-1, "2", [box(0, 0, 9e3, 9e3)])))
+    grid = index_boundaries(
+        boundary_table(spark, *specks, boundary(-1, "2", [box(0, 0, 9e3, 9e3)]))
+    )
     assert grid.cells.agg(F.sum(F.size("_edges"))).first()[0] <= 9 * 4 * 201
 
 
@@ -111,7 +115,8 @@ def features_by_hand(files):
         for position, feature in enumerate(features):
             shape, properties = feature.get("geometry") or {}, feature.get("properties") or {}
             if shape.get("type") in ("Polygon", "MultiPolygon"):
-                polygons = [shape["coordinates"]] if shape["type"] == "Polygon" else shape["coordinates"]
+                positions = shape["coordinates"]
+                polygons = [positions] if shape["type"] == "Polygon" else positions
                 geometry = [[[{"x": x, "y": y} for x, y, *_ in r] for r in rs] for rs in polygons]
                 stated = [properties[n] for n in ZIP_ATTRIBUTES if properties.get(n) is not None]
                 yield file["file_id"], position, padded(next(iter(stated), None)), geometry
@@ -141,7 +146,12 @@ def test_summary_by_mapped_zip(spark, any_data):
 
 def test_odd_boundary_files(spark, tmp_path):
     triangle = {"type": "Polygon", "coordinates": [[[0, 0, 9], [1, 0.0], [0, 1e0], [0, 0]]]}
-    properties = [{"zip": "7", "ZIP": 418.0}, {"ZIPCODE": None, "zipcode": "418.0"}, {"Zip": 1}, None]
+    properties = [
+        {"zip": "7", "ZIP": 418.0},
+        {"ZIPCODE": None, "zipcode": "418.0"},
+        {"Zip": 1},
+        None,
+    ]
     features = [None, {"geometry": {"type": "Point", "coordinates": [1, 2]}}, {}]
     features += [{"properties": stated, "geometry": triangle} for stated in properties]
     whole = json.dumps({"features": features, "type": "FeatureCollection"})
@@ -258,7 +268,10 @@ def test_a_declared_system_goes_before_the_given_one(spark):
     [
         ([[box(0, 0, 4, 2), box(2.5, 0.5, 3.5, 1.5)]], (13 / 7, 1)),
         ([[box(0, 0, 4, 2), box(2.5, 0.5, 3.5, 1.5)], [box(2.5, 0.5, 3.5, 1.5)]], (2, 1)),
-        ([[box(0, 0, 1, 1)], [box(0, 0, 1, 1)], [box(0, 0, 1, 1)[::-1]], [box(4, 0, 5, 1)]], (2.5, 0.5)),
+        (
+            [[box(0, 0, 1, 1)], [box(0, 0, 1, 1)], [box(0, 0, 1, 1)[::-1]], [box(4, 0, 5, 1)]],
+            (2.5, 0.5),
+        ),
         ([[box(0, 0, 3, 1)], [box(2, 0, 4, 1)], [box(2.5, 0.2, 2.8, 0.4)]], (2, 0.5)),
         ([], (None, None)),
     ],
@@ -295,7 +308,9 @@ def test_colour_classes_of_a_summary_without_periods(spark):
     classes = [color for _, color in tuples_of(table, "boundary_id", "color_class")]
     assert classes == [1, 1, 2, 6, None, None, None]
     level = choropleth(areas, summary.where("area = 3"), "visits", "code", "area")
-    assert tuples_of(level.dropna(subset=["color_class"]), "zipcode", "color_class") == [("00003", 1)]
+    assert tuples_of(level.dropna(subset=["color_class"]), "zipcode", "color_class") == [
+        ("00003", 1)
+    ]
 
 
 def test_exported_features_hold_the_map_table(spark, any_data):

@@ -167,11 +167,15 @@ def test_median_of_scores_that_are_all_different(spark, either_size):
 
 
 def test_a_saved_scale_scores_new_rows_without_clipping(spark, tmp_path):
-    fitted = fit_scale(small_table(spark, [(0.0, 0, 0), (10.0, 5, 5)], COMPONENTS), Weights(2, 0, 0))
+    fitted = fit_scale(
+        small_table(spark, [(0.0, 0, 0), (10.0, 5, 5)], COMPONENTS), Weights(2, 0, 0)
+    )
     fitted.save(spark, f"{tmp_path}/scale.json")
     loaded = IndexScale.load(spark, f"{tmp_path}/scale.json")
     assert loaded == fitted
-    later = loaded.apply(small_table(spark, [(-10.0, 9, 9), (None, 9, 9), (30.0, 0, 0)], COMPONENTS))
+    later = loaded.apply(
+        small_table(spark, [(-10.0, 9, 9), (None, 9, 9), (30.0, 0, 0)], COMPONENTS)
+    )
     assert tuples_of(later, "hygiene_index") == about([(-100,), (50,), (300,)])
 
 

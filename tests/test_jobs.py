@@ -35,22 +35,26 @@ def boundaries(small_data):
     return BoundarySource(f"{small_data}/zip_areas.parquet")
 
 
-def test_analysis_writes_everything_and_a_rerun_replaces_it(spark, small_data, boundaries, tmp_path):
+def test_analysis_writes_everything_and_a_rerun_replaces_it(
+    spark, small_data, boundaries, tmp_path
+):
     report = analyze(cleaned_rows(spark, small_data), str(tmp_path), boundaries)
+    series, mean = run_sql("zip_time_series", small_data), "mean_hygiene_index"
     outputs = {
         "establishment_history": (run_sql("scored_history", small_data), "hygiene_index"),
-        "neighborhood_aggregates": (run_sql("zip_period_summary", small_data), "mean_hygiene_index"),
+        "neighborhood_aggregates": (run_sql("zip_period_summary", small_data), mean),
         "model": (spark.read.parquet(f"{tmp_path}/models/coefficients").collect(), "estimate"),
-        "map": (run_sql("choropleth_table", small_data), "mean_hygiene_index"),
-        "time_series": (run_sql("zip_time_series", small_data), "mean_hygiene_index"),
+        "map": (run_sql("choropleth_table", small_data), mean),
+        "time_series": (series, mean),
     }
-    expected = [
-        {"output": name, "status": "ok", "row_count": len(rows), "value_sum": sum(r[value] or 0.0 for r in rows)}
-        for name, (rows, value) in outputs.items()
+    assert tuples_of(report) == [
+        (name, "ok", len(rows), pytest.approx(sum(row[value] or 0 for row in rows), 1e-9))
+        for name, (rows, value) in sorted(outputs.items())
+    ]
+    assert (tmp_path / "plots/time_series" / f"zipcode={series[0]['zipcode']}").is_dir()
+    features = [
+        json.loads(line) for (line,) in spark.read.text(f"{tmp_path}/maps/features").collect()
     ]
-    assert_same_rows(report, expected)
-    assert (tmp_path / "plots/time_series" / f"zipcode={outputs['time_series'][0][0]['zipcode']}").is_dir()
-    features = [json.loads(line) for (line,) in spark.read.text(f"{tmp_path}/maps/features").collect()]
     assert len(features) == len(outputs["map"][0])
 
     lone = clean(raw_rows(spark, [{"camis": "1", "inspection_date": "2024-01-01", "score": "3"}]))
@@ -103,12 +107,16 @@ def test_a_restart_keeps_finished_stages(spark, small_data, boundaries, tmp_path
     assert summarized["rows_out"] == summary.count()
 
     _, reweighted = run(weights=Weights(1, 0, 0))
-    assert [old == new for old, new in zip(receipts, reweighted, strict=True)] == [True, True, False, False]
+    kept = [old == new for old, new in zip(receipts, reweighted, strict=True)]
+    assert kept == [True, True, False, False]
 
 
-def test_cleaning_keeps_stated_zips_when_it_cannot_place_rows(spark, small_data, boundaries, tmp_path, caplog):
+def test_cleaning_keeps_stated_zips_when_it_cannot_place_rows(
+    spark, small_data, boundaries, tmp_path, caplog
+):
     raw, path = read_table(spark, small_data), f"{tmp_path}/new/folder/cleaned"
-    for rows, source in (raw, BoundarySource(f"{tmp_path}/absent")), (raw.drop("latitude"), boundaries):
+    absent = BoundarySource(f"{tmp_path}/absent")
+    for rows, source in (raw, absent), (raw.drop("latitude"), boundaries):
         caplog.clear()
         result = write_cleaned(rows, path, source)
         assert result.rows_loaded == raw.count()
@@ -127,7 +135,8 @@ def test_quarantined_rows_keep_their_raw_cells(spark, tmp_path):
 def test_scratch_tables_live_in_the_checkpoint_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "not-ours").mkdir()
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
-    with spark_settings(spark, settings), spark_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+    folder = {CHECKPOINT_SETTING: str(tmp_path)}
+    with spark_settings(spark, settings), spark_settings(spark, folder):
         with scratch_scope(spark):
             assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["not-ours"]

@@ -23,15 +23,21 @@ def frame_of(table):
 
 @pytest.fixture(scope="module")
 def repeat_visits(medium_data):
-    history = pd.DataFrame(run_sql("establishment_history", medium_data)).sort_values("inspection_date")
+    history = pd.DataFrame(run_sql("establishment_history", medium_data)).sort_values(
+        "inspection_date"
+    )
     history["score_before"] = history.groupby("camis")["score"].shift()
     return history[history["inspection_number"] > 1]
 
 
 def test_classifier_beats_the_keywords(spark, medium_data):
     found = frame_of(learning.critical_text_classifier(spark, medium_data))
-    rows = pd.DataFrame(run_sql("clean_inspections", medium_data)).dropna(subset="violation_description")
-    trained = rows["critical_flag"].isin(["Critical", "Not Critical"]) & (rows["inspection_date"] < CUTOFF)
+    rows = pd.DataFrame(run_sql("clean_inspections", medium_data)).dropna(
+        subset="violation_description"
+    )
+    trained = rows["critical_flag"].isin(["Critical", "Not Critical"]) & (
+        rows["inspection_date"] < CUTOFF
+    )
     assert sorted(found["row_seq"]) == sorted(rows["row_seq"][~trained])
     assert found["probability"].between(0, 1).all()
     labelled = found.dropna(subset="label")
@@ -50,16 +56,23 @@ def test_saved_classifier_reads_whole_texts_and_ignores_later_labels(spark, tmp_
 
     raw = rows("2023-05-01", "mice", "paint") * 20 + rows("2024-05-01", "PAINT", "MICE") * 99
     found = jobs.learn_critical_text(clean(raw_rows(spark, raw)), str(tmp_path), CUTOFF)
-    assert set(tuples_of(found, "violation_description", "predicted")) == {("MICE", True), ("PAINT", False)}
+    assert set(tuples_of(found, "violation_description", "predicted")) == {
+        ("MICE", True),
+        ("PAINT", False),
+    }
     long_text = raw_rows(spark, [{"violation_description": "and " * 20_000 + "Mice"}])
     model = PipelineModel.load(f"{tmp_path}/critical_text")
-    assert classify(long_text, model).first().probability == found.agg(F.max("probability")).first()[0]
+    assert classify(long_text, model).first().probability == found.agg(
+        F.max("probability")
+    ).first()[0]
 
 
 def test_closure_risk_ranks_and_is_calibrated(spark, medium_data, repeat_visits):
     found = frame_of(learning.closure_risk_model(spark, medium_data))
     assert len(found) == (repeat_visits["inspection_date"] >= CUTOFF).sum()
-    closed, passed = (found["risk"][found["is_closure"] == flag].to_numpy() for flag in (True, False))
+    closed, passed = (
+        found["risk"][found["is_closure"] == flag].to_numpy() for flag in (True, False)
+    )
     assert (np.sign(closed[:, None] - passed).mean() + 1) / 2 > 0.65
     assert 0.5 < found["risk"].mean() / found["is_closure"].mean() < 2
 
@@ -67,7 +80,9 @@ def test_closure_risk_ranks_and_is_calibrated(spark, medium_data, repeat_visits)
 def test_forecast_beats_the_mean_and_the_last_score(spark, medium_data, repeat_visits):
     found = frame_of(learning.next_score_forecast(spark, medium_data))
     assert np.isfinite(found["predicted_score"]).all()
-    later = found.merge(repeat_visits, on=["camis", "inspection_date", "score"]).dropna(subset="score")
+    later = found.merge(repeat_visits, on=["camis", "inspection_date", "score"]).dropna(
+        subset="score"
+    )
     mean = repeat_visits["score"][repeat_visits["inspection_date"] < CUTOFF].mean()
     guesses = later["predicted_score"], mean, later["score_before"].fillna(mean)
     model_error, *baseline_errors = (((later["score"] - guess) ** 2).mean() for guess in guesses)
@@ -78,10 +93,20 @@ def test_features_know_nothing_of_their_own_inspection(spark, small_data, either
     table = inspections(spark, small_data, "score", "action")
     camis, day = table.where("camis = '50000000'").orderBy("inspection_date").take(20)[-1][:2]
     is_chosen = (F.col("camis") == camis) & (F.col("inspection_date").cast("string") == str(day))
-    findings = {"score": 150.0, "action": "closed", "critical_violations": 40, "violation_count": 50}
-    altered = table.withColumns({n: F.when(is_chosen, v).otherwise(F.col(n)) for n, v in findings.items()})
+    findings = {
+        "score": 150.0,
+        "action": "closed",
+        "critical_violations": 40,
+        "violation_count": 50,
+    }
+    altered = table.withColumns(
+        {n: F.when(is_chosen, v).otherwise(F.col(n)) for n, v in findings.items()}
+    )
     before, after = (
-        {row[:2]: row.features for row in track_records(rows).collect()} for rows in (table, altered)
+        {row[:2]: row.features for row in track_records(rows).collect()} for rows in (
+            table,
+            altered,
+        )
     )
     assert {key for key in before if before[key] != after[key]} == {
         key for key in before if key[0] == camis and key[1] > day
@@ -93,7 +118,8 @@ def test_segments_are_tight_and_ordered(spark, medium_data, tmp_path):
     found = frame_of(table)
     history = pd.DataFrame(run_sql("scored_history", medium_data))
     closed = history["action"].str.contains("closed", case=False, na=False)
-    cells = history["hygiene_index"], history["violation_count"], history["critical_violations"] > 0, closed
+    critical = history["critical_violations"] > 0
+    cells = history["hygiene_index"], history["violation_count"], critical, closed
     expected = pd.concat(cells, axis=1, keys=FEATURES).groupby(history["camis"]).mean()
     assert_same_rows(table.drop("segment"), expected.reset_index().to_dict("records"))
 
@@ -111,10 +137,14 @@ def test_segments_are_tight_and_ordered(spark, medium_data, tmp_path):
 
 def test_models_answer_even_with_nothing_to_learn_from(spark, tmp_path):
     visit = {"camis": "1", "violation_description": "Drain", "score": "1e300"}
-    cleaned = clean(raw_rows(spark, [{**visit, "inspection_date": f"2024-0{n}-01"} for n in (1, 2)]))
+    cleaned = clean(
+        raw_rows(spark, [{**visit, "inspection_date": f"2024-0{n}-01"} for n in (1, 2)])
+    )
     folder, second = str(tmp_path), ("1", at("2024-02-01"))
     assert tuples_of(jobs.forecast_closures(cleaned, folder, CUTOFF)) == [(*second, False, 0.5)]
     assert tuples_of(jobs.forecast_scores(cleaned, folder, CUTOFF)) == [(*second, 1e300, 0.5)]
-    assert tuples_of(jobs.learn_critical_text(cleaned, folder, CUTOFF), "probability") == [(0.5,)] * 2
+    assert tuples_of(
+        jobs.learn_critical_text(cleaned, folder, CUTOFF), "probability"
+    ) == [(0.5,)] * 2
     assert tuples_of(jobs.segment_establishments(cleaned, folder), "segment") == [(1,)]
     assert jobs.segment_establishments(cleaned.where("score IS NULL"), folder).isEmpty()

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -56,7 +57,9 @@ def dense_fit(frame, panel, *further_effects):
     errors = np.sqrt((influence**2).sum(axis=0) * len(x) / (len(x) - len(slopes)))
     freedom = len(x) - len(slopes) - entities.shape[1]
     rows = [
-        inference(term, slope, error, student_tail(slope / error, freedom), student_critical(freedom))
+        inference(
+            term, slope, error, student_tail(slope / error, freedom), student_critical(freedom)
+        )
         for term, slope, error in zip(panel.regressors, slopes, errors, strict=True)
     ]
     return rows, residuals
@@ -83,19 +86,22 @@ def dense_hc3(frame):
     solver = np.linalg.pinv(x)
     slack = 1 - np.einsum("ij,ji->i", x, solver)
     weights = np.divide(y - x @ solver @ y, slack, out=np.zeros(len(y)), where=slack > 1e-10) ** 2
-    for term, estimate, error in zip(columns, solver @ y, np.sqrt(solver**2 @ weights), strict=True):
+    errors, reach = np.sqrt(solver**2 @ weights), NormalDist().inv_cdf(0.975)
+    for term, estimate, error in zip(columns, solver @ y, errors, strict=True):
         rests_on = [] if term in HYGIENE_TREND.regressors else [base, term.removeprefix("ent_")]
-        row = inference(term, estimate, error or 1, math.erfc(abs(estimate / (error or 1)) / 2**0.5), 1.959963984540054)
         if any(sizes.get(camis) == 1 for camis in rests_on):
-            row = dict.fromkeys(row) | {"term": term, "estimate": estimate}
-        yield row
+            yield dict.fromkeys(inference(term, 0, 1, 0, 0)) | {"term": term, "estimate": estimate}
+        else:
+            yield inference(term, estimate, error, math.erfc(abs(estimate / error) / 2**0.5), reach)
 
 
 def test_worked_example(spark):
     table = trend_table(spark, WORKED_PANEL)
     fit = fit_within(table, HYGIENE_TREND)
     assert fit.slopes == pytest.approx([-1.839450, 14.577982], abs=1e-6)
-    assert np.diag(fit.clustered_covariance()) ** 0.5 == pytest.approx([0.722793, 0.468738], abs=1e-6)
+    assert np.diag(fit.clustered_covariance()) ** 0.5 == pytest.approx(
+        [0.722793, 0.468738], abs=1e-6
+    )
     unscaled = np.diag(fit.clustered_covariance(small_sample=False)) ** 0.5
     assert unscaled == pytest.approx([0.646486, 0.419252], abs=1e-6)
     statistics = ("clustered", 10, 3, 5, 29.643731, 0.981799, 0.993591)
@@ -143,7 +149,11 @@ def expected_group_fits(frame, panel, group):
         if rank == len(fits) < sizes["n_obs"] - sizes["n_entities"]:
             fits, _ = dense_fit(part, panel)
         for fit in fits:
-            yield {group: name, **sizes, **{n: fit.get(n) for n in ("term", "estimate", "std_error")}}
+            yield {
+                group: name,
+                **sizes,
+                **{n: fit.get(n) for n in ("term", "estimate", "std_error")},
+            }
 
 
 def test_fits_per_borough(spark, any_data):
@@ -154,7 +164,9 @@ def test_fits_per_borough(spark, any_data):
 
 def test_fits_per_group_with_four_regressors(spark, small_data, audits):
     cases = pd.DataFrame(run_sql("complete_audits", small_data))
-    expected = list(expected_group_fits(cases.assign(end=cases["camis"].str[-1]), AUDIT_MODEL, "end"))
+    expected = list(
+        expected_group_fits(cases.assign(end=cases["camis"].str[-1]), AUDIT_MODEL, "end")
+    )
     found = fit_by_group(audits.withColumn("end", F.substring("camis", -1, 1)), AUDIT_MODEL, "end")
     assert_same_rows(found, expected, 1e-7)
 
@@ -169,7 +181,9 @@ def test_groups_that_cannot_be_fitted_do_not_stop_the_others(spark):
     table = trend_table(spark, histories).withColumn("kind", F.col("camis"))
     fits = rows_of(fit_by_group(table, HYGIENE_TREND, "kind"))
     assert len(fits) == 8
-    assert {fit["kind"] for fit in fits if (fit["estimate"], fit["std_error"]) != (None, None)} == {"fine"}
+    assert {
+        fit["kind"] for fit in fits if (fit["estimate"], fit["std_error"]) != (None, None)
+    } == {"fine"}
 
 
 @pytest.mark.parametrize("single", ["0", "z"])
@@ -232,7 +246,9 @@ def test_strict_input_names_the_column(spark, audits):
     with pytest.raises(InputError, match="columns: demerits, visit_time"):
         spoiled = audits.withColumns({"demerits": F.lit(math.inf), "visit_time": F.lit("noon")})
         input_problems(spoiled, AUDIT_MODEL, "audit_id", strict=True)
-    with pytest.raises(SparkRuntimeException, match="cooler_temp holds a value that is not a number"):
+    with pytest.raises(
+        SparkRuntimeException, match="cooler_temp holds a value that is not a number"
+    ):
         fit_within(audits.withColumn("cooler_temp", F.col("visit_time")), AUDIT_MODEL)
 
 
@@ -259,7 +275,9 @@ def test_month_effects_in_a_panel_that_falls_apart(spark, dense_months):
         (entity, f"{2000 + entity % 2}-0{chance.integers(1, 4)}-15", *chance.normal(size=2))
         for entity in chance.integers(0, 20, 150).tolist()
     ]
-    table = small_table(spark, [*rows, (99, "2030-01-01", 1, 1)], "id int, day string, y double, x double")
+    table = small_table(
+        spark, [*rows, (99, "2030-01-01", 1, 1)], "id int, day string, y double, x double"
+    )
     panel = Panel("y", ["x"], "id", "day")
     [expected], _ = dense_fit(pd.DataFrame(rows_of(table)), panel, "day")
     found = fit_two_way(table, panel, dense_months).coefficients().first()
@@ -271,7 +289,9 @@ def test_month_effects_fail_rather_than_guess(spark, audits):
         fit_two_way(audits, AUDIT_MODEL, max_iterations=2)
     age = F.year(parse_date(F.col("visit_time"))) - F.col("seats") / 3
     with pytest.raises(ModelError, match="absorb age"):
-        fit_two_way(audits.withColumn("age", age), replace(AUDIT_MODEL, regressors=["cooler_temp", "age"]))
+        fit_two_way(
+            audits.withColumn("age", age), replace(AUDIT_MODEL, regressors=["cooler_temp", "age"])
+        )
 
 
 def test_bootstrap_matches_drawing_entities(spark, medium_data):
@@ -284,7 +304,9 @@ def test_bootstrap_matches_drawing_entities(spark, medium_data):
         slopes.append(np.linalg.lstsq(sample[:, 1:], sample[:, 0])[0])
 
     found = rows_of(panels.cluster_bootstrap_errors(spark, medium_data))
-    assert [row["bootstrap_std_error"] for row in found] == pytest.approx(np.std(slopes, axis=0), 0.1)
+    assert [row["bootstrap_std_error"] for row in found] == pytest.approx(
+        np.std(slopes, axis=0), 0.1
+    )
     assert {(row["n_entities"], row["replicates"]) for row in found} == {(len(parts), 1000)}
     shuffled = spark.read.parquet(f"{medium_data}/audit_panel.parquet").repartition(7)
     fit = fit_within(shuffled, AUDIT_MODEL)

@@ -36,7 +36,8 @@ def test_cleaning_is_a_projection(cleaned, plan_of):
 def test_roll_up_reads_few_columns_and_combines_before_its_only_shuffle(cleaned, plan_of):
     plan = plan_of(roll_up(cleaned).select("score"))
     assert steps(plan).count("Exchange") == 1 and "partial_min_by" in plan
-    assert "ReadSchema: struct<row_seq:bigint,camis:string,inspection_date:string,score:string>" in plan
+    columns = "row_seq:bigint,camis:string,inspection_date:string,score:string"
+    assert f"ReadSchema: struct<{columns}>" in plan
 
 
 def test_spatial_join_does_not_shuffle_the_rows(spark, small_data, cleaned, plan_of):
@@ -45,11 +46,17 @@ def test_spatial_join_does_not_shuffle_the_rows(spark, small_data, cleaned, plan
     assert "BroadcastHashJoin" in found and "Exchange" not in found
 
 
-def test_a_large_index_is_joined_by_a_salted_shuffle(spark, small_data, cleaned, plan_of, as_if_huge):
-    plan = plan_of(assign_zips(cleaned, index_boundaries(read_table(spark, small_data, "zip_areas"))))
+def test_a_large_index_is_joined_by_a_salted_shuffle(
+    spark, small_data, cleaned, plan_of, as_if_huge
+):
+    plan = plan_of(
+        assign_zips(cleaned, index_boundaries(read_table(spark, small_data, "zip_areas")))
+    )
     assert "SortMergeJoin" in plan and "_salt" in plan and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("query", [areas.worst_establishments_per_zip, findings.top_violations_per_zip])
+@pytest.mark.parametrize(
+    "query", [areas.worst_establishments_per_zip, findings.top_violations_per_zip]
+)
 def test_top_lists_are_cut_before_their_shuffle(spark, small_data, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_data)))

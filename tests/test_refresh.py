@@ -43,7 +43,12 @@ def test_later_writes_replace_whole_keys(spark, tmp_path, rows):
 def test_the_highest_version_stays_across_compaction(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
     table = KeyedTable(spark, str(tmp_path), ["key"], "version")
-    for change in [[("a", None), ("b", None)], [("a", 3), ("a", 2)], [("c", 1)], [("a", 1), ("c", 2)]]:
+    for change in [
+        [("a", None), ("b", None)],
+        [("a", 3), ("a", 2)],
+        [("c", 1)],
+        [("a", 1), ("c", 2)],
+    ]:
         table.upsert(rows(*change))
     assert tuples_of(table.read()) == [("a", 3), ("b", None), ("c", 2)]
     names = [Path(folder).name for folder in table.obsolete_folders()]
@@ -92,8 +97,13 @@ def test_a_late_inspection_rewrites_only_what_it_moves(spark, tmp_path):
         return {"camis": camis, "inspection_date": f"2024-0{month}-01", "score": score}
 
     table = refreshable_table(spark, str(tmp_path))
-    store_history(clean(raw_rows(spark, [visit("a", 1, "0"), visit("a", 3, "5"), visit("b", 1, "9")])), table)
+    store_history(
+        clean(raw_rows(spark, [visit("a", 1, "0"), visit("a", 3, "5"), visit("b", 1, "9")])), table
+    )
     late = {**visit("a", 2, "5"), "pulled_at": at("2025-01-09")}
     merge_history(clean(raw_rows(spark, [late], PULLED_ROWS)), table)
     written = spark.read.parquet(f"{tmp_path}/000002-changes")
-    assert tuples_of(written, "camis", "inspection_number", "days_since_prev") == [("a", 2, 31), ("a", 3, 29)]
+    assert tuples_of(written, "camis", "inspection_number", "days_since_prev") == [
+        ("a", 2, 31),
+        ("a", 3, 29),
+    ]

@@ -24,7 +24,8 @@ def history(any_data):
 
 
 def test_approximate_summary(spark, any_data, history):
-    found, exact = rows_of(areas.approx_zip_summary(spark, any_data)), run_sql("zip_period_summary", any_data)
+    found = rows_of(areas.approx_zip_summary(spark, any_data))
+    exact = run_sql("zip_period_summary", any_data)
     groups = history.groupby(["zipcode", "period"])
     for row in [*found, *exact]:
         group = groups.get_group((row["zipcode"], pd.Timestamp(row["period"])))

@@ -34,7 +34,9 @@ def skewed_rows():
 
 
 def largest_task_share(table):
-    sizes = np.bincount([row.task for row in table.withColumn("task", F.spark_partition_id()).collect()])
+    sizes = np.bincount(
+        [row.task for row in table.withColumn("task", F.spark_partition_id()).collect()]
+    )
     return sizes.max() / sizes.sum()
 
 

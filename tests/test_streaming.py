@@ -1,4 +1,4 @@
-"""Streams fed in shuffled batches, stopped, and made to repeat a batch, against the batch results."""
+"""Streams fed in shuffled batches, stopped and made to repeat one, against the batch results."""
 
 import csv
 import io
@@ -78,9 +78,16 @@ def test_pages(spark, odd_data, job, replay):
 
 def test_an_empty_answer_replaces_records_whenever_they_arrive(spark, job, deliver):
     def answer(page_id, status, body):
-        return {"page_id": page_id, "pull_id": 1, "page_offset": 0, "http_status": status, "body": body}
-
-    batches = [answer(1, 200, "camis\n1")], [answer(3, 200, "")], [answer(2, 200, "camis\n2"), answer(4, 500, "camis\n4")]
+        return {
+            "page_id": page_id,
+            "pull_id": 1,
+            "page_offset": 0,
+            "http_status": status,
+            "body": body,
+        }
+
+    stale_and_failed = [answer(2, 200, "camis\n2"), answer(4, 500, "camis\n4")]
+    batches = [answer(1, 200, "camis\n1")], [answer(3, 200, "")], stale_and_failed
     deliver(lambda stream: landing.land_pages(stream, job), FEED_RESPONSES, *batches)
     assert landing.landed_records(spark, job).isEmpty()
     assert tuples_of(spark.read.parquet(f"{job.folder}/failures"), "page_id") == [(4,)]
@@ -103,7 +110,9 @@ def test_cleaning(spark, odd_data, job, replay):
     ],
 )
 def test_inspections_that_span_batches(spark, odd_data, job, replay, keep, table, name):
-    replay(lambda stream: keep(clean(stream), job), RAW_ROWS, load_table(odd_data, "inspection_rows"))
+    replay(
+        lambda stream: keep(clean(stream), job), RAW_ROWS, load_table(odd_data, "inspection_rows")
+    )
     assert_same_rows(table(spark, job).read(), run_sql(name, odd_data))
 
 
@@ -127,14 +136,18 @@ def test_the_summary_is_right_after_every_batch(spark, job, deliver):
     ):
         deliver(lambda stream: inspections.keep_summary(clean(stream), job), RAW_ROWS, batch)
         rows += batch
-        expected = run_sql("zip_period_summary", tables={"inspection_rows": arrow_table(rows, RAW_ROWS)})
+        expected = run_sql(
+            "zip_period_summary", tables={"inspection_rows": arrow_table(rows, RAW_ROWS)}
+        )
         assert_same_rows(inspections.summary_table(spark, job).read(), expected)
 
 
 def test_alerts(spark, odd_data, job, replay):
     rows = load_table(odd_data, "refresh_rows")
     replay(lambda stream: pulls.raise_closure_alerts(clean(stream), job), PULLED_ROWS, rows)
-    cleaned = run_sql("clean_inspections", tables={"inspection_rows": arrow_table(rows, PULLED_ROWS)})
+    cleaned = run_sql(
+        "clean_inspections", tables={"inspection_rows": arrow_table(rows, PULLED_ROWS)}
+    )
     triggers = {
         (row["camis"], row["inspection_date"], row["row_seq"], row["zipcode"])
         for row in cleaned
@@ -143,7 +156,9 @@ def test_alerts(spark, odd_data, job, replay):
     for table in spark.read.parquet(f"{job.folder}/alerts"), stream_closure_alerts(spark, odd_data):
         alerts = [tuple(alert.values()) for alert in rows_of(table)]
         assert alerts and set(alerts) <= triggers
-        assert sorted(alert[:2] for alert in alerts) == sorted({trigger[:2] for trigger in triggers})
+        assert sorted(alert[:2] for alert in alerts) == sorted(
+            {trigger[:2] for trigger in triggers}
+        )
 
 
 def test_scores_keep_their_first_scale(spark, odd_data, job, replay):
@@ -151,4 +166,6 @@ def test_scores_keep_their_first_scale(spark, odd_data, job, replay):
     baselines = iter([baseline, baseline.where("score < 5")])
     rows = load_table(odd_data, "refresh_rows")
     replay(lambda stream: pulls.score_pulls(clean(stream), job, next(baselines)), PULLED_ROWS, rows)
-    assert_same_rows(pulls.scores_table(spark, job).read(), run_sql("stream_score_refreshes", odd_data))
+    assert_same_rows(
+        pulls.scores_table(spark, job).read(), run_sql("stream_score_refreshes", odd_data)
+    )
