@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.functions.columns import add_up, denoise, named, number
 from kitchenscope.functions.distributions import NORMAL_CRITICAL, normal_tail
-from kitchenscope.models.fixed_effects import WithinFit, dot, mean_of, symmetric, triangle
+from kitchenscope.models.fixed_effects import WithinFit, dot, mean_of, triangle
 from kitchenscope.models.panel import Panel, complete_cases
 from kitchenscope.operators.skew import salted_join
 from kitchenscope.sources.files import small_table
@@ -45,6 +45,23 @@ def sparse_design(table: DataFrame, panel: Panel, row_id: str) -> DataFrame:
     return cases.select(row_id, F.inline(entries)).dropna(subset=["term"])
 
 
+def hc3_covariance(table: DataFrame, fit: WithinFit) -> np.ndarray:
+    """The slopes' covariance with independent errors of any size."""
+    meat = _weighted_sums(table, fit).agg(*_meat_sums(len(fit.panel.regressors))).first()
+    return fit.sandwich(meat)
+
+
+def compare_covariances(table: DataFrame, fit: WithinFit) -> DataFrame:
+    """The clustered and the HC3 covariance of the slopes, one row per cell of the matrices."""
+    clustered, robust = fit.clustered_covariance(), hc3_covariance(table, fit)
+    terms = fit.panel.regressors
+    rows = [
+        (terms[i], terms[j], clustered[i, j], robust[i, j]) for i, j in np.ndindex(robust.shape)
+    ]
+    layout = "term string, other_term string, clustered double, hc3 double"
+    return small_table(table.sparkSession, rows, layout)
+
+
 def hc3_coefficients(table: DataFrame, fit: WithinFit) -> DataFrame:
     """The constant, the slopes and each entity's offset from the base, with normal inference.
 
@@ -52,11 +69,8 @@ def hc3_coefficients(table: DataFrame, fit: WithinFit) -> DataFrame:
     """
     size = len(fit.panel.regressors)
     entities = materialize(_weighted_sums(table, fit))
-    base, *meat = entities.agg(
-        F.min_by("own", fit.panel.entity),
-        *[F.sum(F.col("meat")[position]) for position in range(len(triangle(size)))],
-    ).first()
-    covariance = fit.bread @ symmetric(meat) @ fit.bread
+    base, *meat = entities.agg(F.min_by("own", fit.panel.entity), *_meat_sums(size)).first()
+    covariance = fit.sandwich(meat)
 
     means, pull = np.array(base["means"]), np.array(base["pull"])
     constant_variance = None
@@ -80,6 +94,10 @@ def hc3_coefficients(table: DataFrame, fit: WithinFit) -> DataFrame:
     return _with_normal_inference(terms.union(offsets))
 
 
+def _meat_sums(size: int) -> list[Column]:
+    return [F.sum(F.col("meat")[position]) for position in range(len(triangle(size)))]
+
+
 def _bilinear(left: Sequence[Column], matrix: np.ndarray, right: Sequence[Column]) -> Column:
     return add_up(column * dot(row, right) for column, row in zip(left, matrix, strict=True))
 

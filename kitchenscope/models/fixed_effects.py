@@ -130,6 +130,10 @@ class WithinFit:
         """An entity's own intercept, as a column over `entities`."""
         return self.unexplained([mean_of(i) for i in range(len(self.panel.variables))])
 
+    def sandwich(self, meat: Sequence[float]) -> np.ndarray:
+        """The slopes' covariance, given the `triangle` of their scores' covariance."""
+        return self.bread @ symmetric(meat) @ self.bread
+
     def require_freedom(self) -> None:
         """Raise an error unless residuals are left from which to estimate errors."""
         if self.df_resid < 1:
@@ -149,7 +153,7 @@ class WithinFit:
         scored = self.entities.select(*scores)
         meat = scored.agg(*[F.sum(scored[i] * scored[j]) for i, j in triangle(size)]).first()
         correction = self.n_obs / (self.n_obs - size) if small_sample else 1
-        return correction * self.bread @ symmetric(meat) @ self.bread
+        return correction * self.sandwich(meat)
 
     def coefficients(self, small_sample: bool = True) -> DataFrame:
         """Per regressor: slope, clustered error, t statistic, p-value and 95% interval."""

@@ -14,7 +14,7 @@ from kitchenscope.operators.ordered import (
     scan_inspections,
     total_before,
 )
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.schemas import INSPECTION_KEY, require_columns, row_order
 from kitchenscope.sources.scratch import materialize
 
@@ -141,9 +141,8 @@ def revise_history(history: DataFrame, changed: DataFrame) -> DataFrame:
     and gap may have moved. No other establishment is put in sequence again.
     """
     since = changed.groupBy("camis").agg(F.min("inspection_date").alias("_since"))
-    unchanged = salted_join(history.select(*changed.columns), since, ["camis"]).join(
-        changed, list(INSPECTION_KEY), "left_anti"
-    )
+    own = join_changes(history.select(*changed.columns), since, ["camis"])
+    unchanged = own.join(changed, list(INSPECTION_KEY), "left_anti")
     affected = changed.withColumn("_since", F.col("inspection_date")).unionByName(unchanged)
     revised = add_sequence(materialize(affected))
     return revised.where(F.col("inspection_date") >= F.col("_since")).drop("_since")

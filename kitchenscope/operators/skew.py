@@ -13,6 +13,12 @@ from kitchenscope.functions.columns import named
 HOT_KEY_SETTING = "spark.kitchenscope.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+BROADCAST_SETTING = "spark.kitchenscope.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+
+# What a row of a broadcast table takes up besides its values.
+_ROW_BYTES = 64
+
 # Only the largest keys are split. Any other holds under 1/10,000 of the table, which is about
 # one shuffle partition, and takes the ordinary path to the same result.
 MAX_HOT_KEYS = 10_000
@@ -27,6 +33,17 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table may be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, uncompressed, and tell whether it is small enough to broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
+
+
 def pieces_per_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of tasks that a row's key needs; None if one always does.
 
@@ -77,3 +94,15 @@ def salted_join(
     """
     table, lookup, salted_keys = add_salt(table, lookup, keys)
     return table.join(lookup, salted_keys, how).drop("_salt")
+
+
+def join_changes(
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table to a batch of changes, which is usually far smaller.
+
+    Changes that prove small are broadcast, so the table is only scanned; others are joined by salt.
+    """
+    if fits_broadcast(changes):
+        return table.join(F.broadcast(changes), list(keys), how)
+    return salted_join(table, changes, keys, how)

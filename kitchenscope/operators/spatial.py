@@ -15,13 +15,10 @@ from kitchenscope.functions.geometry import ring_edges, strictly_inside
 from kitchenscope.functions.text import parse_number
 from kitchenscope.operators.boundaries import boundary_rings, prepare_boundaries
 from kitchenscope.operators.history import first_present
-from kitchenscope.operators.skew import add_salt
+from kitchenscope.operators.skew import add_salt, broadcast_bytes
 from kitchenscope.schemas import INSPECTION_KEY, row_order
 from kitchenscope.sources.scratch import materialize
 
-BROADCAST_SETTING = "spark.kitchenscope.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
-
 COORDINATES = ("latitude", "longitude")
 
 # What one edge and one cell, without its attributes, take up in a broadcast table.
@@ -120,8 +117,7 @@ def match_boundaries(rows: DataFrame, grid: BoundaryGrid) -> DataFrame:
         {"_band": _cell(y, grid.cell_height), "_column": _cell(x, grid.cell_width)}
     )
     cells, keys = grid.cells, _CELL_KEY
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if grid.size_in_bytes <= limit:
+    if grid.size_in_bytes <= broadcast_bytes(rows.sparkSession):
         cells = F.broadcast(cells)
     elif not rows.isStreaming:
         points, cells, keys = add_salt(points, cells, keys)

@@ -19,6 +19,7 @@ from kitchenscope.operators.scoring import (
     Weights,
     fit_scale,
 )
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.plans.history import score_history
 from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.keyed_table import KeyedTable
@@ -78,7 +79,8 @@ def merge_history(pulled: DataFrame, table: KeyedTable, weights: Weights = DEFAU
         stored = table.read()
         restated = materialize(table.newest(materialize(roll_up_pulls(pulled))))
         revised = materialize(revise_history(stored, restated))
-        untouched = stored.join(revised, list(INSPECTION_KEY), "left_anti")
+        revised_keys = revised.select(*INSPECTION_KEY)
+        untouched = join_changes(stored, revised_keys, INSPECTION_KEY, "left_anti")
         merged = untouched.withColumn("_old_index", F.struct(*INDEX_COLUMNS)).unionByName(
             revised, allowMissingColumns=True
         )

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenscope.operators.rankings import rank_zips_by_scenario, watch_list, worst_zips_by_year
-from kitchenscope.operators.series import first_area, latest_with_staleness, trend_series
+from kitchenscope.operators.series import (
+    distinct_areas,
+    first_area,
+    latest_with_staleness,
+    trend_series,
+)
 from kitchenscope.operators.sketches import (
     approximate_area_summary,
     rolling_coverage,
@@ -60,6 +65,11 @@ def citywide_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_trend(scored_inspections(spark, data_dir, "action", "boro"))
 
 
+def distinct_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIPs of the summary, for which a series can be asked."""
+    return distinct_areas(inspections(spark, data_dir, "zipcode"))
+
+
 def zip_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mean index of the first ZIP."""
     scored = scored_inspections(spark, data_dir, "action", "zipcode")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenscope.models.bootstrap import bootstrap_errors
-from kitchenscope.models.dummies import sparse_design
+from kitchenscope.models.dummies import compare_covariances, sparse_design
 from kitchenscope.models.fixed_effects import fit_within
 from kitchenscope.models.grouped import fit_by_group
 from kitchenscope.models.panel import HYGIENE_TREND, Panel, demean, input_problems, split_variation
@@ -14,7 +14,7 @@ from kitchenscope.operators.establishments import reinspections
 from kitchenscope.operators.history import add_sequence
 from kitchenscope.plans.outputs import write_model
 from kitchenscope.queries.inputs import read_table, scored_inspections
-from kitchenscope.sources.scratch import scratch_folder
+from kitchenscope.sources.scratch import materialize, scratch_folder
 
 AUDIT_MODEL = Panel(
     outcome="demerits",
@@ -39,7 +39,8 @@ def panel_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_ols_hc3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same slopes with HC3 errors, a constant and every establishment's own offset."""
-    return write_model(_history(spark, data_dir), f"{scratch_folder(spark)}/models", errors="HC3")
+    history = materialize(_history(spark, data_dir).select("camis", *HYGIENE_TREND.variables))
+    return write_model(history, f"{scratch_folder(spark)}/models", errors="HC3")
 
 
 def model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,12 @@ def audit_panel_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_within(_audits(spark, data_dir), AUDIT_MODEL).coefficients()
 
 
+def slope_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit model's full clustered and HC3 covariances, for tests on several slopes at once."""
+    audits = _audits(spark, data_dir)
+    return compare_covariances(audits, fit_within(audits, AUDIT_MODEL))
+
+
 def entity_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dummy-variable design of the audits in sparse long form."""
     return sparse_design(_audits(spark, data_dir), AUDIT_MODEL, "audit_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes, salted_join
 from kitchenscope.sources.files import exists, matching_paths
 
 # Reading slows with every folder of changes, so after this many they are folded into a full one.
@@ -52,7 +52,7 @@ class KeyedTable:
         if len(writes) > 1:
             last = _union(writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last"))
             is_current = F.col("_write") == F.coalesce("_last", "_write")
-            rows = salted_join(rows, last, self.keys, "left").where(is_current)
+            rows = join_changes(rows, last, self.keys, "left").where(is_current)
         return rows.select(*columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -74,7 +74,9 @@ class KeyedTable:
         """Those of `rows` that no higher version, among them or in the table, has overtaken."""
         # Rows that were never restated have no version, and Parquet statistics skip them.
         versions = _union([rows, *self._writes()]).where(F.col(self.version).isNotNull())
-        highest = versions.groupBy(*self.keys).agg(F.max(self.version).alias("_highest"))
+        touched = rows.select(*self.keys).distinct()
+        rivals = join_changes(versions, touched, self.keys, "left_semi")
+        highest = rivals.groupBy(*self.keys).agg(F.max(self.version).alias("_highest"))
         is_newest = F.col(self.version).eqNullSafe(F.col("_highest"))
         joined = salted_join(rows, highest, self.keys, "left")
         return joined.where(is_newest).select(*map(named, rows.columns))

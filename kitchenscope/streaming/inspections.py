@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kitchenscope.operators.establishments import current_status
 from kitchenscope.operators.history import add_sequence, revise_history, roll_up
 from kitchenscope.operators.scoring import DEFAULT_WEIGHTS, Weights, add_hygiene_index
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.operators.summaries import area_summary
 from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.keyed_table import KeyedTable
@@ -39,7 +39,7 @@ def _inspections_table(spark: SparkSession, job: StreamJob) -> KeyedTable:
 
 def _same_establishments(table: KeyedTable, changed: DataFrame) -> DataFrame:
     touched = changed.select("camis").distinct()
-    return table.read(lambda rows: salted_join(rows, touched, ["camis"], "left_semi"))
+    return table.read(lambda rows: join_changes(rows, touched, ["camis"], "left_semi"))
 
 
 def keep_history(cleaned: DataFrame, job: StreamJob) -> StreamingQuery:

@@ -5,14 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from kitchenscope.operators.skew import HOT_KEY_SETTING
-from kitchenscope.operators.spatial import BROADCAST_SETTING
 from kitchenscope.session import start_session
-from tests.helpers import spark_settings
+from tests.helpers import AS_IF_HUGE, spark_settings
 from tests.odd_tables import write_odd_tables
 
-# The tests compile thousands of short-lived classes, which the quick compiler serves best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+ExitOnOutOfMemoryError"
+# The tests compile thousands of classes; running out of memory should end them, not stall them.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g -XX:+ExitOnOutOfMemoryError"
 
 
 @pytest.fixture(scope="session")
@@ -67,15 +65,7 @@ def any_data(request):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for very large inputs: split keys of a few rows, broadcast nothing."""
-    settings = {
-        HOT_KEY_SETTING: 3,
-        BROADCAST_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
-    }
-    with spark_settings(spark, settings):
+    with spark_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kitchenscope.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from kitchenscope.queries.catalog import sql_statement
 from kitchenscope.schemas import GEOMETRY, RAW_ROWS
 from kitchenscope.sources.files import small_table
 
 BOUNDARIES = f"boundary_id bigint, zipcode string, neighborhood string, geometry {GEOMETRY}"
 
+# Forces the paths meant for very large inputs: keys of a few rows are split, nothing is broadcast.
+AS_IF_HUGE = {
+    HOT_KEY_SETTING: 3,
+    BROADCAST_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+}
+
 at = datetime.fromisoformat
 
 

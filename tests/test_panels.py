@@ -210,6 +210,21 @@ def test_audit_model_and_its_predictions(spark, any_data):
     assert_same_rows(panels.predict_with_saved_model(spark, any_data), expected, 1e-7)
 
 
+def test_whole_covariance_matrices(spark, any_data):
+    cases, terms = pd.DataFrame(run_sql("complete_audits", any_data)), list(AUDIT_MODEL.regressors)
+    entities = pd.get_dummies(cases["camis"]).to_numpy(float)
+    x, y = np.hstack([cases[terms], entities]), cases["demerits"].to_numpy()
+    solver = np.linalg.pinv(x)
+    influence = solver[: len(terms)] * (y - x @ solver @ y)
+    slack = 1 - np.einsum("ij,ji->i", x, solver)
+    by_row = influence[:, slack > 1e-10] / slack[slack > 1e-10]
+    by_entity = influence @ entities * math.sqrt(len(y) / (len(y) - len(terms)))
+    found = pd.DataFrame(rows_of(panels.slope_covariance(spark, any_data)))
+    for kind, parts in {"clustered": by_entity, "hc3": by_row}.items():
+        matrix = found.pivot(index="term", columns="other_term", values=kind).loc[terms, terms]
+        assert matrix.to_numpy() == pytest.approx(parts @ parts.T, 1e-7)
+
+
 def test_shifts_and_order_change_no_coefficient(spark, audits):
     moved = audits.withColumns(
         {

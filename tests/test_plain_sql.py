@@ -1,14 +1,32 @@
 """Every query that has a plain SQL statement returns the rows that DuckDB gets from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kitchenscope.queries.catalog import all_queries, plain_sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import AS_IF_HUGE, assert_same_rows, rows_of, run_sql, spark_settings
+
+
+@pytest.fixture(scope="module", params=["given", "odd"])
+def finished(request, spark, small_data, odd_data):
+    """A data folder and the selected queries' results on it, computed side by side to save time."""
+    folder, settings = (small_data, {}) if request.param == "given" else (odd_data, AS_IF_HUGE)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["finished"] == request.param]
+    queries = all_queries()
+
+    def run(name):
+        return rows_of(queries[name](spark, folder))
+
+    with spark_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sorted(plain_sql()))
-def test_query_agrees_with_its_sql(spark, any_data, name):
-    result, expected = all_queries()[name](spark, any_data), run_sql(name, any_data)
+def test_query_agrees_with_its_sql(finished, name):
+    folder, results = finished
+    rows, expected = results[name].result(), run_sql(name, folder)
     assert expected, "an empty result would prove nothing"
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
+    assert list(rows[0]) == list(expected[0])
