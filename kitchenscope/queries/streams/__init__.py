@@ -6,6 +6,7 @@ from kitchenscope.operators.cleaning import clean
 from kitchenscope.queries.geography import PLACED_COLUMNS
 from kitchenscope.queries.inputs import read_table, table_path
 from kitchenscope.schemas import FEED_RESPONSES, PULLED_ROWS, RAW_ROWS
+from kitchenscope.sources.files import share_out, size_if_few_files
 from kitchenscope.sources.scratch import scratch_folder
 from kitchenscope.streaming.inspections import (
     history_table,
@@ -24,7 +25,9 @@ def _arrivals(
     spark: SparkSession, data_dir: str, name: str = "inspection_rows", layout: str = RAW_ROWS
 ) -> DataFrame:
     # A stream takes a folder or a pattern; the braces make a pattern that fits one file too.
-    return arriving_files(spark, table_path(data_dir, f"{{{name}}}"), layout)
+    stream = arriving_files(spark, table_path(data_dir, f"{{{name}}}"), layout)
+    backlog = spark.read.schema(layout).parquet(table_path(data_dir, name))
+    return share_out(stream, size_if_few_files(backlog))
 
 
 def stream_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

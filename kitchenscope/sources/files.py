@@ -99,16 +99,22 @@ def size_if_few_files(scan: DataFrame) -> int:
     return sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of raw text, whose parsing costs far more than its scan.
+def share_out(rows: DataFrame, size: int) -> DataFrame:
+    """Deal a Parquet scan of `size` bytes out to all cores, if Spark would run it as one task.
 
-    Spark scans a file of a few megabytes in one task. Only then are the rows dealt out to all
-    cores, in short runs; an input that is large enough to be split is never shuffled.
+    Parsing raw text costs far more than scanning it. Rows move in short runs, so that they still
+    combine before an aggregation. An input large enough to be split is never shuffled.
     """
-    scan, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    if not _WORTH_SHARING_BYTES < size_if_few_files(scan) < _SPLIT_BY_SPARK_BYTES:
-        return scan
-    return scan.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
+    if not _WORTH_SHARING_BYTES < size < _SPLIT_BY_SPARK_BYTES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of raw text for parsing on all cores."""
+    scan = spark.read.parquet(path)
+    return share_out(scan, size_if_few_files(scan))
 
 
 def file_listing(scan: DataFrame) -> DataFrame:

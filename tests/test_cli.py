@@ -10,7 +10,7 @@ from kitchenscope.queries.inputs import read_table
 from kitchenscope.sources.csv_files import write_csv
 from kitchenscope.streaming.inspections import status_table
 from kitchenscope.streaming.runtime import StreamJob
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, tuples_of
 
 
 @pytest.fixture
@@ -55,6 +55,41 @@ def test_a_stream_of_csv_files(spark, small_data, tmp_path, run):
     assert_same_rows(status, run_sql("stream_latest_status", small_data))
 
 
+@pytest.mark.parametrize(
+    ("line", "output"),
+    [
+        ("run --feed {data}/feed_pages.parquet --max-rows 25", "neighborhood_aggregates.parquet"),
+        ("clean-exports --in {data}/export_files.parquet", ""),
+        ("quarantine --in {data}/inspection_rows.parquet", ""),
+        ("boundaries --in {data}/plane_areas.parquet --crs EPSG:2263", "boundaries"),
+        ("backfill --in {out}/cleaned --archive {out}/cleaned", ""),
+        ("scale --in {out}/cleaned", "statistics"),
+        ("refresh-rows --base {out}/cleaned --in {out}/pulls", "000002-changes"),
+        ("stream-pages --in {data}/feed_pages*", "pages/000001-full"),
+        ("stream-clean --in {data}/inspection_rows*", "cleaned"),
+        ("stream-alerts --in {out}/pulls --format csv", "alerts"),
+        ("stream-scores --in {data}/refresh_rows* --baseline {out}/cleaned", "scores/000001-full"),
+        ("learn --model next-score --in {out}/cleaned --models {out}/m --cutoff 2024-01-01", ""),
+        ("segment --in {out}/cleaned --models {out}/m", ""),
+    ],
+)
+def test_the_other_commands_write_rows(spark, small_data, tmp_path, run, line, output):
+    if "{out}/cleaned" in line:
+        assert run("clean --in {data}/inspection_rows.parquet --out {out}/cleaned") == 0
+    if "{out}/pulls" in line:
+        write_csv(read_table(spark, small_data, "refresh_rows"), f"{tmp_path}/pulls")
+    assert run(line + " --out {out}/result") == 0
+    assert not spark.read.parquet(f"{tmp_path}/result/{output}").isEmpty()
+
+
+def test_a_download_with_broken_pulls_fails_but_its_records_can_be_cleaned(spark, tmp_path, run):
+    assert run("download --feed {data}/feed_pages.parquet --out {out}/raw") == 1
+    assert run("clean --in {out}/raw/records --out {out}/cleaned") == 0
+    saved = spark.read.parquet(f"{tmp_path}/raw/pulls").where("complete AND rows_read > 0")
+    cleaned = spark.read.parquet(f"{tmp_path}/cleaned").groupBy("pull_id").count()
+    assert tuples_of(cleaned) == tuples_of(saved, "pull_id", "rows_read")
+
+
 def test_a_named_query(spark, small_data, tmp_path, run):
     assert run("query keyword_hits --in {data} --out {out}/hits") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/hits"), run_sql("keyword_hits", small_data))
