@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from kitchenscope.functions.dates import timestamp_of
 from kitchenscope.operators.history import INSPECTION_VALUES, roll_up
 from kitchenscope.operators.ordered import top_per_group
+from kitchenscope.operators.skew import fits_broadcast
 from kitchenscope.schemas import INSPECTION_KEY, require_columns
+from kitchenscope.sources.scratch import materialize
 
 # A restatement counts as a correction if it alters one of these.
 COMPARED_VALUES = ("violation_count", "critical_violations", "score", "grade")
@@ -29,18 +31,17 @@ def roll_up_pulls(cleaned: DataFrame, values: Sequence[str] = INSPECTION_VALUES)
     return roll_up(delivered_once(cleaned.select(*needed)), values, keys)
 
 
-def latest_statements(stated: DataFrame) -> DataFrame:
-    """Of the rows of `roll_up_pulls`, each inspection's from its latest pull."""
-    return top_per_group(stated, INSPECTION_KEY, [F.desc("pulled_at")], 1).drop("position")
-
-
-def compare_statements(original: DataFrame, restated: DataFrame) -> DataFrame:
+def compare_statements(cleaned: DataFrame, pulled: DataFrame) -> DataFrame:
     """Each restated inspection's old and new values, and whether it is new, changed or the same."""
     key, values = list(INSPECTION_KEY), F.struct(*COMPARED_VALUES)
+    stated = roll_up_pulls(pulled, ["score", "grade"])
+    restated = materialize(top_per_group(stated, key, [F.desc("pulled_at")], 1))
+    # Rolling up only the restated inspections pays if finding their rows takes no shuffle.
+    if fits_broadcast(restated.select(key)):
+        cleaned = cleaned.join(F.broadcast(restated.select(key)), key, "left_semi")
+    original = roll_up(cleaned, ["score", "grade"]).select(*key, values.alias("old"))
+    pairs = restated.select(*key, values.alias("new")).join(original, key, "left")
     old, new = F.col("old"), F.col("new")
-    pairs = restated.select(*key, values.alias("new")).join(
-        original.select(*key, values.alias("old")), key, "left"
-    )
     change = F.when(old.isNull(), "new").when(old == new, "same").otherwise("changed")
     compared = [
         F.col(f"{age}.{name}").alias(f"{age}_{name}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenscope.operators.refresh import compare_statements, latest_statements, roll_up_pulls
+from kitchenscope.operators.refresh import compare_statements
 from kitchenscope.plans.refresh import (
     merge_history,
     merge_rows,
@@ -10,7 +10,7 @@ from kitchenscope.plans.refresh import (
     store_history,
     store_rows,
 )
-from kitchenscope.queries.inputs import cleaned_rows, inspections
+from kitchenscope.queries.inputs import cleaned_rows
 from kitchenscope.schemas import FINDING_COLUMNS
 from kitchenscope.sources.scratch import scratch_folder
 
@@ -33,6 +33,5 @@ def refresh_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pulls added to or corrected in the inspection record."""
-    stated = roll_up_pulls(cleaned_rows(spark, data_dir, "refresh_rows"), ["score", "grade"])
-    original = inspections(spark, data_dir, "score", "grade")
-    return compare_statements(original, latest_statements(stated))
+    pulled = cleaned_rows(spark, data_dir, "refresh_rows")
+    return compare_statements(cleaned_rows(spark, data_dir), pulled)

@@ -6,15 +6,19 @@ after a failure does no harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kitchenscope.functions.dates import period_start
 from kitchenscope.operators.establishments import current_status
 from kitchenscope.operators.history import add_sequence, revise_history, roll_up
-from kitchenscope.operators.scoring import DEFAULT_WEIGHTS, Weights, add_hygiene_index
+from kitchenscope.operators.scoring import DEFAULT_WEIGHTS, IndexScale, Weights, fit_scale
 from kitchenscope.operators.skew import join_changes
 from kitchenscope.operators.summaries import area_summary
 from kitchenscope.schemas import INSPECTION_KEY
+from kitchenscope.sources.files import write_json
 from kitchenscope.sources.keyed_table import KeyedTable
+from kitchenscope.sources.scratch import materialize
 from kitchenscope.streaming.runtime import StreamJob
 
 
@@ -76,14 +80,28 @@ def keep_summary(
 ) -> StreamingQuery:
     """Publish the exact monthly ZIP summary after each batch.
 
-    One row can move the index's scale and so every month. The summary is therefore made again
-    from the stored inspections, which are never cleaned or rolled up a second time.
+    Only the months that a batch touches are summarised again, unless it moves the index's scale
+    and with it every month.
     """
-    inspections = _inspections_table(cleaned.sparkSession, job)
-    summary = summary_table(cleaned.sparkSession, job)
+    spark, scale_path = cleaned.sparkSession, f"{job.folder}/scale.json"
+    inspections, summary = _inspections_table(spark, job), summary_table(spark, job)
+    month = period_start(F.col("inspection_date")).alias("period")
 
     def update(changed: DataFrame, _: int) -> None:
         inspections.upsert(changed)
-        summary.replace(area_summary(add_hygiene_index(inspections.read(), weights)))
+        stored = inspections.read()
+        scale = fit_scale(stored, weights)
+        if scale == IndexScale.load(spark, scale_path):
+            # Four-digit years have fewer than 120,000 months, so these can always be broadcast.
+            months = F.broadcast(changed.select(month).distinct())
+            touched = materialize(stored.select("*", month).join(months, "period", "left_semi"))
+            others = summary.read().join(months, "period", "left_anti")
+            rows = area_summary(scale.apply(touched)).unionByName(others)
+        else:
+            # Until the new summary is whole, no scale vouches for the stored one.
+            write_json(spark, scale_path, None)
+            rows = area_summary(scale.apply(stored))
+        summary.replace(rows)
+        scale.save(spark, scale_path)
 
     return job.for_each_batch(roll_up(cleaned, ["score", "action", "zipcode"]), update)

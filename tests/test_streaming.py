@@ -129,10 +129,12 @@ def test_a_late_row_can_take_away_the_grade_in_force(spark, job, deliver):
 
 
 def test_the_summary_is_right_after_every_batch(spark, job, deliver):
+    """The second batch moves the scale; the third keeps it, but empties one month's group."""
     rows = []
     for batch in (
         [visit(5, 1, zipcode="1", score="10"), visit(6, 2, zipcode="1", score="20")],
         [visit(1, 1, zipcode="2"), visit(7, 3, zipcode="1", score="90")],
+        [visit(2, 2, zipcode="3"), visit(8, 4, zipcode="1", score="20")],
     ):
         deliver(lambda stream: inspections.keep_summary(clean(stream), job), RAW_ROWS, batch)
         rows += batch
