@@ -18,7 +18,10 @@ from kitchenscope.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Panel:
-    """Which columns of a table play which part in a regression."""
+    """Which columns of a table play which part in a regression.
+
+    The time matters to month effects and to the input check; entity effects do not depend on it.
+    """
 
     outcome: str
     regressors: Sequence[str]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kitchenscope.functions.columns import number
 from kitchenscope.operators.quantiles import exact_median, exact_quantiles, middle_band
 from kitchenscope.schemas import require_columns
-from kitchenscope.sources.files import read_json, write_json
+from kitchenscope.sources.files import read_json, small_table, write_json
 from kitchenscope.sources.scratch import materialize
 
 COMPONENTS = ("score", "critical_violations", "violation_count")
@@ -122,7 +122,7 @@ def scaling_statistics(scored: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
     )
     medians = exact_quantiles(cells, "component", "value", {"median_value": 0.5})
-    listed = scored.sparkSession.range(1).select(F.explode(F.lit(names)).alias("component"))
+    listed = small_table(scored.sparkSession, zip(names), "component string")
     return (
         listed.join(extremes.join(medians, "component", "left"), "component", "left")
         .fillna(0, ["present", "missing"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenscope.errors import InputError
 from kitchenscope.functions.text import CRITICAL_KEYWORDS, mentions_any, official_label
 from kitchenscope.operators.ordered import first_after, scan_inspections, top_per_group
 from kitchenscope.operators.skew import salted_join
@@ -17,6 +18,8 @@ def keyword_contributions(
     cleaned: DataFrame, keywords: Sequence[str] = CRITICAL_KEYWORDS
 ) -> DataFrame:
     """Per keyword: the rows it flags, those only it flags, and those officially critical too."""
+    if not keywords:
+        raise InputError("the keyword report needs at least one keyword")
     keywords = list(dict.fromkeys(keywords))
     description = F.col("violation_description")
     matches = F.array(*[mentions_any(description, [word]) for word in keywords]).alias("matches")

@@ -24,7 +24,7 @@ from kitchenscope.plans.outputs import (
     write_summary,
     write_web_map,
 )
-from kitchenscope.sources.files import exists, is_parquet, replacing, small_table, write_parquet
+from kitchenscope.sources.files import exists, is_parquet, small_table, write_output, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +118,7 @@ def _write_empty_results(spark: SparkSession, folder: str, output: str) -> None:
     """Give a step without results empty ones where an earlier run's would pass for this run's."""
     for path in (f"{folder}/{table}" for table in _TABLES[output]):
         if exists(spark, f"{path}/part-*.txt"):
-            replacing(small_table(spark, [], "line string")).text(path)
+            write_output(small_table(spark, [], "line string"), path, "text")
         elif is_parquet(spark, path):
             layout = spark.read.parquet(path).schema.toDDL()
             write_parquet(small_table(spark, [], layout), path)

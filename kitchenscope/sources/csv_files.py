@@ -17,9 +17,9 @@ from kitchenscope.sources.csv_splits import join_lines
 from kitchenscope.sources.files import (
     is_parquet,
     read_text_table,
-    replacing,
     size_if_few_files,
     with_source_file,
+    write_output,
 )
 
 # RFC 4180: quotes are doubled, backslashes and NULs are ordinary text, and padding is kept.
@@ -41,7 +41,7 @@ _SPLIT_RANKS = 2 ** (63 - _POSITION_BITS)
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV files with a header, replacing earlier output."""
-    replacing(table, partition_by).options(**CSV_DIALECT).csv(path, lineSep="\n")
+    write_output(table, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
@@ -52,16 +52,11 @@ def read_csv(spark: SparkSession, path: str, layout: str | None = None) -> DataF
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=True)
     scan = reader.csv(path, schema=layout)
-    files, order = scan.inputFiles(), row_order(scan)
-    # Partition folders add columns that the files' own lines lack.
-    is_partitioned = any(f"/{name}=" in file for name in scan.columns for file in files[:1])
-    if layout is None and not is_partitioned and size_if_few_files(scan) > len(files) * LARGE_FILE:
-        records = join_lines(_number_rows(spark.read.text(path, lineSep="\n")))
-        options = {name: str(value) for name, value in CSV_DIALECT.items()}
-        cells = F.from_csv("value", scan.schema.toDDL(), options).alias("cells")
-        rows = records.select("_place", cells).select("_place", "cells.*")
+    order = row_order(scan)
+    if layout is None and _needs_splitting(scan):
+        rows = _read_in_splits(spark, path, scan.schema.toDDL())
     else:
-        if layout is None and len(files) > 1:
+        if layout is None and len(scan.inputFiles()) > 1:
             # Fail on a file with another header rather than read its columns by position.
             scan = reader.csv(path, schema=scan.schema, enforceSchema=False)
         rows = scan if order else _number_rows(scan).drop("_file_id", "_split")
@@ -70,6 +65,19 @@ def read_csv(spark: SparkSession, path: str, layout: str | None = None) -> DataF
     return rows.select(F.col("_place").alias("row_seq"), "*").drop("_place")
 
 
+def _needs_splitting(scan: DataFrame) -> bool:
+    files = scan.inputFiles()
+    # Partition folders add columns that the files' own lines lack.
+    is_partitioned = any(f"/{name}=" in file for name in scan.columns for file in files[:1])
+    return not is_partitioned and size_if_few_files(scan) > len(files) * LARGE_FILE
+
+
+def _read_in_splits(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    records = join_lines(_number_rows(spark.read.text(path, lineSep="\n")))
+    cells = F.from_csv("value", layout, {name: str(value) for name, value in CSV_DIALECT.items()})
+    return records.select("_place", cells.alias("cells")).select("_place", "cells.*")
+
+
 def _number_rows(scan: DataFrame) -> DataFrame:
     """Add `_file_id`, the `_split` within the file, and a `_place` that rises through them all."""
     ranks_per_file = _SPLIT_RANKS // max(len(scan.inputFiles()), 1)

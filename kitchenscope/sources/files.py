@@ -1,4 +1,4 @@
-"""Folder listings and small JSON documents, on any file system that Spark can reach."""
+"""Parquet tables, whole files and small JSON documents, on any file system that Spark can reach."""
 
 import json
 import re
@@ -7,22 +7,27 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
 
 # A listing of this many paths is some tens of megabytes; longer ones are joined by shuffle.
 MAX_BROADCAST_FILES = 250_000
 
+# Scans between these sizes are dealt out to all cores, in runs of 2^5 rows.
 _WORTH_SHARING_BYTES = 256 * 2**10
 _SPLIT_BY_SPARK_BYTES = 16 * 2**20
 _RUN_BITS = 5
 
 _SCHEME = r"^[^/]*:/+"
 
+# A glob for names that start with none of "_", "." and "part-", as Spark's own files do.
+_NOT_FROM_SPARK = "{[^_.p],p[^a],pa[^r],par[^t],part[^-]}*"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -127,7 +132,9 @@ def file_listing(scan: DataFrame) -> DataFrame:
 def with_source_file(scan: DataFrame) -> DataFrame:
     """Give each row of a file scan the columns that `file_listing` has for its file."""
     path = F.regexp_replace("_metadata.file_path", _SCHEME, "/")
-    return scan.withColumn("_file_path", path).join(file_listing(scan), "_file_path")
+    rows = scan.withColumn("_file_path", path).join(file_listing(scan), "_file_path", "left")
+    unlisted = F.raise_error(F.concat(F.lit("a scanned file is not listed: "), "_file_path"))
+    return rows.withColumn("_file_id", F.coalesce("_file_id", unlisted))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -148,14 +155,21 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def replacing(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces the whole earlier output, whatever the session's overwrite mode."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+def write_output(
+    table: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: Any
+) -> None:
+    """Write a table in place of earlier output. A path that holds anything else is refused."""
+    spark = table.sparkSession
+    file_system, location = locate(spark, path)
+    others = matching_paths(spark, f"{path}/{_NOT_FROM_SPARK}")
+    if file_system.isFile(location) or any("=" not in other.rpartition("/")[2] for other in others):
+        raise InputError(f"{path} holds something other than an earlier output; not replacing it")
+    writer = table.write.mode("overwrite").partitionBy(*partition_by).format(file_format)
+    writer.options(partitionOverwriteMode="static", **options).save(path)
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table, creating folders and replacing earlier output, and return it as stored."""
-    replacing(table, partition_by).parquet(path)
+    write_output(table, path, "parquet", partition_by)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*map(named, table.columns)) if partition_by else stored

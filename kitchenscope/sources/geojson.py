@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from kitchenscope.functions.columns import named
 from kitchenscope.functions.geometry import map_vertices, point
 from kitchenscope.functions.text import normalize_zip
+from kitchenscope.sources.files import write_output
 
 # The names under which boundary files state a ZIP, in order of preference.
 ZIP_ATTRIBUTES = ("ZIPCODE", "ZIP", "zip", "zipcode")
@@ -97,7 +98,7 @@ def write_features(areas: DataFrame, path: str) -> None:
     attributes = F.struct(*[named(name) for name in areas.columns if name != "geometry"])
     properties = F.to_json(attributes, {"ignoreNullFields": "false"})
     line = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry)
-    areas.select(line).write.mode("overwrite").text(path)
+    write_output(areas.select(line), path, "text")
 
 
 def read_features(spark: SparkSession, path: str, properties: StructType) -> DataFrame:

@@ -132,6 +132,14 @@ def test_quarantined_rows_keep_their_raw_cells(spark, tmp_path):
     assert_same_rows(stored.drop("reason"), raw)
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "paper.txt").write_text("keep")
+    for path in tmp_path, tmp_path / "paper.txt":
+        with pytest.raises(InputError, match="not replacing it"):
+            write_cleaned(raw_rows(spark, []), str(path))
+    assert (tmp_path / "paper.txt").read_text() == "keep"
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "not-ours").mkdir()
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
