@@ -76,10 +76,12 @@ MAX_TERMS = 20_000
 # Added to a text's length, so that very short texts do not get extreme densities.
 _EXTRA_WORDS = 10
 # Learned terms are whole words and the starts of words, of these lengths.
-_STEM_CHARS = (4, 5, 6)
-# A term is learned if this share of its documents is toxic, and chance cannot explain it.
-_MIN_PRECISION = 0.9
-_MAX_CHANCE = 1e-4
+_STEM_CHARS = (4, 5, 6, 7)
+# A document attests a term once per distinct word that has it, but at most this often.
+_MAX_USES = 3
+# A term is learned if it multiplies the odds of toxicity so much, and chance cannot explain it.
+_MIN_ODDS_RATIO = 10
+_MAX_CHANCE = 1e-5
 _COUNTED_TERMS = 500_000
 # The threshold is chosen among densities that are this factor apart.
 _DENSITY_STEP = 1.1
@@ -164,36 +166,41 @@ def _weigh(matcher: Matcher, text: str) -> tuple[float, int, list[str]]:
 
 def _learn_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
     """The best-attested terms of toxic documents, weighted by their smoothed precision."""
-    counts = examples.mapInArrow(_count_terms, "term string, label boolean, documents long")
-    toxic, seen = F.col("toxic"), F.col("seen")
+    counts = examples.mapInArrow(_count_terms, "term string, label boolean, uses long")
+    toxic, clean = F.col("toxic"), F.col("clean")
     terms = counts.groupBy("term").agg(
-        F.sum(F.when(F.col("label"), F.col("documents")).otherwise(0)).alias("toxic"),
-        F.sum("documents").alias("seen"),
+        F.sum(F.when(F.col("label"), F.col("uses")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("label"), 0).otherwise(F.col("uses"))).alias("clean"),
     )
-    # An upper bound on the logarithm of the binomial tail.
-    chance = (seen - toxic) * F.log(seen) + toxic * math.log(toxic_share)
-    telling = terms.where((toxic >= _MIN_PRECISION * seen) & (chance <= math.log(_MAX_CHANCE)))
-    best = telling.orderBy(toxic.desc(), "term").limit(max_terms)
-    return dict(best.select("term", toxic / (seen + 2)).collect())
+
+    def surprise(uses: Column, share: float) -> Column:
+        return F.when(uses > 0, uses * F.log(uses / (share * (toxic + clean)))).otherwise(0.0)
+
+    # The Chernoff bound on the binomial tail, as a negative logarithm.
+    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    raises_odds = toxic * (1 - toxic_share) >= _MIN_ODDS_RATIO * toxic_share * clean
+    telling = raises_odds & (toxic > 2 * _MAX_USES) & (evidence >= -math.log(_MAX_CHANCE))
+    best = terms.where(telling).orderBy(toxic.desc(), "term").limit(max_terms)
+    return dict(best.select("term", toxic / (toxic + clean + 1)).collect())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per label, in how many of a task's documents each word and stem occurs."""
+    """Per label, how often a task's documents attest each word and stem."""
     counters = {False: Counter(), True: Counter()}
 
     def drain() -> Iterator[pa.RecordBatch]:
         for label, counter in counters.items():
             if counter:
                 columns = [list(counter), [label] * len(counter), list(counter.values())]
-                yield pa.record_batch(columns, ["term", "label", "documents"])
+                yield pa.record_batch(columns, ["term", "label", "uses"])
                 counter.clear()
 
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            words = set(folded_words(text.as_py()))
-            stems = {word[:size] for size in _STEM_CHARS for word in words if len(word) >= size}
-            counters[label].update(words)
-            counters[label].update([f"{stem}*" for stem in stems])
-            if len(counters[label]) > _COUNTED_TERMS:
+            words, counter = set(folded_words(text.as_py())), counters[label]
+            stems = [f"{word[:size]}*" for size in _STEM_CHARS for word in words if len(word) >= size]
+            counter.update([*words, *stems])
+            counter.subtract({stem: n - _MAX_USES for stem, n in Counter(stems).items() if n > _MAX_USES})
+            if len(counter) > _COUNTED_TERMS:
                 yield from drain()
     yield from drain()
