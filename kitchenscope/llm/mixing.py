@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
 from kitchenscope.llm.tables import packed, store, unpacked
-from kitchenscope.llm.text import WORD, matches, text_of
+from kitchenscope.llm.text import text_of, words
 from kitchenscope.operators.skew import join_changes
 
 _TICKET_BITS = 56
@@ -89,7 +89,7 @@ class Mix:
             named(self.id_column).alias("id"),
             self._origin().alias("origin"),
             self._ticket().alias("ticket"),
-            matches(text_of(self.text_column), WORD).alias("size"),
+            F.size(words(text_of(self.text_column))).cast("long").alias("size"),
         )
         return store(sizes).rows
 

@@ -7,7 +7,7 @@ unreliable rule cannot reject it as it could if all rules had to pass.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
+_LINE_ENDS = '.!?…。！？"”»)'
+
 # The model is fitted on one count per pattern of votes, of which there are at most 3^12.
 MAX_RULES = 12
 
@@ -50,8 +52,12 @@ class Rule:
         """1, -1 or 0, from the columns of `measure`."""
         sign = 1 if self.good > self.bad else -1
         ratio = sign * F.try_divide(self.numerator, self.denominator)
-        unsure = F.when(F.col(self.denominator) < self.min_evidence, 0)
-        return unsure.when(ratio >= sign * self.good, 1).when(ratio <= sign * self.bad, -1).otherwise(0)
+        return (
+            F.when(F.col(self.denominator) < self.min_evidence, 0)
+            .when(ratio >= sign * self.good, 1)
+            .when(ratio <= sign * self.bad, -1)
+            .otherwise(0)
+        )
 
 
 RULES = (
@@ -163,60 +169,98 @@ def filter_quality(
 def measure(text: Column) -> Column:
     """A struct of the counts on which rules vote. Lines count only if they hold a word."""
 
-    def characters(pattern: str) -> Column:
-        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
+    def parts_of(found: Column) -> Column:
+        return F.struct(
+            found.alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+            F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" ")).alias("spaced"),
+            # Prose is nearly all small letters, so what is left without them is quick to search.
+            F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]++", "").alias("unusual"),
+        )
 
     def counts(parts: Column) -> Column:
-        found, lines = parts["words"], parts["lines"]
-        spaced = F.concat(F.lit(" "), parts["joined"], F.lit(" "))
+        found, lines, spaced = parts["words"], parts["lines"], parts["spaced"]
+
+        def characters(kind: str) -> Column:
+            others = F.regexp_replace(parts["unusual"], f"{kind}+", "")
+            return F.length(parts["unusual"]) - F.length(others)
+
         fields = {
             "n_words": F.size(found),
-            "word_chars": F.length(parts["joined"]) - F.greatest(F.size(found) - 1, F.lit(0)),
-            "n_symbols": characters("[#*$%&|<>]+"),
+            "word_chars": F.length(spaced) - F.greatest(F.size(found), F.lit(1)) - 1,
+            "n_symbols": characters("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(found),
             "n_lines": F.size(lines),
-            "n_finished_lines": matches(text, r"[.!?。…\"”»)][ \t\r]*+(?:\n|\z)"),
-            "n_sentence_ends": matches(spaced, r"[.!?](?<![.!?]{2})[\"”»)]? |[。！？।]"),
+            "n_finished_lines": F.size(F.filter(lines, _is_finished)),
+            "n_sentence_ends": characters("[.?。？।]"),
             "n_short_words": matches(spaced, r" \p{L}{1,3}+[.,]?+(?= )"),
             "n_letterless_words": matches(spaced, r" [^\p{L} ]++(?= )"),
-            "n_non_letters": characters(rf"[^\p{{L}}{SPACE}\p{{M}}]+"),
-            "n_capitals": characters(r"\p{Lu}+"),
+            "n_non_letters": characters(r"[^\p{L}\p{M}]"),
+            "n_capitals": characters(r"\p{Lu}"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
 
-    def parts_of(found: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        joined = F.array_join(found, " ")
-        return F.struct(found.alias("words"), lines.alias("lines"), joined.alias("joined"))
-
     return let(let(words(text), parts_of), counts)
 
 
+def _is_finished(line: Column) -> Column:
+    return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*_LINE_ENDS)
+
+
 def _repeated_words(found: Column) -> Column:
-    """The number of words that lie in a window of five which occurs more than once."""
-    count = F.size(found) - (WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(1), count)
+    """The number of words that lie in a window of five which occurs more than once.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    Hashes narrow the search down to a few windows, and those are then compared as text.
+    """
 
-        return let(F.sort_array(F.filter(ordered, has_twin)["start"]), union_size)
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(found, start + 1, WINDOW_WORDS))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def union_size(repeats: Column) -> Column:
+    def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(repeats, at - 1), F.lit(WINDOW_WORDS))
+            return F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS))
 
-        return total(F.transform(repeats, new_words))
+        return total(F.transform(starts, new_words))
+
+    suspects = F.transform(let(_window_hashes(found), _starts_of_equal_hashes), spelled)
+    repeats = _with_twins(suspects, lambda entry: entry["window"])["start"]
+    return F.when(F.size(found) > WINDOW_WORDS, let(F.sort_array(repeats), covered)).otherwise(0)
+
+
+def _window_hashes(found: Column) -> Column:
+    """A hash of each five words in a row, from those of one, two and four."""
+
+    def extended(heads: Column, head_words: int, tails: Column, tail_words: int) -> Column:
+        following = F.slice(tails, head_words + 1, F.size(tails))
+        return F.zip_with(heads, following, lambda a, b: F.shiftleft(a, tail_words).bitwiseXOR(b))
+
+    def of_five(ones: Column) -> Column:
+        fours = let(extended(ones, 1, ones, 1), lambda twos: extended(twos, 2, twos, 2))
+        return F.slice(extended(fours, 4, ones, 1), 1, F.size(ones) - (WINDOW_WORDS - 1))
+
+    return let(F.transform(found, lambda word: F.xxhash64(word)), of_five)
+
+
+def _starts_of_equal_hashes(hashes: Column) -> Column:
+    # Half a hash above its position sorts as a plain number, far faster than a struct.
+    tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+    twins = _with_twins(tagged, lambda entry: F.shiftright(entry, 32))
+    starts = F.transform(twins, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of an array whose key another one has too."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-    def from_windows(windows: Column) -> Column:
-        ordered = F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start")))
-        return F.when(F.size(F.array_distinct(windows)) < count, let(ordered, covered)).otherwise(0)
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(found, start, WINDOW_WORDS)))
-    return F.when(count > 1, let(windows, from_windows)).otherwise(0)
+    return let(F.sort_array(entries), beside_twin)
 
 
 def _judged(

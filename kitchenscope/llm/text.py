@@ -18,8 +18,8 @@ def text_of(name: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters between ASCII white space. A split on one character is fastest."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def matches(text: Column, pattern: str) -> Column:
