@@ -27,10 +27,13 @@ _LINE_ENDS = '.!?…。！？"”»)'
 # The model is fitted on one count per pattern of votes, of which there are at most 3^12.
 MAX_RULES = 12
 
-# Every rule starts out as this accurate, and that belief weighs as much as this share of the
-# corpus. It keeps a corpus without junk from being split in two all the same.
-_ASSUMED_ACCURACY = 0.8
-_ASSUMPTION_WEIGHT = 0.005
+# Rules start out as this accurate on good and on bad texts, and that belief weighs as much as this
+# share of the corpus. It keeps a corpus without junk from being split in two all the same.
+_ASSUMED_ON_GOOD, _ASSUMED_ON_BAD = 0.95, 0.5
+_ASSUMPTION_WEIGHT = 0.01
+# Junk is of many kinds and a rule sees only some. Without these limits on its accuracy there, the
+# model can take one kind for all of it.
+_LEAST_ON_BAD, _MOST_ON_BAD = 0.25, 0.75
 _MAX_STEPS = 200
 
 
@@ -85,7 +88,7 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: Mapping[tuple[int, ...], int], rules: int) -> "LabelModel":
         """Run expectation-maximisation on the number of texts per pattern of votes."""
-        model = cls(0.5, (_ASSUMED_ACCURACY,) * rules, (_ASSUMED_ACCURACY,) * rules)
+        model = cls(0.5, (_ASSUMED_ON_GOOD,) * rules, (_ASSUMED_ON_BAD,) * rules)
         texts = sum(patterns.values())
         shares = [(votes, count / texts) for votes, count in sorted(patterns.items())]
         for _ in range(_MAX_STEPS):
@@ -122,15 +125,16 @@ class LabelModel:
             good.append((votes, share / (1 + math.exp(-odds))))
             bad.append((votes, share / (1 + math.exp(odds))))
 
-        def accuracy(texts: list, rule: int, right_vote: int) -> float:
+        def accuracy(texts: list, rule: int, right_vote: int, assumed: float) -> float:
             right = sum(share for votes, share in texts if votes[rule] == right_vote)
             cast = sum(share for votes, share in texts if votes[rule])
-            return (right + _ASSUMPTION_WEIGHT * _ASSUMED_ACCURACY) / (cast + _ASSUMPTION_WEIGHT)
+            return (right + _ASSUMPTION_WEIGHT * assumed) / (cast + _ASSUMPTION_WEIGHT)
 
+        on_bad = (accuracy(bad, rule, -1, _ASSUMED_ON_BAD) for rule in range(len(evidence)))
         return LabelModel(
             (sum(share for _, share in good) + _ASSUMPTION_WEIGHT) / (1 + 2 * _ASSUMPTION_WEIGHT),
-            tuple(accuracy(good, rule, 1) for rule in range(len(evidence))),
-            tuple(accuracy(bad, rule, -1) for rule in range(len(evidence))),
+            tuple(accuracy(good, rule, 1, _ASSUMED_ON_GOOD) for rule in range(len(evidence))),
+            tuple(min(max(share, _LEAST_ON_BAD), _MOST_ON_BAD) for share in on_bad),
         )
 
 
