@@ -12,6 +12,7 @@ all of that table and returns only small matrices.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from kitchenscope.llm.text_features import FEATURES, text_features
 from kitchenscope.models.matrix_sums import sum_matrices
 
 _WIDTH = 1 + 2 * len(FEATURES)
-_PENALTY = 1e-3
+# Ridge penalties, each divided by the number of trusted documents. The ranking behind the prior is
+# held far tighter, because whatever it memorises makes the prior too small.
+_PENALTY, _RANKING_PENALTY = 2.0, 100.0
 _MIN_SPREAD = 0.01
 _MAX_PASSES = 30
 _TOLERANCE = 1e-5
@@ -99,8 +102,10 @@ def learn_quality(
     if table.measures["trusted"]:
         scale = tuple(table.measures["centre"]), tuple(table.measures["spread"])
         risks = _Risks(table.rows, QualityModel(*scale), table.measures["trusted"], table.count)
-        prior = prior or risks.best_bin_prior(_minimise(risks.of_telling_apart))
-        weights = _minimise(lambda weights: risks.non_negative(weights, prior))
+        if prior is None:
+            ranking = _minimise(risks.of_telling_apart, _RANKING_PENALTY / risks.n_trusted)
+            prior = risks.best_bin_prior(ranking)
+        weights = _minimise(partial(risks.non_negative, prior=prior), _PENALTY / risks.n_trusted)
         model = QualityModel(*scale, tuple(weights.tolist()), prior)
     return model, model._scored(table.rows, id_column)
 
@@ -175,13 +180,13 @@ def _loss_as_bad(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.column_stack([(inputs.T * good * (1 - good)) @ inputs, good @ inputs, value])
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _minimise(objective: Callable[[np.ndarray], tuple], penalty: float) -> np.ndarray:
     """Damped Newton steps on the larger of two risks, with a ridge penalty."""
     weights, step, lowest = np.zeros(_WIDTH), np.zeros(_WIDTH), math.inf
     for _ in range(_MAX_PASSES):
         trial = weights + step
-        ridge = _PENALTY * np.column_stack([np.eye(_WIDTH), trial, np.full(_WIDTH, trial @ trial / 2)])
-        risks = [risk + ridge for risk in objective(trial)]
+        ridge = np.column_stack([np.eye(_WIDTH), trial, np.full(_WIDTH, trial @ trial / 2)])
+        risks = [risk + penalty * ridge for risk in objective(trial)]
         value = max(risk[0, -1] for risk in risks)
         if value > lowest:
             step = step / 4
