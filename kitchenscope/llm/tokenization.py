@@ -53,9 +53,11 @@ def encode(
 
     whole = _with_model(shared, _single_chunk, "array<int>")(text)
     rows = packed(docs.where(~is_giant), ids=whole)
-    giants = packed(docs.where(is_giant), document=F.unhex(F.sha2(text, 256)), text=text)
-    scanned = _scan(giants.select("document", "text"), shared, chunk_chars, model.unknown_id)
-    rows = rows.unionByName(giants.join(scanned, "document").select("row", "ids"))
+    giants = store(packed(docs.where(is_giant), document=F.unhex(F.sha2(text, 256))))
+    if giants.count:
+        texts = giants.rows.select("document", F.col("row")[text_column].alias("text"))
+        scanned = _scan(texts, shared, chunk_chars, model.unknown_id)
+        rows = rows.unionByName(giants.rows.join(scanned, "document").select("row", "ids"))
     return unpacked(rows, {"token_ids": F.col("ids")})
 
 
@@ -102,7 +104,8 @@ def _scan(giants: DataFrame, shared: Broadcast, chunk_chars: int, unknown_id: in
     """The `ids` of each distinct `document`."""
     chunk_type = "array<struct<text: string, start: int, end: int>>"
     split = _with_model(shared, partial(_chunks, chunk_chars=chunk_chars), chunk_type)
-    pieces = giants.select("document", F.posexplode(split(F.col("text"))).alias("number", "chunk"))
+    numbered = F.posexplode(split(unicode_of("text"))).alias("number", "chunk")
+    pieces = giants.select("document", numbered)
     chunk = [F.col(f"chunk.{field}") for field in ("text", "start", "end")]
     matrix = _with_model(shared, PieceModel.transfer, "array<array<double>>")(*chunk)
     chunks = store(pieces.dropDuplicates(["document", "number"]).withColumn("matrix", matrix)).rows
@@ -119,7 +122,8 @@ def _scan(giants: DataFrame, shared: Broadcast, chunk_chars: int, unknown_id: in
 
     backtrace = _with_model(shared, PieceModel.backtrace, "array<int>")
     traced = chunks.join(states.lookup, ["document", "number"])
-    traced = traced.withColumn("ids", backtrace(*chunk, F.col("states.entry"), F.col("states.leaving")))
+    crossing = F.col("states.entry"), F.col("states.leaving")
+    traced = traced.withColumn("ids", backtrace(*chunk, *crossing))
     joined = traced.groupBy("document").agg(F.flatten(in_order("ids")).alias("ids"))
 
     # Without byte fallback, a run of unknown characters is one piece even across a cut.

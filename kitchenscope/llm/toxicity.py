@@ -95,7 +95,9 @@ class ToxicityModel:
     exceptions: Sequence[str] = EXCEPTIONS
     threshold: float = 0.06
 
-    def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """Per row: its id, `score` from 0 to 1, `n_matches`, and the distinct `terms` found.
 
         Null and empty texts score 0. Null ids and repeated rows are passed on, other columns are
@@ -127,13 +129,13 @@ class ToxicityModel:
         texts = docs.select(
             row_key(id_column, text_column).alias("key"), unicode_of(text_column).alias("text")
         )
-        labelled = texts.join(chosen.lookup, F.col("key.id") == F.col("id"))
+        labelled = store(texts.join(chosen.lookup, F.col("key.id") == F.col("id"))).rows
         originals = labelled.groupBy(F.col("key.digest").alias("digest"))
         originals = originals.agg(F.min("key").alias("key"), F.max("label").alias("label"))
         originals = store(originals.drop("digest"), toxic=F.count_if("label"))
         if not 0 < originals.measures["toxic"] < originals.count:
             return self
-        examples = texts.join(originals.lookup, "key").select("text", "label")
+        examples = labelled.drop("label").join(originals.lookup, "key").select("text", "label")
         learned = _learn_terms(examples, originals.measures["toxic"] / originals.count, max_terms)
         extended = replace(self, weights={**self.weights, **learned})
         return replace(extended, threshold=extended._best_threshold(examples))
@@ -198,9 +200,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
             words, counter = set(folded_words(text.as_py())), counters[label]
-            stems = [f"{word[:size]}*" for size in _STEM_CHARS for word in words if len(word) >= size]
+            stems = [f"{word[:n]}*" for n in _STEM_CHARS for word in words if len(word) >= n]
+            surplus = {stem: n - _MAX_USES for stem, n in Counter(stems).items() if n > _MAX_USES}
             counter.update([*words, *stems])
-            counter.subtract({stem: n - _MAX_USES for stem, n in Counter(stems).items() if n > _MAX_USES})
+            counter.subtract(surplus)
             if len(counter) > _COUNTED_TERMS:
                 yield from drain()
     yield from drain()
