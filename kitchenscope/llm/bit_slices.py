@@ -32,7 +32,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, bucket_starts: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the positions `i` and `j` within the radius where `bucket_starts[i] <= j < i`."""
+    """In portions, all `i` and `j` within the radius and with `bucket_starts[i] <= j < i`."""
     planes = bit_planes(fingerprints)
     waiting = np.flatnonzero(bucket_starts < np.arange(len(fingerprints)))
     blocks = bucket_starts[waiting] // LANES

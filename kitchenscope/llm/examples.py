@@ -25,4 +25,5 @@ def sample_labels(labels: DataFrame, id_column: str, label: Column, max_examples
         return known
     # Thinning first keeps the final choice, which one task makes, near the bound.
     ticket = F.pmod(F.xxhash64("id"), known.count)
-    return store(known.rows.where(ticket < 2 * max_examples).orderBy(ticket, "id").limit(max_examples))
+    thinned = known.rows.where(ticket < 2 * max_examples)
+    return store(thinned.orderBy(ticket, "id").limit(max_examples))

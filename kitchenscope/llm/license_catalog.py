@@ -127,7 +127,12 @@ _GNU_FAMILY = {
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -146,7 +151,7 @@ def known_texts() -> list[tuple[str, str]]:
                 for number in sorted({version, version.removesuffix(".0")})
             ]
             names[f"{short}-{version}-only"] = spellings
-            names[f"{short}-{version}-or-later"] = [f"{spelling} or later" for spelling in spellings]
+            names[f"{short}-{version}-or-later"] = [f"{exact} or later" for exact in spellings]
     for kind in _COMMONS_KINDS:
         terms = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
         for version, scope in (("3.0", "Unported"), ("4.0", "International")):
@@ -158,6 +163,6 @@ def known_texts() -> list[tuple[str, str]]:
         known += [(spdx_id, f"Licensed under {name}") for name in (spdx_id, *spellings)]
         known.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
     for spdx_id, text in texts.items():
-        titles = [f"{article}{name}" for name in _NAMES.get(spdx_id, []) for article in ("", "The ")]
+        titles = [article + name for name in _NAMES.get(spdx_id, []) for article in ("", "The ")]
         known += [(spdx_id, f"{title}{text}") for title in ("", *titles)]
     return known

@@ -85,7 +85,7 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
 def read_license_texts(spark: SparkSession, path: str) -> DataFrame:
     """A folder with one licence per file, such as `Apache-2.0.txt`, as `license` and `text`."""
     name = F.regexp_replace("_metadata.file_name", r"\.(txt|md)$", "")
-    return spark.read.text(path, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+    return spark.read.text(path, wholetext=True).select(name, "value").toDF("license", "text")
 
 
 def scan_licenses(
@@ -111,7 +111,8 @@ def scan_licenses(
     canonical = F.explode(F.array(canonical_lines(text_of(text_column)))).alias("canonical")
     texts = docs.select(row_key(id_column, text_column).alias("key"), canonical)
     paragraphs = F.when(F.col("canonical").contains("\n\n"), F.split("canonical", "\n\n"))
-    parts = F.concat(F.array("canonical"), F.coalesce(paragraphs, F.array()), F.split("canonical", "\n"))
+    lines = F.split("canonical", "\n")
+    parts = F.concat(F.array("canonical"), paragraphs.otherwise(F.array()), lines)
     units = texts.select("key", F.posexplode(parts).alias("number", "part")).select(
         "key", (F.col("number") == 0).alias("entire"), _digest(F.col("part")).alias("digest")
     )

@@ -49,7 +49,8 @@ def add_fingerprint(
     Equal texts have equal fingerprints, and a null text has that of the empty one. Rows need no id
     and may repeat. Other columns pass through, and an empty table gives no rows.
     """
-    return docs.withColumn(output_column, batched(lambda: signature, "string")(unicode_of(text_column)))
+    fingerprint = batched(lambda: signature, "string")
+    return docs.withColumn(output_column, fingerprint(unicode_of(text_column)))
 
 
 def likeness(first: Column, second: Column) -> Column:

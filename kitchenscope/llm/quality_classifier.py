@@ -46,7 +46,9 @@ class QualityModel:
     weights: tuple[float, ...] = (0.0,) * _WIDTH
     prior: float = 0.5
 
-    def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """Per row of any table: its id and the `score`, the probability that it is good."""
         return self._scored(_features(docs, id_column, text_column), id_column)
 
@@ -54,11 +56,12 @@ class QualityModel:
         def term(value: Column, at: Column) -> Column:
             distance = (value - F.lit(list(self.centre))[at]) / F.lit(list(self.spread))[at]
             side = F.when(distance < 0, 1 + len(FEATURES)).otherwise(1)
-            return F.lit(list(self.weights))[at + side] * F.log(F.greatest(F.abs(distance), F.lit(1)))
+            beyond = F.log(F.greatest(F.abs(distance), F.lit(1)))
+            return F.lit(list(self.weights))[at + side] * beyond
 
         terms = F.transform("features", term)
         margin = F.aggregate(terms, F.lit(self.weights[0]), lambda so_far, value: so_far + value)
-        return features.select(F.col("id").alias(id_column), (1 / (1 + F.exp(-margin))).alias("score"))
+        return features.select("id", 1 / (1 + F.exp(-margin))).toDF(id_column, "score")
 
     def _design(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """A batch's inputs to the weights, and which of its rows are trusted."""
@@ -161,7 +164,7 @@ class _Risks:
             return np.vstack([_loss_as_bad(case, weights) for case in cases])
 
         sums = np.vsplit(sum_matrices(self._inputs(), losses, (3 * _WIDTH, _WIDTH + 2)), 3)
-        return [part / size for part, size in zip(sums, (self.n_trusted, self.n_trusted, self.n_all))]
+        return [sums[0] / self.n_trusted, sums[1] / self.n_trusted, sums[2] / self.n_all]
 
 
 def _features(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -97,4 +97,5 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.columns[2:])
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
