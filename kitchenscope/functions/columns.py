@@ -4,6 +4,7 @@ import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,23 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_names(names: Iterable[str], taken: Iterable[str], prefix: str) -> dict[str, str]:
+    """A column name for each of `names` that clashes with no other, even in another case.
+
+    A name stays if it can, those in lower case first; otherwise it gets the prefix, then a number.
+    """
+    used, chosen = {name.lower() for name in taken}, dict.fromkeys(names)
+    for name in sorted(chosen, key=lambda name: (name != name.lower(), name)):
+        if name.lower() not in used:
+            chosen[name] = name
+            used.add(name.lower())
+    for name in [name for name, column in chosen.items() if column is None]:
+        options = chain([f"{prefix}{name}"], (f"{prefix}{name}_{n}" for n in count(2)))
+        chosen[name] = next(option for option in options if option.lower() not in used)
+        used.add(chosen[name].lower())
+    return chosen
+
+
 def number(value: float | None) -> Column:
     """A double literal that may be null."""
     return F.lit(None).cast("double") if value is None else F.lit(float(value))

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenscope.sources.shipping import ship_package
+
 # Kernels see this many rows at a time, which bounds their dense working arrays.
 CHUNK_ROWS = 256
 
@@ -24,6 +26,7 @@ def sum_matrices(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
 
+    ship_package(table.sparkSession)
     partial = table.mapInArrow(sum_task, "cell bigint, value double")
     sums = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)

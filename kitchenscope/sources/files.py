@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
@@ -64,28 +65,54 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return any(exists(spark, f"{path}/{level}*.parquet") for level in ("", "*=*/"))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file, replacing an earlier one."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Load a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small document, such as fitted parameters, replacing an earlier one."""
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(document, indent=2).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document saved by `write_json`; None if it is absent or was cut short."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, path)) if file_system.exists(location) else None
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
+
+
+def read_start(spark: SparkSession, pattern: str, size: int) -> bytes:
+    """The first bytes, decompressed, of a data file under a path; none if all are empty."""
+    file_system, location = locate(spark, pattern)
+    hadoop = spark._jvm.org.apache.hadoop
+    codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+
+    def data_files(entries: Iterable[Any]) -> Iterator[Any]:
+        for entry in entries:
+            if entry.isDirectory():
+                inside = file_system.listStatus(entry.getPath())
+                yield from data_files(f for f in inside if f.getPath().getName()[0] not in "_.")
+            elif entry.getLen():
+                yield entry.getPath()
+
+    file = next(data_files(file_system.globStatus(location) or []), None)
+    if file is None:
+        return b""
+    codec, stream = codecs.getCodec(file), file_system.open(file)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(size))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: str) -> DataFrame:

@@ -9,8 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kitchenscope.errors import InputError
 from kitchenscope.sources.files import locate
@@ -20,7 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach; a local session without one gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -33,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts until its `scratch_scope` or the application ends."""
-    folder = f"{_shared_folder(spark)}/kitchenscope-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/kitchenscope-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     made = _made_in_scope.get()
@@ -64,3 +66,10 @@ def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFra
     path = f"{scratch_folder(spark)}/rows"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def materialize_measuring(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some aggregates, which cost no pass of their own."""
+    seen = Observation()
+    wanted = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(table.observe(seen, *wanted)), seen.get
