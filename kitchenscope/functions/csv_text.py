@@ -27,11 +27,6 @@ def csv_record_count(document: Column) -> Column:
     return F.greatest(F.array_size(csv_lines(document)) - 1, F.lit(0)).cast("long")
 
 
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field."""
-    return line.rlike(rf'\A(?:(?!"{_QUOTED_TEXT}\z){_FIELD},)*+"{_QUOTED_TEXT}\z')
-
-
 def csv_fields(line: Column) -> Column:
     """The fields of one record without their enclosing quotes; inner quotes stay doubled."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -1,5 +1,6 @@
 """CSV in and out, with every cell kept as text and the order of the rows kept as a column."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,10 @@ from kitchenscope.functions.csv_text import (
     csv_positions,
 )
 from kitchenscope.schemas import row_order
-from kitchenscope.sources.csv_splits import join_lines
 from kitchenscope.sources.files import (
     is_parquet,
+    read_start,
     read_text_table,
-    size_if_few_files,
     with_source_file,
     write_output,
 )
@@ -31,8 +31,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Files that average more bytes than this, and are too few for the cores, are read in splits.
-LARGE_FILE = 128 * 2**20
+# A header that ends in CR or CRLF, outside its quoted names.
+_CR_ENDING = re.compile(rb'(?:[^"\r\n]++|"[^"]*+")*+(\r\n?)')
+_LONGEST_HEADER = 2**16
 
 # A generated `row_seq` holds the rank of the file split above the position within that split.
 _POSITION_BITS = 32
@@ -44,38 +45,35 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     write_output(table, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
-    """Read CSV files that share a header, as text unless a `layout` gives the types.
+def reader_options(spark: SparkSession, path: str, multi_line: bool = True) -> dict[str, object]:
+    """How to read the CSV files under a path, at any size and in streams too.
 
-    Cells may hold line breaks. Rows that do not state their own order get a `row_seq` that
-    follows file name, then position.
+    With `multi_line`, cells may hold line breaks, but one task reads a whole file; without it Spark
+    splits large files. Spark would turn a CR or CRLF ending into LF inside cells too, so such an
+    ending is taken from the first file's header and named. The other files must then share it.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True)
-    scan = reader.csv(path, schema=layout)
-    order = row_order(scan)
-    if layout is None and _needs_splitting(scan):
-        rows = _read_in_splits(spark, path, scan.schema.toDDL())
-    else:
-        if layout is None and len(scan.inputFiles()) > 1:
-            # Fail on a file with another header rather than read its columns by position.
-            scan = reader.csv(path, schema=scan.schema, enforceSchema=False)
-        rows = scan if order else _number_rows(scan).drop("_file_id", "_split")
-    if order:
-        return rows.withColumns({name: F.col(name).cast("long") for name in order}).drop("_place")
-    return rows.select(F.col("_place").alias("row_seq"), "*").drop("_place")
-
+    options = {**CSV_DIALECT, "multiLine": multi_line}
+    if multi_line and (header := _CR_ENDING.match(read_start(spark, path, _LONGEST_HEADER))):
+        options["lineSep"] = header[1].decode()
+    return options
 
-def _needs_splitting(scan: DataFrame) -> bool:
-    files = scan.inputFiles()
-    # Partition folders add columns that the files' own lines lack.
-    is_partitioned = any(f"/{name}=" in file for name in scan.columns for file in files[:1])
-    return not is_partitioned and size_if_few_files(scan) > len(files) * LARGE_FILE
 
+def read_csv(
+    spark: SparkSession, path: str, layout: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files that share a header, as text unless a `layout` gives the types.
 
-def _read_in_splits(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    records = join_lines(_number_rows(spark.read.text(path, lineSep="\n")))
-    cells = F.from_csv("value", layout, {name: str(value) for name, value in CSV_DIALECT.items()})
-    return records.select("_place", cells.alias("cells")).select("_place", "cells.*")
+    Rows that do not state their own order get a `row_seq` that follows file name, then position.
+    """
+    reader = spark.read.options(**reader_options(spark, path, multi_line))
+    scan = reader.csv(path, schema=layout)
+    if layout is None and len(scan.inputFiles()) > 1:
+        # Fail on a file with another header rather than read its columns by position.
+        scan = reader.csv(path, schema=scan.schema, enforceSchema=False)
+    if order := row_order(scan):
+        return scan.withColumns({name: F.col(name).cast("long") for name in order})
+    rows = _number_rows(scan)
+    return rows.select(F.col("_place").alias("row_seq"), "*").drop("_file_id", "_split", "_place")
 
 
 def _number_rows(scan: DataFrame) -> DataFrame:
@@ -89,9 +87,11 @@ def _number_rows(scan: DataFrame) -> DataFrame:
     return with_source_file(rows).withColumn("_place", place).drop("_file_path")
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Raw rows from CSV files, or from a Parquet table that holds their cells."""
-    return read_text_table(spark, path) if is_parquet(spark, path) else read_csv(spark, path)
+    if is_parquet(spark, path):
+        return read_text_table(spark, path)
+    return read_csv(spark, path, multi_line=multi_line)
 
 
 def split_documents(documents: DataFrame, text: str, names: Sequence[str]) -> DataFrame:

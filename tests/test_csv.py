@@ -1,6 +1,7 @@
 """CSV files and documents, against Python's own CSV reader. The awkward cells are made up."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -9,16 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
 
-from kitchenscope.errors import InputError
+from kitchenscope.cli import main
 from kitchenscope.operators.cleaning import blank_missing
 from kitchenscope.operators.exports import ESSENTIAL_COLUMNS, check_export_headers, clean_exports
 from kitchenscope.queries.feed import clean_export_files, export_schema_check
 from kitchenscope.schemas import FINDING_COLUMNS
-from kitchenscope.sources import csv_files
 from kitchenscope.sources.csv_files import read_csv, split_documents, write_csv
 from kitchenscope.sources.files import read_documents, small_table
+from kitchenscope.streaming.runtime import StreamJob, arriving_files
 from tests.helpers import assert_same_rows, load_table, run_sql, spark_settings, tuples_of
 
 PIECES = [*'",\\\r\n\t #\0aé', "\r\n", '""', "\U0001f35c", "\u2028"]
@@ -32,21 +32,14 @@ documents = st.tuples(
 )
 
 
-@pytest.fixture
-def in_splits(spark, monkeypatch, as_if_huge):
-    """Treat every CSV file as a large one, to be read in splits of 2 KB."""
-    monkeypatch.setattr(csv_files, "size_if_few_files", lambda scan: 2**60)
+@pytest.fixture(params=[True, False])
+def multi_line(request, spark):
+    """Read whole files, and again in splits of 2 KB."""
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 2048}):
-        yield
+        yield request.param
 
 
-@pytest.fixture(params=["whole", "split"])
-def either_reader(request):
-    if request.param == "split":
-        request.getfixturevalue("in_splits")
-
-
-def test_any_text_survives_writing_and_reading(spark, tmp_path, either_reader):
+def test_any_text_survives_writing_and_reading(spark, tmp_path):
     chance = random.Random(1)
 
     def cell():
@@ -69,7 +62,7 @@ def test_missing_markers_must_match_exactly(spark, tmp_path):
     ]
 
 
-def test_a_file_from_a_spreadsheet(spark, tmp_path, either_reader):
+def test_a_file_from_a_spreadsheet(spark, tmp_path):
     text = f'{BYTE_ORDER_MARK}"camis",note\r\n1,"two\nlines"\r\n\r\n2\r\n'
     (tmp_path / "rows.csv").write_bytes(text.encode())
     table = read_csv(spark, str(tmp_path))
@@ -77,26 +70,37 @@ def test_a_file_from_a_spreadsheet(spark, tmp_path, either_reader):
     assert [row[1:] for row in tuples_of(table)] == [("1", "two\nlines"), ("2", None)]
 
 
-def test_row_order_follows_file_names_then_positions(spark, tmp_path, either_reader):
+def test_row_order_follows_file_names_then_positions(spark, tmp_path, multi_line):
     files = {"a b": range(10), "b%": range(10, 2900), "c": range(2900, 3000)}
     for name, numbers in files.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    rows = tuples_of(read_csv(spark, str(tmp_path)))
+    rows = tuples_of(read_csv(spark, str(tmp_path), multi_line=multi_line))
     assert [int(n) for _, n in rows] == list(range(3000))
     assert len({row_seq for row_seq, _ in rows}) == 3000
 
 
-def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, either_reader):
+def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n3,4\n")
-    with pytest.raises((Py4JJavaError, InputError), match="not conform|different headers"):
-        read_csv(spark, str(tmp_path)).collect()
-
-
-def test_a_stray_quote_fails_a_split_file_instead_of_merging_rows(spark, tmp_path, in_splits):
-    (tmp_path / "rows.csv").write_text('x,y\n1,5" pan\n2,lid\n3,7" pan\n')
-    with pytest.raises(SparkRuntimeException, match="stray quote"):
-        read_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(Py4JJavaError, match="not conform"):
+        read_csv(spark, str(tmp_path), multi_line=multi_line).collect()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_cells_stay_unchanged_under_any_line_ending(spark, tmp_path, ending):
+    lines = ["camis,dba", '1,5" pan', '2,"a\r\nb"', '3,"c\rd\ne"', '4,7" pan', ""]
+    text = ending.join(lines)
+    expected = [tuple(row) for row in csv.reader(io.StringIO(text, newline=""))][1:]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "rows.csv").write_bytes(text.encode())
+    assert main(["clean", "--in", f"{tmp_path}/in", "--out", f"{tmp_path}/out"]) == 0
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/out"), "camis", "dba") == expected
+
+    (tmp_path / "rows.csv.gz").write_bytes(gzip.compress(text.encode()))
+    assert tuples_of(read_csv(spark, f"{tmp_path}/rows.csv.gz"), "camis", "dba") == expected
+    stream = arriving_files(spark, f"{tmp_path}/in", "camis string, dba string", "csv")
+    StreamJob(f"{tmp_path}/job").append_to(stream, "rows").awaitTermination()
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/job/rows")) == expected
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
