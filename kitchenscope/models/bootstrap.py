@@ -17,6 +17,18 @@ _LAYOUT = (
     "term string, estimate double, n_entities bigint, replicates bigint, bootstrap_std_error double"
 )
 
+# The Poisson(1) distribution function, as far as doubles can tell it from one.
+_POISSON_STEPS = np.cumsum(np.cumprod([np.exp(-1), *(1 / np.arange(1, 18))]))
+
+
+def poisson_counts(seeds: np.ndarray, replicates: int) -> np.ndarray:
+    """One row of Poisson(1) counts per 64-bit seed, from its SplitMix64 sequence."""
+    steps = np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = seeds.view(np.uint64)[:, None] + steps
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return np.searchsorted(_POISSON_STEPS, (mixed ^ mixed >> 31) / 2.0**64).astype(float)
+
 
 def bootstrap_errors(fit: WithinFit, replicates: int = 1000, seed: int = 0) -> DataFrame:
     """Per regressor, the spread of its slope over the replicates that are not singular.
@@ -28,11 +40,10 @@ def bootstrap_errors(fit: WithinFit, replicates: int = 1000, seed: int = 0) -> D
 
     def weigh(entities: pa.RecordBatch) -> np.ndarray:
         ids, *moments = (column.to_numpy() for column in entities.columns)
-        generators = (np.random.default_rng([seed, own]) for own in ids.view(np.uint64).tolist())
-        counts = np.array([generator.poisson(1, replicates) for generator in generators], float)
-        return counts.T @ np.column_stack(moments)
+        return poisson_counts(ids, replicates).T @ np.column_stack(moments)
 
-    entities = fit.entities.select(F.xxhash64(fit.panel.entity), *[cross_of(*at) for at in cells])
+    own_seed = F.xxhash64(F.lit(seed), fit.panel.entity)
+    entities = fit.entities.select(own_seed, *[cross_of(*at) for at in cells])
     resampled = map(symmetric, sum_matrices(entities, weigh, (replicates, len(cells))))
     slopes = [
         np.linalg.solve(products[1:, 1:], products[1:, 0])

@@ -13,14 +13,6 @@ from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.files import small_table
 from kitchenscope.sources.scratch import materialize
 
-# The models read a score outside this range as its nearest end, so that a typo cannot steer them.
-PLAUSIBLE_SCORES = (0.0, 200.0)
-
-
-def _plausible(score: Column) -> Column:
-    low, high = PLAUSIBLE_SCORES
-    return F.when(score < low, low).when(score > high, high).otherwise(score)
-
 
 def _features() -> list[Column]:
     """What is known before an inspection, from the columns that `track_records` scans."""
@@ -50,7 +42,7 @@ def track_records(inspections: DataFrame) -> DataFrame:
     No feature uses the hygiene index, whose table-wide scale would leak later findings.
     """
     stored = materialize(inspections.withColumn("is_closure", is_closure(F.col("action"))))
-    score = _plausible(F.col("score"))
+    score = F.col("score")
     scanned = scan_inspections(
         stored,
         visits=total_before(F.lit(1)),
@@ -75,11 +67,13 @@ def split_at(records: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _examples(records: DataFrame, label: Column) -> DataFrame:
-    """Labelled features, and two blank examples as a weak prior that makes any input trainable."""
+    """Labelled features. Only if there are none, two blank examples give a model that says 0.5."""
+    labelled = records.select("features", label.cast("double").alias("label")).dropna()
+    if not labelled.isEmpty():
+        return labelled
     blanks = [([0.0] * len(_features()), value) for value in (0.0, 1.0)]
     prior = small_table(records.sparkSession, blanks, "features array<double>, label double")
-    labelled = records.select("features", label.cast("double").alias("label")).dropna()
-    return labelled.union(prior.select(array_to_vector(F.col("features")), "label"))
+    return prior.withColumn("features", array_to_vector(F.col("features")))
 
 
 def train_closure_model(records: DataFrame) -> LogisticRegressionModel:
@@ -97,10 +91,10 @@ def closure_risks(records: DataFrame, model: LogisticRegressionModel) -> DataFra
 def train_score_model(records: DataFrame) -> LinearRegressionModel:
     """Ridge regression of the score on the track record, solved from one pass."""
     learner = LinearRegression(regParam=0.01, solver="normal")
-    return learner.fit(_examples(records, _plausible(F.col("score"))))
+    return learner.fit(_examples(records, F.col("score")))
 
 
 def score_forecasts(records: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Each inspection's `predicted_score`, beside its actual one."""
-    predicted = _plausible(F.col("prediction")).alias("predicted_score")
+    predicted = F.col("prediction").alias("predicted_score")
     return model.transform(records).select(*INSPECTION_KEY, "score", predicted)

@@ -77,8 +77,13 @@ def test_closure_risk_ranks_and_is_calibrated(spark, medium_data, repeat_visits)
     assert 0.5 < found["risk"].mean() / found["is_closure"].mean() < 2
 
 
-def test_forecast_beats_the_mean_and_the_last_score(spark, medium_data, repeat_visits):
-    found = frame_of(learning.next_score_forecast(spark, medium_data))
+@pytest.mark.parametrize("factor", [1, 20, -1])
+def test_forecast_beats_the_mean_and_the_last_score(
+    spark, medium_data, repeat_visits, tmp_path, factor
+):
+    cleaned = cleaned_rows(spark, medium_data).withColumn("score", F.col("score") * factor)
+    found = frame_of(jobs.forecast_scores(cleaned, str(tmp_path), CUTOFF))
+    repeat_visits = repeat_visits.assign(**repeat_visits[["score", "score_before"]] * factor)
     assert np.isfinite(found["predicted_score"]).all()
     later = found.merge(repeat_visits, on=["camis", "inspection_date", "score"]).dropna(
         subset="score"
