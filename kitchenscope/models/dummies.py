@@ -14,7 +14,7 @@ from kitchenscope.functions.columns import add_up, denoise, named, number
 from kitchenscope.functions.distributions import NORMAL_CRITICAL, normal_tail
 from kitchenscope.models.fixed_effects import WithinFit, dot, mean_of, triangle
 from kitchenscope.models.panel import Panel, complete_cases
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.sources.files import small_table
 from kitchenscope.sources.scratch import materialize
 
@@ -110,7 +110,7 @@ def _weighted_sums(table: DataFrame, fit: WithinFit) -> DataFrame:
     """
     panel, rows = fit.panel, F.col("_rows")
     means = [mean_of(i) for i in range(len(panel.variables))]
-    cases = salted_join(
+    cases = join_changes(
         complete_cases(table, panel).select(panel.entity, *map(named, panel.variables)),
         fit.entities.select(panel.entity, rows, *means),
         [panel.entity],

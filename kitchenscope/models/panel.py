@@ -11,7 +11,7 @@ from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import all_present, denoise, finite, named
 from kitchenscope.functions.dates import timestamp_of
 from kitchenscope.functions.text import parse_number
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.schemas import require_columns
 from kitchenscope.sources.scratch import materialize
 
@@ -113,7 +113,8 @@ def demean(table: DataFrame, panel: Panel) -> DataFrame:
         f"{name}_within": denoise(named(name) - F.col("_means")[index])
         for index, name in enumerate(panel.variables)
     }
-    return salted_join(cases, means, [panel.entity]).withColumns(within).drop("_means")
+    joined = join_changes(cases, materialize(means), [panel.entity])
+    return joined.withColumns(within).drop("_means")
 
 
 def split_variation(table: DataFrame, names: Sequence[str], entity: str = "camis") -> DataFrame:

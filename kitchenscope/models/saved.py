@@ -9,7 +9,7 @@ from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import denoise, finite, number
 from kitchenscope.models.fixed_effects import WithinFit, dot
 from kitchenscope.models.panel import Panel, model_number
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.schemas import require_columns
 from kitchenscope.sources.files import read_json, write_json, write_parquet
 
@@ -39,6 +39,6 @@ def predict(table: DataFrame, folder: str) -> DataFrame:
     predicted = F.col("entity_effect") + dot(model["slopes"], regressors)
     outcome = model_number(table, panel.outcome) if panel.outcome in table.columns else number(None)
     effects = spark.read.parquet(f"{folder}/entity_effects")
-    return salted_join(table, effects, [panel.entity], "left").withColumns(
+    return join_changes(table, effects, [panel.entity], "left").withColumns(
         {"predicted": predicted, "residual": denoise(finite(outcome - predicted))}
     )

@@ -21,6 +21,15 @@ from kitchenscope.sources.scratch import materialize
 # Values that describe a whole inspection, although the feed repeats them on each of its rows.
 INSPECTION_VALUES = ("score", "grade", "action", "zipcode")
 
+# The columns that a history works out for each inspection.
+DERIVED_COLUMNS = (
+    "violation_count",
+    "critical_violations",
+    "inspection_number",
+    "prev_inspection_date",
+    "days_since_prev",
+)
+
 # The rows of one huge inspection are cut into runs of at most 2^16 consecutive `row_seq`.
 _RUN_BITS = 16
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenscope.operators.skew import salted_join
+from kitchenscope.operators.skew import join_changes, salted_join
 from kitchenscope.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def link_ids(cleaned: DataFrame) -> DataFrame:
 
 def with_business_id(cleaned: DataFrame) -> DataFrame:
     """The rows that have an id, with the `group_camis` under which a history can follow them."""
-    return salted_join(cleaned, materialize(link_ids(cleaned).drop("group_size")), ["camis"])
+    return join_changes(cleaned, materialize(link_ids(cleaned).drop("group_size")), ["camis"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def walk_pulls(responses: DataFrame, max_rows: int | None = None) -> DataFrame:
     """
     if max_rows is not None and max_rows < 0:
         raise InputError(f"max_rows must not be negative, but is {max_rows}")
-    pages = materialize(_latest_answers(responses))
+    pages = _latest_answers(responses, max_rows)
     offset, records = F.col("page_offset"), F.col("records")
     page_ends = (
         pages.where(records > 0)
@@ -73,20 +73,22 @@ def walk_pulls(responses: DataFrame, max_rows: int | None = None) -> DataFrame:
     return materialize(walk)
 
 
-def _latest_answers(responses: DataFrame) -> DataFrame:
-    answers = responses.select(
-        *PAGE_KEY,
-        "page_limit",
-        F.when(is_answered(), F.col("page_id")).alias("answer_id"),
-        F.when(is_answered(), csv_record_count(_body())).alias("records"),
-    )
-    return answers.groupBy(*PAGE_KEY).agg(
+def _latest_answers(responses: DataFrame, max_rows: int | None) -> DataFrame:
+    """Each offset's latest good answer. Only those that can be read have their records counted."""
+    answer_id = F.when(is_answered(), F.col("page_id"))
+    pages = responses.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("responses"),
-        F.count_if(F.col("answer_id").isNull()).alias("failed_responses"),
-        F.max("answer_id").alias("page_id"),
-        F.max_by("page_limit", "answer_id").alias("page_limit"),
-        F.max_by("records", "answer_id").alias("records"),
+        F.count_if(~is_answered()).alias("failed_responses"),
+        F.max(answer_id).alias("page_id"),
+        F.max_by("page_limit", answer_id).alias("page_limit"),
     )
+    pages = materialize(pages)
+    is_wanted = F.col("page_id").isNotNull()
+    if max_rows:
+        is_wanted &= F.col("page_offset") < max_rows
+    bodies = responses.where(is_wanted).select("page_id", "body").join(pages, "page_id")
+    counted = bodies.select(*pages.columns, csv_record_count(_body()).alias("records"))
+    return materialize(counted.unionByName(pages.where(~is_wanted), allowMissingColumns=True))
 
 
 def audit_pulls(walk: DataFrame) -> DataFrame:

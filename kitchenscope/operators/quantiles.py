@@ -7,25 +7,30 @@ from pyspark.sql import functions as F
 
 from kitchenscope.operators.ordered import number_blocks, scan_in_order, total_before, total_of_key
 from kitchenscope.operators.skew import hot_key_rows
-from kitchenscope.sources.scratch import materialize
+from kitchenscope.sources.scratch import materialize_measuring
 
 
 def exact_quantiles(
-    table: DataFrame, key: str, value: str, fractions: Mapping[str, float]
+    table: DataFrame,
+    key: str,
+    value: str,
+    fractions: Mapping[str, float],
+    times: str | None = None,
 ) -> DataFrame:
     """One row per `key` that has a non-null `value`, with one column per named fraction.
 
     Equal values are counted before the shuffle, and running counts give each distinct value its
-    ranks. The key must not be null; wrap several or nullable columns in a struct.
+    ranks. The key must not be null; wrap several or nullable columns in a struct. `times` names
+    a column that says how often each row counts.
     """
     counts = (
         table.where(F.col(value).isNotNull())
         .groupBy(key, F.col(value).cast("double").alias("value"))
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum(times or F.lit(1)).alias("copies"))
     )
-    blocks = []
-    if table.agg(F.approx_count_distinct(value)).first()[0] > hot_key_rows(table.sparkSession):
-        counts, blocks = materialize(counts), number_blocks(F.col("value"))
+    counts, found = materialize_measuring(counts, values=F.approx_count_distinct("value"))
+    is_varied = found["values"] > hot_key_rows(table.sparkSession)
+    blocks = number_blocks(F.col("value")) if is_varied else []
     copies = F.col("copies")
     ranked = scan_in_order(
         counts, [key], ["value"], blocks, smaller=total_before(copies), size=total_of_key(copies)
@@ -49,14 +54,16 @@ def middle_band(value: str) -> Column:
     return F.percentile_approx(value, [0.499, 0.501], accuracy=10_000)
 
 
-def exact_median(table: DataFrame, value: str, band: list[float] | None) -> float | None:
+def exact_median(
+    table: DataFrame, value: str, band: list[float] | None, times: str | None = None
+) -> float | None:
     """The median of a whole column, given its `middle_band`.
 
     Scores are mostly whole points, so the band is usually one value and no further pass is needed.
     """
     if band is None:
         return None
-    if band[0] == band[1]:
+    if band[0] == band[1] and times is None:
         return band[0]
-    values = table.select(F.lit(value).alias("column"), value)
-    return exact_quantiles(values, "column", value, {"median": 0.5}).first()["median"]
+    values = table.withColumn("column", F.lit(value))
+    return exact_quantiles(values, "column", value, {"median": 0.5}, times).first()["median"]

@@ -80,13 +80,18 @@ class IndexScale:
         return saved and cls(Weights(**saved["weights"]), saved["median_score"], saved["ranges"])
 
 
-def fit_scales(inspections: DataFrame, weightings: Sequence[Weights]) -> list[IndexScale]:
-    """Fit one scale per set of weights, in the same two passes over a stored table."""
+def fit_scales(
+    inspections: DataFrame, weightings: Sequence[Weights], times: str | None = None
+) -> list[IndexScale]:
+    """Fit one scale per set of weights, in the same two passes over a stored table.
+
+    In a table of tallies, `times` names the number of inspections that each row stands for.
+    """
     require_columns(inspections, COMPONENTS, "the hygiene index")
     band, *extremes = inspections.agg(
         middle_band("score"), *[_range_of(F.col(name)) for name in COMPONENTS]
     ).first()
-    median = exact_median(inspections, "score", band)
+    median = exact_median(inspections, "score", band, times)
     ranges = dict(zip(COMPONENTS, extremes, strict=True))
     drafts = [IndexScale(weights, median, ranges) for weights in weightings]
     raw_ranges = inspections.agg(*[_range_of(draft.raw_index()) for draft in drafts]).first()
@@ -100,9 +105,11 @@ def _range_of(value: Column) -> Column:
     return F.array(F.min(value), F.max(value)).cast("array<double>")
 
 
-def fit_scale(inspections: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> IndexScale:
-    """Fit the scale of a stored table of inspections."""
-    return fit_scales(inspections, [weights])[0]
+def fit_scale(
+    inspections: DataFrame, weights: Weights = DEFAULT_WEIGHTS, times: str | None = None
+) -> IndexScale:
+    """Fit the scale of a stored table of inspections, or of their tallies."""
+    return fit_scales(inspections, [weights], times)[0]
 
 
 def add_hygiene_index(inspections: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -99,10 +101,29 @@ def salted_join(
 def join_changes(
     table: DataFrame, changes: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a stored table to a batch of changes, which is usually far smaller.
+    """Join a table to stored changes or any other stored lookup, which is usually far smaller.
 
-    Changes that prove small are broadcast, so the table is only scanned; others are joined by salt.
+    One that proves small is broadcast, so the table is only scanned; others are joined by salt.
     """
     if fits_broadcast(changes):
         return table.join(F.broadcast(changes), list(keys), how)
     return salted_join(table, changes, keys, how)
+
+
+def drop_repeats(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, without sending all of a key's rows to one task.
+
+    Spark combines rows before the shuffle for a batch but not for a stream, so there each Arrow
+    batch is first reduced where it is read.
+    """
+
+    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    keys = list(keys)
+    if table.isStreaming:
+        table = table.mapInArrow(first_per_key, table.schema)
+    return table.dropDuplicates(keys)

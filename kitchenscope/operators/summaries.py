@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenscope.functions.columns import share
+from kitchenscope.functions.columns import named, share
 from kitchenscope.functions.dates import FREQUENCIES, period_start, timestamp_of
 from kitchenscope.functions.text import is_closure
 from kitchenscope.operators.quantiles import exact_quantiles
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.schemas import require_columns
+from kitchenscope.sources.scratch import materialize
 
 MEASURES = (
     "mean_hygiene_index",
@@ -77,6 +79,30 @@ def area_summary(
     return summarize(in_periods(scored, area, date, frequency), [area, "period"])
 
 
+def latest_summary(scored: DataFrame, area: str = "zipcode") -> DataFrame:
+    """Each area's row of the monthly summary for its last month; no other is worked out."""
+    rows = in_periods(scored, area, "inspection_date", "M")
+    last = materialize(rows.groupBy(area).agg(F.max("period").alias("period")))
+    return summarize(join_changes(rows, last, [area, "period"], "left_semi"), [area, "period"])
+
+
+def area_name(table: DataFrame, column: str) -> Column:
+    """A column's value as the name of an area: as text, and a whole number without decimals."""
+    text = named(column).cast("string")
+    return F.regexp_replace(text, r"\.0$", "") if dict(table.dtypes)[column] == "double" else text
+
+
+def summary_by_attribute(scored: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
+    """The monthly summary by several columns at once, given as `attribute` name and column."""
+    areas = [
+        F.struct(F.lit(name).alias("attribute"), area_name(scored, column).alias("area"))
+        for name, column in attributes.items()
+    ]
+    placed = scored.select("inspection_date", *_MEASURED_COLUMNS, F.inline(F.array(*areas)))
+    monthly = in_periods(placed, "area", "inspection_date", "M")
+    return summarize(monthly, ["attribute", "area", "period"])
+
+
 def summary_by_frequency(
     scored: DataFrame, frequencies: Sequence[str] = tuple(FREQUENCIES), area: str = "zipcode"
 ) -> DataFrame:

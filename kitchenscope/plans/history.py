@@ -39,7 +39,8 @@ def write_history(
     """Write the scored history, ordered by establishment and date."""
     with scratch_scope(cleaned.sparkSession):
         inspections = all_inspections(cleaned, entity, date, carry)
-        history = score_history(inspections, weights, entity, date)
+        # Sorting samples its input first, which would run the window twice.
+        history = materialize(score_history(inspections, weights, entity, date))
         return write_parquet(history.orderBy(entity, date), path)
 
 

@@ -22,6 +22,7 @@ from kitchenscope.plans.outputs import write_series, write_summary
 from kitchenscope.queries.inputs import (
     cleaned_rows,
     inspections,
+    last_month_summary,
     monthly_summary,
     scored_inspections,
     table_path,
@@ -73,8 +74,9 @@ def distinct_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mean index of the first ZIP."""
     scored = scored_inspections(spark, data_dir, "action", "zipcode")
-    # Naming the ZIP lets Spark filter first and summarise no other.
-    return write_series(area_summary(scored), f"{scratch_folder(spark)}/plots", first_area(scored))
+    zipcode = first_area(scored)
+    summary = area_summary(scored.where(scored.zipcode == zipcode))
+    return write_series(summary, f"{scratch_folder(spark)}/plots", zipcode)
 
 
 def all_zip_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def all_zip_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP's most recent summary row, and how stale it is."""
-    return latest_with_staleness(monthly_summary(spark, data_dir))
+    return latest_with_staleness(last_month_summary(spark, data_dir))
 
 
 def worst_zips_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from kitchenscope.operators.cleaning import clean
 from kitchenscope.operators.history import roll_up
 from kitchenscope.operators.scoring import add_hygiene_index
-from kitchenscope.operators.summaries import area_summary
+from kitchenscope.operators.summaries import area_summary, latest_summary
 from kitchenscope.sources.files import read_text_table
 
-_TEXT_TABLES = ("inspection_rows", "refresh_rows", "archive_rows", "feed_pages", "export_files")
+_TEXT_TABLES = (
+    "inspection_rows",
+    "refresh_rows",
+    "archive_rows",
+    "feed_pages",
+    "export_files",
+    "parcel_files",
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +47,8 @@ def scored_inspections(spark: SparkSession, data_dir: str, *values: str) -> Data
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's summary per ZIP and month."""
     return area_summary(scored_inspections(spark, data_dir, "action", "zipcode"))
+
+
+def last_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ZIP's most recent row of the monthly summary."""
+    return latest_summary(scored_inspections(spark, data_dir, "action", "zipcode"))
