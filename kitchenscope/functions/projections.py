@@ -3,12 +3,16 @@
 The formulas are those of Snyder, "Map Projections: A Working Manual" (1987), and the series in
 the third flattening those of Karney, "Transverse Mercator with an accuracy of a few nanometers"
 (2011).
+
+A system is a method and a list of constants. The constants may come from a column, so one
+expression per method converts a table that mixes any number of systems.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +48,8 @@ EPSG_SYSTEMS = {
     **{32700 + zone: f"+proj=utm +zone={zone} +ellps=WGS84 +south" for zone in range(1, 61)},
 }
 
+_HARMONICS = (2, 4, 6, 8)
+
 # Row j holds the factors of n, n^2, n^3 and n^4 in the weight of sin(2j * angle).
 _CONFORMAL_TO_GEODETIC = (
     (2, -2 / 3, -2, 116 / 45),
@@ -77,15 +83,30 @@ class Projection:
     unit: float = UNITS["m"]
     ellipsoid: tuple[float, float] = ELLIPSOIDS["GRS80"]
 
+    def constants(self) -> list[float]:
+        """The numbers that `convert` needs."""
+        frame = self.unit, self.false_easting, self.false_northing, self.ellipsoid[0] * self.scale
+        return [*frame, self.origin_longitude, *self._own_constants()]
+
     def to_degrees(self, vertex: Column) -> Column:
         """The longitude and latitude of a vertex given as easting and northing."""
-        radius = self.ellipsoid[0] * self.scale
-        east = (vertex.x * self.unit - self.false_easting) / radius
-        north = (vertex.y * self.unit - self.false_northing) / radius
-        turn, latitude = self._invert(east, north)
-        return point(F.degrees(turn) + self.origin_longitude, F.degrees(latitude))
-
-    def _invert(self, east: Column, north: Column) -> tuple[Column, Column]:
+        return self.convert(vertex, F.lit([float(number) for number in self.constants()]))
+
+    @classmethod
+    def convert(cls, vertex: Column, constants: Column) -> Column:
+        """`to_degrees` for the system of this method whose `constants` are in an array."""
+        numbers = (constants[at] for at in count())
+        unit, false_easting, false_northing, radius, origin_longitude = islice(numbers, 5)
+        east = (vertex.x * unit - false_easting) / radius
+        north = (vertex.y * unit - false_northing) / radius
+        turn, latitude = cls._invert(east, north, numbers)
+        return point(F.degrees(turn) + origin_longitude, F.degrees(latitude))
+
+    def _own_constants(self) -> list[float]:
+        return []
+
+    @staticmethod
+    def _invert(east: Column, north: Column, own: Iterator[Column]) -> tuple[Column, Column]:
         """Radians east of the origin and north of the equator, from lengths in semi-major axes."""
         raise NotImplementedError
 
@@ -93,16 +114,13 @@ class Projection:
     def _third_flattening(self) -> float:
         return 1 / (2 * self.ellipsoid[1] - 1)
 
-    def _harmonics(self, series: Sequence[Sequence[float]]) -> list[tuple[int, float]]:
+    def _weights(self, series: Sequence[Sequence[float]]) -> list[float]:
         n = self._third_flattening
-        return [
-            (2 * j, sum(factor * n**power for power, factor in enumerate(row, 1)))
-            for j, row in enumerate(series, 1)
-        ]
+        return [sum(factor * n**power for power, factor in enumerate(row, 1)) for row in series]
 
-    def _geodetic(self, conformal: Column) -> Column:
-        waves = self._harmonics(_CONFORMAL_TO_GEODETIC)
-        return conformal + add_up(F.sin(conformal * k) * weight for k, weight in waves)
+
+def _geodetic(conformal: Column, weights: Iterator[Column]) -> Column:
+    return conformal + add_up(F.sin(conformal * k) * w for k, w in zip(_HARMONICS, weights))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -119,7 +137,7 @@ class LambertConic(Projection):
         isometric = math.asinh(math.tan(angle)) - eccentricity * math.atanh(bulge)
         return math.cos(angle) / math.sqrt(1 - bulge**2), isometric
 
-    def _invert(self, east: Column, north: Column) -> tuple[Column, Column]:
+    def _own_constants(self) -> list[float]:
         if sum(self.parallels) == 0:
             raise InputError("standard parallels that mirror each other define no cone")
         (radius, first), (other_radius, second) = map(self._parallel, self.parallels)
@@ -128,43 +146,60 @@ class LambertConic(Projection):
         else:
             cone = math.log(radius / other_radius) / (second - first)
         apex = radius / cone * math.exp(cone * (first - self._parallel(self.origin_latitude)[1]))
+        return [radius, first, cone, apex, *self._weights(_CONFORMAL_TO_GEODETIC)]
+
+    @staticmethod
+    def _invert(east: Column, north: Column, own: Iterator[Column]) -> tuple[Column, Column]:
+        radius, first, cone, apex = islice(own, 4)
         across, down = east * cone, (apex - north) * cone
         isometric = first - F.log(F.hypot(across, down) / radius) / cone
-        return F.atan2(across, down) / cone, self._geodetic(F.atan(F.sinh(isometric)))
+        return F.atan2(across, down) / cone, _geodetic(F.atan(F.sinh(isometric)), own)
 
 
 @dataclass(frozen=True, kw_only=True)
 class TransverseMercator(Projection):
     """The projection of the UTM zones and of most north-south state planes."""
 
-    def _invert(self, east: Column, north: Column) -> tuple[Column, Column]:
+    def _own_constants(self) -> list[float]:
         n = self._third_flattening
         meridian_radius = (1 + n**2 / 4 + n**4 / 64) / (1 + n)
         origin = math.radians(self.origin_latitude)
-        origin += sum(w * math.sin(k * origin) for k, w in self._harmonics(_GEODETIC_TO_RECTIFYING))
+        waves = zip(_HARMONICS, self._weights(_GEODETIC_TO_RECTIFYING))
+        origin += sum(w * math.sin(k * origin) for k, w in waves)
+        series = self._weights(_RECTIFYING_TO_CONFORMAL) + self._weights(_CONFORMAL_TO_GEODETIC)
+        return [meridian_radius, origin, *series]
+
+    @staticmethod
+    def _invert(east: Column, north: Column, own: Iterator[Column]) -> tuple[Column, Column]:
+        meridian_radius, origin = islice(own, 2)
         along, across = north / meridian_radius + origin, east / meridian_radius
-        waves = self._harmonics(_RECTIFYING_TO_CONFORMAL)
+        waves = list(zip(_HARMONICS, own))
         up = along + add_up(F.sin(along * k) * F.cosh(across * k) * w for k, w in waves)
         out = across + add_up(F.cos(along * k) * F.sinh(across * k) * w for k, w in waves)
-        return F.atan2(F.sinh(out), F.cos(up)), self._geodetic(F.asin(F.sin(up) / F.cosh(out)))
+        return F.atan2(F.sinh(out), F.cos(up)), _geodetic(F.asin(F.sin(up) / F.cosh(out)), own)
 
 
 @dataclass(frozen=True, kw_only=True)
 class WebMercator(Projection):
     """The spherical Mercator of web map tiles."""
 
-    def _invert(self, east: Column, north: Column) -> tuple[Column, Column]:
+    @staticmethod
+    def _invert(east: Column, north: Column, own: Iterator[Column]) -> tuple[Column, Column]:
         return east, F.atan(F.sinh(north))
 
 
+METHODS = (LambertConic, TransverseMercator, WebMercator)
+
+
 def projection_named(name: str) -> Projection | None:
     """The projection for an EPSG code or a PROJ string; None if it names plain degrees."""
+    name = name.strip()
     if name.endswith("CRS84"):
         return None
     code = re.search(r"(?i)EPSG\b.*\b(\d+)$", name)
     definition = EPSG_SYSTEMS.get(int(code[1]), "") if code else name
     try:
-        return _from_settings(dict(re.findall(r"\+(\w+)=?(\S*)", definition)))
+        return _from_settings(dict(re.findall(r"(?<!\S)\+(\w+)=?(\S*)", definition)))
     except (KeyError, ValueError) as error:
         raise InputError(
             f"unsupported coordinate system {name!r}; give a known EPSG code, or a PROJ string "

@@ -1,19 +1,22 @@
 """Boundary tables: `boundary_id`, `zipcode`, `geometry` and any further attributes."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
 from kitchenscope.functions.geometry import map_vertices
-from kitchenscope.functions.projections import Projection, projection_named
+from kitchenscope.functions.projections import METHODS, Projection, projection_named
 from kitchenscope.functions.text import normalize_zip
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.schemas import GEOMETRY, require_columns
 from kitchenscope.sources.geojson import ZIP_ATTRIBUTES
 from kitchenscope.sources.scratch import materialize
-
-# Each declared system becomes one branch of an expression; more than this is a broken column.
-MAX_DECLARED_SYSTEMS = 200
+from kitchenscope.sources.shipping import ship_package
 
 
 def prepare_boundaries(areas: DataFrame, zip_column: str | None = None) -> DataFrame:
@@ -35,26 +38,62 @@ def prepare_boundaries(areas: DataFrame, zip_column: str | None = None) -> DataF
     )
 
 
-def _in_degrees(crs: Projection | str | None) -> Column:
-    projection = projection_named(crs) if isinstance(crs, str) else crs
-    geometry = F.col("geometry")
-    return geometry if projection is None else map_vertices(geometry, projection.to_degrees)
+def declared_systems(boundaries: DataFrame) -> DataFrame | None:
+    """Each distinct `crs` with its `_method` and `_constants`, both null if it is not understood.
+
+    None if no row declares a system.
+    """
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            methods, constants = zip(*map(_resolved, batch["crs"].to_pylist()))
+            batch = batch.append_column("_method", pa.array(methods, pa.string()))
+            yield batch.append_column("_constants", pa.array(constants, pa.list_(pa.float64())))
+
+    if "crs" not in boundaries.columns or boundaries.select("crs").dropna().isEmpty():
+        return None
+    ship_package(boundaries.sparkSession)
+    names = boundaries.select("crs").dropna().distinct()
+    layout = "crs string, _method string, _constants array<double>"
+    return materialize(names.mapInArrow(resolve, layout))
+
+
+def _resolved(name: str) -> tuple[str | None, list[float] | None]:
+    try:
+        projection = projection_named(name)
+        constants = projection.constants() if projection else []
+    except (ValueError, ArithmeticError):
+        return None, None
+    if projection is None:
+        return "degrees", constants
+    is_usable = projection.scale > 0 and all(map(math.isfinite, constants))
+    return (type(projection).__name__, constants) if is_usable else (None, None)
 
 
-def reproject(boundaries: DataFrame, crs: Projection | str | None = None) -> DataFrame:
+def reproject(
+    boundaries: DataFrame, crs: Projection | str | None = None, systems: DataFrame | None = None
+) -> DataFrame:
     """Convert every geometry to longitude and latitude; those in degrees stay as they are.
 
-    A row's own `crs` column, which is then dropped, goes before the argument, so one table may
-    mix systems. An unsupported system is an error.
+    A row's own `crs` column, which is then dropped, goes before the argument, so one table may mix
+    any number of systems. An unsupported system is an error. `systems` are the table's
+    `declared_systems`, if the caller has them already.
     """
-    geometry = _in_degrees(crs)
-    if "crs" in boundaries.columns:
-        declared = boundaries.select("crs").dropna().distinct().take(MAX_DECLARED_SYSTEMS + 1)
-        if len(declared) > MAX_DECLARED_SYSTEMS:
-            raise InputError(f"boundaries declare over {MAX_DECLARED_SYSTEMS} coordinate systems")
-        for (name,) in declared:
-            geometry = F.when(F.col("crs") == name, _in_degrees(name)).otherwise(geometry)
-    return boundaries.withColumn("geometry", geometry).drop("crs")
+    stated = F.col("geometry")
+    given = projection_named(crs) if isinstance(crs, str) else crs
+    geometry = stated if given is None else map_vertices(stated, given.to_degrees)
+    systems = declared_systems(boundaries) if systems is None else systems
+    if systems is None:
+        return boundaries.withColumn("geometry", geometry).drop("crs")
+    if unknown := systems.where(F.col("_method").isNull()).first():
+        raise InputError(f"boundaries declare the unsupported coordinate system {unknown.crs!r}")
+    geometry = F.when(F.col("crs").isNull(), geometry)
+    for method in METHODS:
+        converted = map_vertices(stated, lambda at: method.convert(at, F.col("_constants")))
+        geometry = geometry.when(F.col("_method") == method.__name__, converted)
+    joined = join_changes(boundaries, systems, ["crs"], "left")
+    kept = [named(name) for name in boundaries.columns if name != "crs"]
+    return joined.withColumn("geometry", geometry.otherwise(stated)).select(*kept)
 
 
 def boundary_rings(boundaries: DataFrame) -> DataFrame:

@@ -5,18 +5,18 @@ the right could meet, so a row is matched by an equi-join on its cell and a shor
 however many vertices the polygon has.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kitchenscope.functions.columns import finite, named
+from kitchenscope.functions.columns import finite, free_names, named
 from kitchenscope.functions.geometry import ring_edges, strictly_inside
 from kitchenscope.functions.text import parse_number
 from kitchenscope.operators.boundaries import boundary_rings, prepare_boundaries
-from kitchenscope.operators.history import first_present
+from kitchenscope.operators.history import roll_up
 from kitchenscope.operators.skew import add_salt, broadcast_bytes
-from kitchenscope.schemas import INSPECTION_KEY, row_order
 from kitchenscope.sources.scratch import materialize
 
 COORDINATES = ("latitude", "longitude")
@@ -27,6 +27,10 @@ _CELL_BYTES = 128
 
 _CELL_KEY = ("_band", "_column")
 
+# A stream cannot be searched for crowded cells in advance, so each cell is cut into this many.
+STREAM_SALTS_SETTING = "spark.kitchenscope.streamSalts"
+DEFAULT_STREAM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class BoundaryGrid:
@@ -104,11 +108,14 @@ def _each_cell(low: Column, high: Column, size: float) -> Column:
     return F.explode(F.sequence(_cell(low, size), _cell(high, size)))
 
 
-def match_boundaries(rows: DataFrame, grid: BoundaryGrid) -> DataFrame:
+def match_boundaries(
+    rows: DataFrame, grid: BoundaryGrid, counter: Observation | None = None
+) -> DataFrame:
     """Left-join rows to the boundaries that strictly contain them, as the struct `_boundary`.
 
     Coordinates become doubles. An index of checked size is broadcast, so the rows are not
-    shuffled; a larger one is joined by shuffle, with crowded cells salted.
+    shuffled; a larger one is joined by shuffle, with crowded cells salted. `counter` gets the
+    number of `rows` on their way into the join, before overlapping boundaries repeat them.
     """
     kinds = dict(rows.dtypes)
     rows = rows.withColumns({name: _coordinate(name, kinds[name]) for name in COORDINATES})
@@ -119,8 +126,15 @@ def match_boundaries(rows: DataFrame, grid: BoundaryGrid) -> DataFrame:
     cells, keys = grid.cells, _CELL_KEY
     if grid.size_in_bytes <= broadcast_bytes(rows.sparkSession):
         cells = F.broadcast(cells)
-    elif not rows.isStreaming:
+    elif rows.isStreaming:
+        salts = int(rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS)))
+        points = points.withColumn("_salt", F.pmod(F.hash("row_seq"), F.lit(salts)))
+        cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        keys = [*keys, "_salt"]
+    else:
         points, cells, keys = add_salt(points, cells, keys)
+    if counter is not None:
+        points = points.observe(counter, F.count("*").alias("rows"))
     same_cell = [points[key] == cells[key] for key in keys]
     inside = x.between(F.col("_left"), F.col("_right")) & strictly_inside(x, y, F.col("_edges"))
     matched = points.join(cells, [*same_cell, inside], "left")
@@ -131,7 +145,9 @@ def _coordinate(name: str, kind: str) -> Column:
     return parse_number(F.col(name)) if kind == "string" else finite(F.col(name).cast("double"))
 
 
-def assign_zips(cleaned: DataFrame, grid: BoundaryGrid) -> DataFrame:
+def assign_zips(
+    cleaned: DataFrame, grid: BoundaryGrid, counter: Observation | None = None
+) -> DataFrame:
     """One row per cleaned row and boundary around it, with that boundary's ZIP and attributes.
 
     A row outside all boundaries stays once and keeps its stated ZIP, as does a whole table
@@ -140,22 +156,34 @@ def assign_zips(cleaned: DataFrame, grid: BoundaryGrid) -> DataFrame:
     if not set(COORDINATES).issubset(cleaned.columns):
         return cleaned
     boundary = F.col("_boundary")
-    taken = {name.lower() for name in cleaned.columns} - {"zipcode"}
-    attributes = {
-        f"boundary_{name}" if name.lower() in taken else name: boundary[name]
-        for name in grid.cells.schema["_boundary"].dataType.names
-    }
+    taken = [name for name in cleaned.columns if name.lower() != "zipcode"]
+    columns = free_names(grid.cells.schema["_boundary"].dataType.names, taken, "boundary_")
+    attributes = {column: boundary[name] for name, column in columns.items()}
     if "zipcode" in cleaned.columns:
         attributes["zipcode"] = F.coalesce(boundary["zipcode"], "zipcode")
-    return match_boundaries(cleaned, grid).withColumns(attributes).drop("_boundary")
+    return match_boundaries(cleaned, grid, counter).withColumns(attributes).drop("_boundary")
+
 
+def located_inspections(
+    cleaned: DataFrame, grid: BoundaryGrid, attribute: str, values: Sequence[str]
+) -> DataFrame:
+    """Inspections with the first non-null `attribute` among the boundaries around their rows.
 
-def inspection_areas(cleaned: DataFrame, grid: BoundaryGrid, attribute: str) -> DataFrame:
-    """Per inspection, the first non-null `attribute` among the boundaries around its rows."""
-    matched = match_boundaries(cleaned, grid)
-    order = row_order(cleaned) and [*row_order(cleaned), "_boundary.boundary_id"]
-    first = first_present(F.col("_boundary")[attribute], order)
-    return matched.groupBy(*INSPECTION_KEY).agg(first.alias(attribute))
+    Each row enters the join twice: without its place, to count once however many boundaries hold
+    it, and without its findings, to be located. One scan and one aggregation then do.
+    """
+    counts = F.col("_counts")
+    halves = cleaned.withColumn("_counts", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "latitude": F.when(~counts, F.col("latitude")),
+            "violation_code": F.when(counts, F.col("violation_code")),
+            "is_critical_description": counts & F.col("is_critical_description"),
+        }
+    )
+    matched = match_boundaries(halves, grid).withColumns(
+        {name: F.col("_boundary")[name] for name in ("boundary_id", attribute)}
+    )
+    return roll_up(matched, [*values, attribute])
 
 
 def compare_zips(cleaned: DataFrame, grid: BoundaryGrid) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kitchenscope.errors import KitchenscopeError
 from kitchenscope.operators.history import check_cleaned
 from kitchenscope.operators.scoring import DEFAULT_WEIGHTS, Weights
+from kitchenscope.operators.series import first_area
 from kitchenscope.plans.boundaries import BoundarySource, load_if_present
 from kitchenscope.plans.history import write_history
 from kitchenscope.plans.outputs import (
@@ -68,7 +69,7 @@ def analyze(
         return write_model(history, f"{folder}/models")
 
     def zip_map() -> DataFrame | None:
-        areas = load_if_present(spark, boundaries)
+        areas = load_if_present(spark, boundaries, f"{folder}/maps/boundary_files")
         if areas is None:
             log.info("skipping the map: boundaries were not given or not found")
             return None
@@ -77,10 +78,11 @@ def analyze(
         return table
 
     def series() -> DataFrame | None:
-        if summary.isEmpty():
+        zipcode = first_area(summary)
+        if zipcode is None:
             log.info("skipping the time series: the summary is empty")
             return None
-        return write_series(summary, f"{folder}/plots")
+        return write_series(summary, f"{folder}/plots", zipcode)
 
     steps = [
         partial(_measure, HISTORY, history, "hygiene_index"),

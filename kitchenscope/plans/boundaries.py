@@ -7,62 +7,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenscope.functions.projections import Projection
-from kitchenscope.operators.boundaries import prepare_boundaries, reproject
+from kitchenscope.operators.boundaries import declared_systems, prepare_boundaries, reproject
+from kitchenscope.operators.skew import join_changes
 from kitchenscope.sources.files import exists, read_documents, write_parquet
 from kitchenscope.sources.geojson import feature_boundaries, file_report, scan_features
-from kitchenscope.sources.scratch import materialize
+from kitchenscope.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# The log names this many flawed files; the report table has them all.
-_FILES_LOGGED = 20
-
 
 @dataclass(frozen=True)
 class BoundarySource:
     """Where boundaries are, and what their files leave unsaid.
 
     `path` holds GeoJSON files, a Parquet table of such files, or a Parquet table with a `geometry`
-    column. `crs` applies where none is declared; without either, coordinates are degrees.
+    column. `crs` applies where none is declared; without either, coordinates are degrees. A GeoJSON
+    file that declares an unknown system is an error, or with `skip_unknown_crs` only reported.
     """
 
     path: str
     crs: Projection | str | None = None
     zip_column: str | None = None
+    skip_unknown_crs: bool = False
 
     def load(self, spark: SparkSession, report_path: str | None = None) -> DataFrame:
-        """The boundary table in degrees. For GeoJSON, a report per file can be written too."""
+        """The boundary table in degrees. For GeoJSON, a report on every file is written too."""
         table = read_documents(spark, self.path)
-        if "content" in table.columns and "geometry" not in table.columns:
-            return reproject(scan_boundary_files(table, report_path, self.zip_column), self.crs)
-        return reproject(prepare_boundaries(table, self.zip_column), self.crs)
-
-
-def scan_boundary_files(
-    files: DataFrame, report_path: str | None = None, zip_property: str | None = None
-) -> DataFrame:
-    """The areas in GeoJSON files. Unreadable files and skipped features are reported."""
+        if "content" not in table.columns or "geometry" in table.columns:
+            return reproject(prepare_boundaries(table, self.zip_column), self.crs)
+        features, is_unplaceable = materialize(scan_features(table)), F.lit(False)
+        systems = declared_systems(features.where("readable"))
+        if systems is not None:
+            features = join_changes(features, systems.drop("_constants"), ["crs"], "left")
+            is_unplaceable = F.col("crs").isNotNull() & F.col("_method").isNull()
+        _publish(file_report(features, is_unplaceable), report_path)
+        if systems is not None and self.skip_unknown_crs:
+            features, systems = features.where(~is_unplaceable), systems.dropna()
+        areas = reproject(feature_boundaries(features, self.zip_column), self.crs, systems)
+        # Indexing reads the boundaries several times, and projecting them is costly.
+        return areas if systems is None else materialize(areas)
+
+
+def scan_boundary_files(files: DataFrame, report_path: str | None = None) -> DataFrame:
+    """The areas in GeoJSON files, as they are stated. A report on every file is written too."""
     features = materialize(scan_features(files))
-    report = file_report(features)
-    _log_flaws(write_parquet(report, report_path) if report_path else report)
-    return feature_boundaries(features, zip_property)
+    _publish(file_report(features), report_path)
+    return feature_boundaries(features)
 
 
-def _log_flaws(report: DataFrame) -> None:
-    flawed = report.where((F.col("status") != "ok") | (F.col("skipped_features") > 0))
-    worst_first = flawed.orderBy(F.col("status") == "ok", "file_id")
-    for file in worst_first.select("file_name", "status", "skipped_features").take(_FILES_LOGGED):
-        log.warning("%s: %s, features skipped: %d", *file)
+def _publish(report: DataFrame, path: str | None) -> None:
+    """Write the report, to a scratch folder if it has no place of its own, and log its totals."""
+    path = path or f"{scratch_folder(report.sparkSession)}/boundary_files"
+    totals = write_parquet(report, path).groupBy("status")
+    totals = totals.agg(F.count("*"), F.sum("skipped_features"))
+    for status, files, skipped in sorted(totals.collect()):
+        if status != "ok" or skipped:
+            message = "%d boundary files are %s, with %d features skipped; see %s"
+            log.warning(message, files, status, skipped, path)
 
 
-def load_if_present(spark: SparkSession, source: BoundarySource | None) -> DataFrame | None:
+def load_if_present(
+    spark: SparkSession, source: BoundarySource | None, report_path: str
+) -> DataFrame | None:
     """The boundaries of a job to which they are optional; None if not given or not found."""
     if source is None:
         return None
     if not exists(spark, source.path):
         log.warning("no boundaries at %s", source.path)
         return None
-    return source.load(spark)
+    return source.load(spark, report_path)
 
 
 def import_boundaries(spark: SparkSession, source: BoundarySource, folder: str) -> DataFrame:

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kitchenscope.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from kitchenscope.operators.exports import clean_exports
 from kitchenscope.operators.quality import unusable_rows
 from kitchenscope.operators.spatial import COORDINATES, assign_zips, index_boundaries
 from kitchenscope.plans.boundaries import BoundarySource, load_if_present
-from kitchenscope.schemas import row_order
 from kitchenscope.sources.files import read_documents, write_parquet
 from kitchenscope.sources.scratch import scratch_scope
 
@@ -31,22 +31,22 @@ def write_cleaned(
     boundaries: BoundarySource | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> CleaningResult:
-    """Clean raw rows in one pass and write them, with mapped ZIPs if boundaries can be used."""
-    spark = raw.sparkSession
+    """Clean raw rows in one pass and write them, with mapped ZIPs if boundaries can be used.
+
+    The report on GeoJSON boundary files goes beside the table, to `<path>.boundary_files`.
+    """
+    spark, loaded = raw.sparkSession, Observation()
     cleaned = clean(raw, rules)
     with scratch_scope(spark):
-        areas = load_if_present(spark, boundaries)
+        areas = load_if_present(spark, boundaries, f"{path.rstrip('/')}.boundary_files")
         is_placed = areas is not None and set(COORDINATES).issubset(cleaned.columns)
         if is_placed:
-            cleaned = assign_zips(cleaned, index_boundaries(areas))
+            cleaned = assign_zips(cleaned, index_boundaries(areas), loaded)
         elif boundaries:
             log.warning("keeping the stated ZIPs, for lack of boundaries or of coordinates")
         table = write_parquet(cleaned, path)
-    loaded = table
-    if is_placed:
-        # Overlapping boundaries repeat rows. Counting stored row ids spares parsing a CSV again.
-        loaded = table.select(row_order(raw)).distinct() if row_order(raw) else raw
-    result = CleaningResult(table, loaded.count())
+    written = table.count()
+    result = CleaningResult(table, loaded.get["rows"] if is_placed and written else written)
     log.info("loaded %d rows and wrote them cleaned to %s", result.rows_loaded, path)
     return result
 

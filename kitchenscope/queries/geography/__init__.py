@@ -15,20 +15,21 @@ from kitchenscope.operators.spatial import (
     assign_zips,
     compare_zips,
     index_boundaries,
-    inspection_areas,
+    located_inspections,
 )
 from kitchenscope.operators.summaries import area_summary
+from kitchenscope.plans.attributes import summarize_by_attributes
 from kitchenscope.plans.boundaries import BoundarySource, import_boundaries, scan_boundary_files
 from kitchenscope.plans.cleaning import write_cleaned
 from kitchenscope.plans.outputs import write_map, write_summary
 from kitchenscope.queries.inputs import (
     cleaned_rows,
     inspections,
-    monthly_summary,
+    last_month_summary,
     read_table,
     table_path,
 )
-from kitchenscope.schemas import FINDING_COLUMNS, INSPECTION_KEY
+from kitchenscope.schemas import FINDING_COLUMNS
 from kitchenscope.sources.files import write_parquet
 from kitchenscope.sources.geojson import file_report, read_features, scan_features, write_features
 from kitchenscope.sources.scratch import scratch_folder
@@ -44,6 +45,7 @@ STATE_PLANE = LambertConic(
 
 PLACED_COLUMNS = ("row_seq", "boundary_id", *FINDING_COLUMNS, *COORDINATES, "neighborhood")
 
+_OUTLINE = ("boundary_id", "zipcode", "geometry")
 _VERTEX_PLACE = ("polygon_no", "ring_no", "vertex_no")
 
 
@@ -59,7 +61,7 @@ def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the boundary table that the GeoJSON files give, as the files state it."""
     folder = scratch_folder(spark)
     scanned = scan_boundary_files(read_table(spark, data_dir, "boundary_files"), f"{folder}/files")
-    vertices = boundary_vertices(write_parquet(scanned, f"{folder}/boundaries"))
+    vertices = boundary_vertices(write_parquet(scanned, f"{folder}/boundaries").select(*_OUTLINE))
     return vertices.select("boundary_id.*", *_VERTEX_PLACE, "zipcode", "x", "y")
 
 
@@ -76,6 +78,17 @@ def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return vertices.select("boundary_id", *_VERTEX_PLACE, "zipcode", *degrees)
 
 
+def reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex of the parcels in degrees, converted from the system that its file declares."""
+    vertices = boundary_vertices(_parcels(data_dir).load(spark).select(*_OUTLINE))
+    degrees = F.col("x").alias("longitude"), F.col("y").alias("latitude")
+    return vertices.select("boundary_id.*", *_VERTEX_PLACE, "zipcode", *degrees)
+
+
+def _parcels(data_dir: str) -> BoundarySource:
+    return BoundarySource(table_path(data_dir, "parcel_files"), skip_unknown_crs=True)
+
+
 def projected_zip_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's ZIP by boundaries that come in projected feet."""
     boundaries = BoundarySource(table_path(data_dir, "plane_areas"), STATE_PLANE).load(spark)
@@ -93,18 +106,24 @@ def neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary measures per named neighbourhood and quarter."""
     cleaned = cleaned_rows(spark, data_dir)
     grid = index_boundaries(read_table(spark, data_dir, "zip_areas"))
-    named = inspection_areas(cleaned, grid, "neighborhood")
-    located = roll_up(cleaned, ["score", "action"]).join(named, list(INSPECTION_KEY), "left")
+    located = located_inspections(cleaned, grid, "neighborhood", ["score", "action"])
     return area_summary(add_hygiene_index(located), "neighborhood", frequency="Q")
 
 
 def spatial_zip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary by the ZIPs that the GeoJSON boundaries assign."""
-    boundaries = BoundarySource(table_path(data_dir, "boundary_files")).load(spark)
-    grid = index_boundaries(boundaries.drop("properties"))
+    source, folder = BoundarySource(table_path(data_dir, "boundary_files")), scratch_folder(spark)
+    boundaries = source.load(spark, f"{folder}/boundary_files")
+    grid = index_boundaries(boundaries.select(*_OUTLINE))
     placed = assign_zips(cleaned_rows(spark, data_dir), grid)
     scored = add_hygiene_index(roll_up(placed, ["score", "action", "zipcode"]))
-    return write_summary(scored, f"{scratch_folder(spark)}/summary.parquet")
+    return write_summary(scored, f"{folder}/summary.parquet")
+
+
+def boundary_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly summaries by the neighbourhood, land use and floors of the parcel around each row."""
+    raw, attributes = read_table(spark, data_dir), ["neighborhood", "land_use", "floors"]
+    return summarize_by_attributes(raw, _parcels(data_dir), scratch_folder(spark), attributes)
 
 
 def boundary_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +133,7 @@ def boundary_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boundary with its ZIP's latest summary row and a colour class."""
-    areas, summary = read_table(spark, data_dir, "zip_areas"), monthly_summary(spark, data_dir)
+    areas, summary = read_table(spark, data_dir, "zip_areas"), last_month_summary(spark, data_dir)
     stored = write_map(areas, summary, f"{scratch_folder(spark)}/maps")
     return stored.select("boundary_id", *summary.columns, "color_class")
 
@@ -127,8 +146,8 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map table as one GeoJSON feature per line, with key facts read back from each."""
-    areas = read_table(spark, data_dir, "zip_areas").select("boundary_id", "zipcode", "geometry")
-    table = choropleth(areas, monthly_summary(spark, data_dir))
+    areas = read_table(spark, data_dir, "zip_areas").select(*_OUTLINE)
+    table = choropleth(areas, last_month_summary(spark, data_dir))
     path = f"{scratch_folder(spark)}/features"
     write_features(table, path)
     properties = table.select("boundary_id", "zipcode", "mean_hygiene_index").schema

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from kitchenscope.functions.columns import named
+from kitchenscope.functions.columns import free_names, named
 from kitchenscope.functions.geometry import map_vertices, point
 from kitchenscope.functions.text import normalize_zip
 from kitchenscope.sources.files import write_output
@@ -12,9 +12,12 @@ from kitchenscope.sources.files import write_output
 # The names under which boundary files state a ZIP, in order of preference.
 ZIP_ATTRIBUTES = ("ZIPCODE", "ZIP", "zip", "zipcode")
 
+# Names that mean something to the jobs; a property of such a name becomes `boundary_<name>`.
+_RESERVED = ("boundary_id", "crs", "geometry", "row_no", "row_seq", *ZIP_ATTRIBUTES)
+
 # Features and coordinates are first taken as JSON text, because their shapes vary within a file.
-_CRS = "struct<properties:struct<name:string>>"
-_COLLECTION = f"struct<type:string, crs:{_CRS}, features:array<string>>"
+_COLLECTION = "struct<type:string, crs:string, features:array<string>>"
+_CRS = "struct<type:string, properties:struct<name:string, code:string>>"
 _SHAPE = "struct<type:string, coordinates:string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,11 +31,20 @@ def _polygons(shape: Column) -> Column:
     return map_vertices(positions, lambda at: point(F.get(at, 0), F.get(at, 1)))
 
 
+def _declared_system(member: Column) -> Column:
+    """The name in a `crs` member of any known form; any other member stays as it is."""
+    parts = F.from_json(member, _CRS)
+    kind, stated = F.lower(parts["type"]), parts["properties"]
+    code = F.concat(F.lit("EPSG:"), stated["code"])
+    return F.coalesce(F.when(kind == "name", stated["name"]).when(kind == "epsg", code), member)
+
+
 def scan_features(files: DataFrame) -> DataFrame:
     """One row per feature, and one with a null `feature_no` for a file that has none.
 
     `readable` is false for a file that is no valid FeatureCollection; `geometry` is null for a
     feature that is no area; `crs` is the coordinate system that the file declares, if any.
+    `properties` holds every value as text, and `quoted` names those that the file gives as text.
     """
     # `from_json` ignores whatever follows a document, so the text is parsed inside a wrapper
     # whose end is reached only if nothing does.
@@ -45,45 +57,78 @@ def scan_features(files: DataFrame) -> DataFrame:
     listed = files.withColumn("parsed", parsed).select(
         *file_columns,
         features.isNotNull().alias("readable"),
-        document["crs"]["properties"]["name"].alias("crs"),
-        F.posexplode_outer(features).alias("feature_no", "feature"),
+        _declared_system(document["crs"]).alias("crs"),
+        features.alias("features"),
     )
+    each = F.posexplode_outer("features").alias("feature_no", "feature")
+    listed = listed.select(*listed.columns[:-1], each)
     # Keys of a map, unlike field names, tell ZIP from zip; a variant spells 418.0 as 418.
     feature = F.from_json("feature", f"properties map<string,variant>, geometry {_SHAPE}")
     properties = F.transform_values("feature.properties", lambda _, value: value.cast("string"))
-    return (
-        listed.withColumn("feature", feature)
-        .withColumns({"properties": properties, "geometry": _polygons(F.col("feature.geometry"))})
-        .drop("feature")
-    )
+    texts = F.map_filter("feature.properties", lambda _, v: F.schema_of_variant(v) == "STRING")
+    parts = {
+        "properties": properties,
+        "quoted": F.map_keys(texts),
+        "geometry": _polygons(F.col("feature.geometry")),
+    }
+    return listed.withColumn("feature", feature).withColumns(parts).drop("feature")
 
 
 def feature_boundaries(features: DataFrame, zip_property: str | None = None) -> DataFrame:
-    """The boundary table of scanned features; `boundary_id` pairs `file_id` and `feature_no`."""
+    """The boundary table of stored features, with every property as a column of its own.
+
+    `boundary_id` pairs `file_id` and `feature_no`. A property is a number or a boolean if it is
+    one in every feature, and otherwise text.
+    """
+    areas, values = features.where(F.col("geometry").isNotNull()), F.col("properties")
     names = [zip_property] if zip_property else ZIP_ATTRIBUTES
-    stated_zip = F.coalesce(*[F.col("properties")[name] for name in names])
-    return features.where(F.col("geometry").isNotNull()).select(
+    kinds = _property_types(areas)
+    columns = free_names(kinds, _RESERVED, "boundary_")
+    return areas.select(
         F.struct("file_id", "feature_no").alias("boundary_id"),
-        normalize_zip(stated_zip).alias("zipcode"),
-        "properties",
+        normalize_zip(F.coalesce(*[values[name] for name in names])).alias("zipcode"),
+        *[values[name].cast(kind).alias(columns[name]) for name, kind in kinds.items()],
         "crs",
         "geometry",
     )
 
 
-def file_report(features: DataFrame) -> DataFrame:
-    """Per file: `status` (ok, unreadable or no_geometry) and its kept and skipped features."""
-    kept = F.count("geometry")
-    status = F.when(~F.bool_and("readable"), "unreadable").when(kept == 0, "no_geometry")
+def _property_types(areas: DataFrame) -> dict[str, str]:
+    """The type of each property, by name: the schema of the columns to be."""
+    cells, value = areas.select("quoted", F.explode("properties")), F.col("value")
+    kind = (
+        F.when(F.array_contains("quoted", F.col("key")), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.try_cast("double").isNotNull(), "double")
+        .when(value.isNotNull(), "string")
+    )
+    seen = F.array_join(F.sort_array(F.collect_set(kind)), " ")
+    common = F.when(seen.isin("boolean", "bigint", "double"), seen)
+    common = common.when(seen == "bigint double", "double").otherwise("string")
+    return dict(sorted(cells.groupBy("key").agg(common).collect()))
+
+
+def file_report(features: DataFrame, is_unplaceable: Column | None = None) -> DataFrame:
+    """Per file: its `status` and its kept and skipped features.
+
+    The status is ok, unreadable, no_geometry or, where `is_unplaceable` holds, unknown_crs.
+    """
+    lost = F.lit(False) if is_unplaceable is None else is_unplaceable
+    kept = F.count_if(F.col("geometry").isNotNull() & ~lost)
+    status = F.when(~F.bool_and("readable"), "unreadable").when(F.bool_or(lost), "unknown_crs")
     return features.groupBy("file_id", "file_name").agg(
-        status.otherwise("ok").alias("status"),
+        status.when(kept == 0, "no_geometry").otherwise("ok").alias("status"),
         kept.alias("kept_features"),
         (F.count("feature_no") - kept).alias("skipped_features"),
     )
 
 
 def write_features(areas: DataFrame, path: str) -> None:
-    """Write one GeoJSON Feature per line, with every column but `geometry` as a property."""
+    """Write one GeoJSON Feature per line, with every column but `geometry` as a flat property.
+
+    A struct, such as the id of a scanned feature, becomes its values joined by slashes.
+    """
     positions = map_vertices(F.col("geometry"), lambda vertex: F.array(vertex.x, vertex.y))
 
     def shape(kind: str, coordinates: Column) -> Column:
@@ -95,12 +140,19 @@ def write_features(areas: DataFrame, path: str) -> None:
         .when(polygons > 1, shape("MultiPolygon", positions))
         .otherwise("null")
     )
-    attributes = F.struct(*[named(name) for name in areas.columns if name != "geometry"])
+    attributes = F.struct(*[_flat(field) for field in areas.schema if field.name != "geometry"])
     properties = F.to_json(attributes, {"ignoreNullFields": "false"})
     line = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry)
     write_output(areas.select(line), path, "text")
 
 
+def _flat(field: StructField) -> Column:
+    value = named(field.name)
+    if isinstance(field.dataType, StructType):
+        value = F.concat_ws("/", *[value[name].cast("string") for name in field.dataType.names])
+    return value.alias(field.name)
+
+
 def read_features(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
     """Read one feature per line: `properties`, `geometry_type`, `geometry` and the line itself."""
     layout = f"properties struct<{properties.toDDL()}>, geometry {_SHAPE}"

@@ -15,6 +15,7 @@ TABLES = (
     "zip_areas",
     "plane_areas",
     "boundary_files",
+    "parcel_files",
 )
 
 NEVER_NULL = {

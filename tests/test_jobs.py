@@ -17,12 +17,16 @@ from kitchenscope.queries.inputs import cleaned_rows, read_table
 from kitchenscope.schemas import RAW_ROWS
 from kitchenscope.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from tests.helpers import (
+    BOUNDARIES,
     arrow_table,
     assert_same_rows,
+    boundary,
+    box,
     load_table,
     numbered,
     raw_rows,
     run_sql,
+    save_table,
     spark_settings,
     summary_of_placed_rows,
     tuples_of,
@@ -111,6 +115,15 @@ def test_a_restart_keeps_finished_stages(spark, small_data, boundaries, tmp_path
     assert kept == [True, True, False, False]
 
 
+def test_loaded_rows_are_counted_once_where_boundaries_overlap(spark, tmp_path, either_size):
+    areas = [boundary(n, "1", [box(0, 0, 2 + n, 2)]) for n in range(3)]
+    source = BoundarySource(save_table(tmp_path, "areas", areas, BOUNDARIES))
+    raw = raw_rows(spark, [{"longitude": x, "latitude": "1"} for x in ("1", "1", "3.5", "9", None)])
+    for rows, counts in (raw, (5, 9)), (raw_rows(spark, []), (0, 0)):
+        result = write_cleaned(rows, f"{tmp_path}/cleaned", source)
+        assert (result.rows_loaded, result.table.count()) == counts
+
+
 def test_cleaning_keeps_stated_zips_when_it_cannot_place_rows(
     spark, small_data, boundaries, tmp_path, caplog
 ):

@@ -6,9 +6,12 @@ import pytest
 
 from kitchenscope.operators.cleaning import clean
 from kitchenscope.operators.history import roll_up
-from kitchenscope.operators.spatial import assign_zips, index_boundaries
+from kitchenscope.operators.skew import drop_repeats
+from kitchenscope.operators.spatial import assign_zips, index_boundaries, located_inspections
 from kitchenscope.queries import areas, findings
 from kitchenscope.queries.inputs import read_table
+from kitchenscope.schemas import RAW_ROWS
+from kitchenscope.streaming.runtime import arriving_files
 
 
 @pytest.fixture
@@ -60,3 +63,17 @@ def test_a_large_index_is_joined_by_a_salted_shuffle(
 )
 def test_top_lists_are_cut_before_their_shuffle(spark, small_data, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_data)))
+
+
+def test_locating_inspections_scans_and_shuffles_the_rows_once(spark, small_data, cleaned, plan_of):
+    grid = index_boundaries(read_table(spark, small_data, "zip_areas"))
+    plan = plan_of(located_inspections(cleaned, grid, "neighborhood", ["score"]))
+    assert steps(plan).count("Exchange") == plan.count("ReadSchema: struct<row_seq") == 1
+
+
+def test_streams_spread_their_hot_keys(spark, small_data, plan_of, as_if_huge):
+    stream = clean(arriving_files(spark, f"{small_data}/inspection_rows*", RAW_ROWS))
+    grid = index_boundaries(read_table(spark, small_data, "zip_areas"))
+    assert re.search(r"hashpartitioning\(_band.*_salt", plan_of(assign_zips(stream, grid)))
+    found = steps(plan_of(drop_repeats(stream, ["camis"])))
+    assert found.index("MapInArrow") < found.index("Exchange")
