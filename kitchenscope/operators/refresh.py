@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitchenscope.functions.dates import timestamp_of
 from kitchenscope.operators.history import INSPECTION_VALUES, roll_up
 from kitchenscope.operators.ordered import top_per_group
-from kitchenscope.operators.skew import fits_broadcast
+from kitchenscope.operators.skew import drop_repeats, fits_broadcast
 from kitchenscope.schemas import INSPECTION_KEY, require_columns
 from kitchenscope.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def delivered_once(pulled: DataFrame) -> DataFrame:
     """The rows of pulls without second deliveries, and with `pulled_at` as a timestamp."""
     require_columns(pulled, ["row_seq", "pulled_at"], "a pull")
     typed = pulled.withColumn("pulled_at", timestamp_of(pulled, "pulled_at"))
-    return typed.dropDuplicates(["row_seq"])
+    return drop_repeats(typed, ["row_seq"])
 
 
 def roll_up_pulls(cleaned: DataFrame, values: Sequence[str] = INSPECTION_VALUES) -> DataFrame:

@@ -72,8 +72,8 @@ def store_history(
 def merge_history(pulled: DataFrame, table: KeyedTable, weights: Weights = DEFAULT_WEIGHTS) -> None:
     """Update a scored history from cleaned pulls, to the same rows as a rebuild would give.
 
-    Only establishments in the pulls are put in sequence again. Other inspections are written
-    again only if their index moves, which takes a new extreme or a new median.
+    Only establishments in the pulls are put in sequence again. Only if the index of others moves,
+    which takes a new extreme or a new median, is the whole table written anew.
     """
     with scratch_scope(table.spark):
         stored = table.read()
@@ -81,9 +81,32 @@ def merge_history(pulled: DataFrame, table: KeyedTable, weights: Weights = DEFAU
         revised = materialize(revise_history(stored, restated))
         revised_keys = revised.select(*INSPECTION_KEY)
         untouched = join_changes(stored, revised_keys, INSPECTION_KEY, "left_anti")
-        merged = untouched.withColumn("_old_index", F.struct(*INDEX_COLUMNS)).unionByName(
-            revised, allowMissingColumns=True
-        )
+        merged = untouched.unionByName(revised, allowMissingColumns=True)
         scale = fit_scale(materialize(merged.select(*COMPONENTS)), weights)
-        is_unchanged = F.struct(*INDEX_COLUMNS).eqNullSafe(F.col("_old_index"))
-        table.put(scale.apply(merged).where(~is_unchanged).drop("_old_index"))
+        rescored = scale.apply(untouched.withColumn("_old_index", F.struct(*INDEX_COLUMNS)))
+        if rescored.where(F.struct(*INDEX_COLUMNS) != F.col("_old_index")).isEmpty():
+            table.put(scale.apply(revised).select(*stored.columns))
+        else:
+            table.replace(scale.apply(merged))
+
+
+def delivery_account(base: DataFrame, pulled: DataFrame, table: KeyedTable) -> DataFrame:
+    """Per delivery to a table of rows: how many it brought, and how many all the files still hold.
+
+    No replacement rule is applied to the files, so this shows whether a purge left anything over.
+    """
+    delivery = F.struct("source", "pulled_at").alias("delivery")
+    deliveries = _keyed_rows(_never_pulled(base), "base").select(delivery)
+    deliveries = deliveries.union(_keyed_rows(delivered_once(pulled), "refresh").select(delivery))
+    files = table.spark.read.parquet(table.path, recursiveFileLookup=True)
+    kept = files.groupBy(delivery).agg(
+        F.count("*").alias("kept_rows"), F.count_distinct(*INSPECTION_KEY).alias("kept_inspections")
+    )
+    account = deliveries.groupBy("delivery").count().join(kept, "delivery", "left").fillna(0)
+    return account.select(
+        "delivery.*",
+        F.col("count").alias("delivered_rows"),
+        "kept_rows",
+        "kept_inspections",
+        (F.col("count") - F.col("kept_rows")).alias("replaced_rows"),
+    )

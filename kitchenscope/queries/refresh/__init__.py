@@ -3,24 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenscope.operators.refresh import compare_statements
+from kitchenscope.plans.analysis import analyze
+from kitchenscope.plans.boundaries import BoundarySource
 from kitchenscope.plans.refresh import (
+    delivery_account,
     merge_history,
     merge_rows,
     refreshable_table,
     store_history,
     store_rows,
 )
-from kitchenscope.queries.inputs import cleaned_rows
+from kitchenscope.queries.inputs import cleaned_rows, table_path
 from kitchenscope.schemas import FINDING_COLUMNS
+from kitchenscope.sources.keyed_table import KeyedTable, read_stored
 from kitchenscope.sources.scratch import scratch_folder
 
 
-def upsert_refreshed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cleaned rows after the pulls have been merged into them."""
+def _merged_rows(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = refreshable_table(spark, scratch_folder(spark))
     store_rows(cleaned_rows(spark, data_dir), table)
     merge_rows(cleaned_rows(spark, data_dir, "refresh_rows"), table)
-    return table.read().select("source", "row_seq", "pulled_at", *FINDING_COLUMNS)
+    return table
+
+
+def upsert_refreshed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cleaned rows after the pulls have been merged into them."""
+    merged = _merged_rows(spark, data_dir).read()
+    return merged.select("source", "row_seq", "pulled_at", *FINDING_COLUMNS)
+
+
+def refreshed_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the pulls, renew all results from the stored table, and report on each."""
+    cleaned = read_stored(spark, _merged_rows(spark, data_dir).path)
+    boundaries = BoundarySource(table_path(data_dir, "zip_areas"))
+    return analyze(cleaned, scratch_folder(spark), boundaries)
+
+
+def purge_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the pulls, remove what they replaced, and tell what is left of each delivery."""
+    table = _merged_rows(spark, data_dir)
+    table.purge()
+    pulled = cleaned_rows(spark, data_dir, "refresh_rows")
+    return delivery_account(cleaned_rows(spark, data_dir), pulled, table)
 
 
 def refresh_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ nothing that a reader may be using is ever altered. A table has one writer at a
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
 from kitchenscope.operators.skew import join_changes, salted_join
-from kitchenscope.sources.files import exists, matching_paths
+from kitchenscope.schemas import INSPECTION_KEY
+from kitchenscope.sources.files import exists, locate, matching_paths, read_json, write_json
 
 # Reading slows with every folder of changes, so after this many they are folded into a full one.
 MAX_CHANGE_FOLDERS = 16
 
 _FOLDERS = "[0-9]*-{full,changes}"
+_KEYS_FILE = "_keys.json"
 
 
 @dataclass(frozen=True)
@@ -28,13 +30,16 @@ class KeyedTable:
     """A table in which later writes replace all earlier rows that have the same non-null `keys`.
 
     Given a `version` column, a key keeps the rows of its highest version instead, whichever came
-    first; a null version is the lowest.
+    first; a null version is the lowest. Given a `partition` column, which must follow from the key,
+    a read that is narrowed to some of its values opens only their files.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     version: str | None = None
+    partition: str | None = None
+    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
@@ -87,6 +92,20 @@ class KeyedTable:
         older = [path for path in self._all_folders() if live and _number(path) < _number(live[-1])]
         return [path for path in older if path not in live]
 
+    def purge(self) -> list[str]:
+        """Fold all changes into one folder, and return the superseded folders that are left.
+
+        Those that this very object wrote are removed. Those of earlier runs are only listed, as
+        someone may still be reading them. A purge that stops halfway can simply be run again.
+        """
+        if len(self._live_folders()) != 1:
+            self.replace(self.read())
+        for folder in self.obsolete_folders():
+            if _number(folder) in self._written:
+                file_system, location = locate(self.spark, folder)
+                file_system.delete(location, True)
+        return self.obsolete_folders()
+
     def _all_folders(self) -> list[str]:
         return matching_paths(self.spark, f"{self.path}/{_FOLDERS}")
 
@@ -105,11 +124,30 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max(map(_number, self._all_folders()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}"
-        rows.write.parquet(folder)
+        if not self.exists():
+            write_json(self.spark, f"{self.path}/{_KEYS_FILE}", list(self.keys))
+        # Without rows, a partitioned write would leave no file to tell the columns.
+        if self.partition and not rows.isEmpty():
+            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        self._written.add(number)
         if not exists(self.spark, f"{folder}/_SUCCESS"):
             raise InputError("keyed tables need an output committer that writes _SUCCESS markers")
 
 
+def stored_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table at `path`, with the keys under which it was written."""
+    return KeyedTable(spark, path, read_json(spark, f"{path}/{_KEYS_FILE}") or INSPECTION_KEY)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a Parquet table, be it plain or keyed."""
+    if exists(spark, f"{path}/{_FOLDERS}/_SUCCESS"):
+        return stored_table(spark, path).read()
+    return spark.read.parquet(path)
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("/")[2].partition("-")[0])
 

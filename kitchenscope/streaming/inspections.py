@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kitchenscope.functions.dates import period_start
+from kitchenscope.functions.dates import month_number
 from kitchenscope.operators.establishments import current_status
 from kitchenscope.operators.history import add_sequence, revise_history, roll_up
-from kitchenscope.operators.scoring import DEFAULT_WEIGHTS, IndexScale, Weights, fit_scale
+from kitchenscope.operators.scoring import (
+    COMPONENTS,
+    DEFAULT_WEIGHTS,
+    IndexScale,
+    Weights,
+    fit_scale,
+)
 from kitchenscope.operators.skew import join_changes
 from kitchenscope.operators.summaries import area_summary
 from kitchenscope.schemas import INSPECTION_KEY
@@ -34,7 +40,7 @@ def status_table(spark: SparkSession, job: StreamJob) -> KeyedTable:
 
 def summary_table(spark: SparkSession, job: StreamJob) -> KeyedTable:
     """The table that `keep_summary` maintains."""
-    return KeyedTable(spark, f"{job.folder}/summary", ["zipcode", "period"])
+    return KeyedTable(spark, f"{job.folder}/summary", ["period"])
 
 
 def _inspections_table(spark: SparkSession, job: StreamJob) -> KeyedTable:
@@ -80,28 +86,29 @@ def keep_summary(
 ) -> StreamingQuery:
     """Publish the exact monthly ZIP summary after each batch.
 
-    Only the months that a batch touches are summarised again, unless it moves the index's scale
-    and with it every month.
+    Inspections are stored by month, and the index's scale follows from each month's tallies. So a
+    batch reads and writes only the months that it touches, unless it moves the scale.
     """
     spark, scale_path = cleaned.sparkSession, f"{job.folder}/scale.json"
-    inspections, summary = _inspections_table(spark, job), summary_table(spark, job)
-    month = period_start(F.col("inspection_date")).alias("period")
+    inspections = KeyedTable(spark, f"{job.folder}/inspections", INSPECTION_KEY, partition="month")
+    tallies = KeyedTable(spark, f"{job.folder}/tallies", ["month"])
+    summary = summary_table(spark, job)
 
     def update(changed: DataFrame, _: int) -> None:
+        changed = changed.withColumn("month", month_number(F.col("inspection_date")))
         inspections.upsert(changed)
-        stored = inspections.read()
-        scale = fit_scale(stored, weights)
+        # Four-digit years have fewer than 120,000 months.
+        months = changed.agg(F.collect_set("month")).first()[0]
+        touched = materialize(inspections.read(lambda rows: rows.where(rows.month.isin(months))))
+        tallies.upsert(touched.groupBy("month", *COMPONENTS).count())
+        scale = fit_scale(tallies.read(), weights, times="count")
         if scale == IndexScale.load(spark, scale_path):
-            # Four-digit years have fewer than 120,000 months, so these can always be broadcast.
-            months = F.broadcast(changed.select(month).distinct())
-            touched = materialize(stored.select("*", month).join(months, "period", "left_semi"))
-            others = summary.read().join(months, "period", "left_anti")
-            rows = area_summary(scale.apply(touched)).unionByName(others)
-        else:
-            # Until the new summary is whole, no scale vouches for the stored one.
-            write_json(spark, scale_path, None)
-            rows = area_summary(scale.apply(stored))
-        summary.replace(rows)
+            # An inspection never loses its ZIP, so a month that had rows has rows to replace them.
+            summary.upsert(area_summary(scale.apply(touched)))
+            return
+        # Until the new summary is whole, no scale vouches for the stored one.
+        write_json(spark, scale_path, None)
+        summary.replace(area_summary(scale.apply(inspections.read())))
         scale.save(spark, scale_path)
 
     return job.for_each_batch(roll_up(cleaned, ["score", "action", "zipcode"]), update)

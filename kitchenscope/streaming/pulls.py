@@ -14,6 +14,7 @@ from kitchenscope.operators.scoring import (
     Weights,
     fit_scale,
 )
+from kitchenscope.operators.skew import drop_repeats
 from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.keyed_table import KeyedTable
 from kitchenscope.sources.scratch import materialize, scratch_scope
@@ -25,7 +26,7 @@ def raise_closure_alerts(pulled: DataFrame, job: StreamJob) -> StreamingQuery:
     key = list(INSPECTION_KEY)
     triggers = pulled.where(is_closure(F.col("action"))).dropna(subset=key)
     alerts = triggers.select(*key, F.col("row_seq").alias("trigger_row_seq"), "zipcode")
-    return job.append_to(alerts.dropDuplicates(key), "alerts")
+    return job.append_to(drop_repeats(alerts, key), "alerts")
 
 
 def frozen_scale(baseline: DataFrame, path: str, weights: Weights = DEFAULT_WEIGHTS) -> IndexScale:

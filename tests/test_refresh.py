@@ -1,11 +1,13 @@
 """Keyed tables, and merging pulls into them in any order, twice, or after a failure."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from kitchenscope.cli import main
 from kitchenscope.errors import InputError
 from kitchenscope.operators.cleaning import clean
 from kitchenscope.plans.refresh import (
@@ -16,11 +18,12 @@ from kitchenscope.plans.refresh import (
     store_rows,
 )
 from kitchenscope.queries.inputs import cleaned_rows
+from kitchenscope.queries.refresh import purge_replaced_rows
 from kitchenscope.schemas import PULLED_ROWS
 from kitchenscope.sources import keyed_table
 from kitchenscope.sources.files import small_table
-from kitchenscope.sources.keyed_table import KeyedTable
-from tests.helpers import assert_same_rows, at, raw_rows, run_sql, tuples_of
+from kitchenscope.sources.keyed_table import KeyedTable, read_stored, stored_table
+from tests.helpers import assert_same_rows, at, raw_rows, rows_of, run_sql, tuples_of
 
 
 @pytest.fixture
@@ -107,3 +110,40 @@ def test_a_late_inspection_rewrites_only_what_it_moves(spark, tmp_path):
         ("a", 2, 31),
         ("a", 3, 29),
     ]
+    extreme = {**visit("c", 1, "99"), "pulled_at": at("2025-01-16")}
+    merge_history(clean(raw_rows(spark, [extreme], PULLED_ROWS)), table)
+    assert spark.read.parquet(f"{tmp_path}/000003-full").count() == 5
+
+
+def test_the_analysis_of_a_refreshed_table_equals_a_rebuild(spark, small_data, tmp_path):
+    for line in (
+        f"clean --in {small_data}/inspection_rows.parquet --out {tmp_path}/base",
+        f"refresh-rows --base {tmp_path}/base --in {small_data}/refresh_rows.parquet"
+        f" --out {tmp_path}/merged",
+        f"analyze --in {tmp_path}/merged --out {tmp_path}/results",
+    ):
+        assert main(line.split()) == 0
+    history = spark.read.parquet(f"{tmp_path}/results/establishment_history.parquet")
+    assert_same_rows(history, run_sql("refresh_scored_history", small_data))
+
+
+def test_a_purge_removes_its_own_folders_and_lists_older_ones(spark, tmp_path, rows, capsys):
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows(("a", 1), ("b", 1)))
+    table = stored_table(spark, str(tmp_path))
+    table.upsert(rows(("a", 2)))
+    for _ in range(2):
+        assert [Path(folder).name for folder in table.purge()] == ["000001-full"]
+        assert sorted(path.name for path in tmp_path.glob("0*")) == ["000001-full", "000003-full"]
+        assert tuples_of(read_stored(spark, str(tmp_path))) == [("a", 2), ("b", 1)]
+    assert main(["compact", "--in", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.strip().endswith("/000001-full")
+
+
+def test_after_a_purge_the_files_hold_just_the_surviving_rows(spark, odd_data):
+    surviving = run_sql("upsert_refreshed_rows", odd_data)
+    found = rows_of(purge_replaced_rows(spark, odd_data))
+    kept = Counter({row["pulled_at"]: row["kept_rows"] for row in found})
+    assert kept == Counter(row["pulled_at"] for row in surviving)
+    inspections = {(row["camis"], row["inspection_date"]) for row in surviving}
+    assert sum(row["kept_inspections"] for row in found) == len(inspections)
+    assert sum(row["replaced_rows"] for row in found) > 0

@@ -93,7 +93,7 @@ def test_an_empty_answer_replaces_records_whenever_they_arrive(spark, job, deliv
     assert tuples_of(spark.read.parquet(f"{job.folder}/failures"), "page_id") == [(4,)]
 
 
-def test_cleaning(spark, odd_data, job, replay):
+def test_cleaning(spark, odd_data, job, replay, either_size):
     areas = read_table(spark, odd_data, "zip_areas")
     rows = load_table(odd_data, "inspection_rows")
     replay(lambda stream: landing.clean_arrivals(stream, job, areas), RAW_ROWS, rows)
@@ -144,6 +144,20 @@ def test_the_summary_is_right_after_every_batch(spark, job, deliver):
         assert_same_rows(inspections.summary_table(spark, job).read(), expected)
 
 
+def test_a_batch_that_keeps_the_scale_touches_only_its_months(spark, job, deliver):
+    def start(stream):
+        return inspections.keep_summary(clean(stream), job)
+
+    deliver(start, RAW_ROWS, [visit(n, n, zipcode="1", score=f"{n}0") for n in (1, 2, 3)])
+    # Made-up damage: reading March's inspections would now fail the job.
+    [march] = Path(job.folder).glob(f"inspections/*/month={2024 * 12 + 3}/*.parquet")
+    march.write_bytes(b"x" * march.stat().st_size)
+    deliver(start, RAW_ROWS, [{**visit(9, 2, zipcode="1", score="20"), "camis": "2"}])
+    written = spark.read.parquet(f"{job.folder}/summary/000002-changes")
+    assert tuples_of(written, "period", "inspections") == [(at("2024-02-01"), 2)]
+    assert inspections.summary_table(spark, job).read().count() == 3
+
+
 def test_alerts(spark, odd_data, job, replay):
     rows = load_table(odd_data, "refresh_rows")
     replay(lambda stream: pulls.raise_closure_alerts(clean(stream), job), PULLED_ROWS, rows)
