@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kitchenscope.functions.dates import days_between, is_placeholder
 from kitchenscope.functions.text import is_closure, is_letter_grade
 from kitchenscope.operators.history import add_sequence
-from kitchenscope.operators.ordered import scan_inspections, total_before
+from kitchenscope.operators.ordered import last_before, scan_inspections, total_before
 from kitchenscope.operators.quantiles import exact_quantiles
 from kitchenscope.sources.scratch import materialize
 
@@ -17,6 +17,25 @@ def reinspections(inspections: DataFrame, *previous: str) -> DataFrame:
     return sequenced.where(~is_placeholder(F.col("prev_inspection_date")))
 
 
+def index_changes(scored: DataFrame) -> DataFrame:
+    """One row per three real inspections in a row, for a model in first differences.
+
+    `hygiene_index`, `prev_hygiene_index` and `days_since_prev` hold their change from the second
+    inspection to the third. `earliest_index` and `earlier_gap` precede the second one's result.
+    """
+    levels = ["hygiene_index", "prev_hygiene_index", "days_since_prev"]
+    pairs = reinspections(scored.dropna(subset=["hygiene_index"]), "hygiene_index")
+    pairs = materialize(pairs.select("camis", "inspection_date", *levels))
+    triples = scan_inspections(pairs, before=last_before(F.struct(*levels)))
+    before = F.col("before")
+    return triples.where(before.isNotNull()).select(
+        "camis",
+        *[(F.col(name) - before[name]).alias(name) for name in levels],
+        before["prev_hygiene_index"].alias("earliest_index"),
+        before["days_since_prev"].alias("earlier_gap"),
+    )
+
+
 def waiting_times(inspections: DataFrame) -> DataFrame:
     """Days until the next inspection, per ZIP and the grade given before the wait."""
     waits = materialize(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from kitchenscope.errors import InputError
 from kitchenscope.models.dummies import hc3_coefficients
 from kitchenscope.models.fixed_effects import fit_within
+from kitchenscope.models.instrumented import InstrumentedModel, fit_instrumented
 from kitchenscope.models.panel import HYGIENE_TREND, Panel
 from kitchenscope.models.saved import save_model
 from kitchenscope.operators.centroid import land_centroid
@@ -54,6 +55,12 @@ def write_model(
         return write_parquet(coefficients, f"{folder}/coefficients")
 
 
+def write_instrumented_model(table: DataFrame, folder: str, model: InstrumentedModel) -> DataFrame:
+    """Fit an instrumental-variable model and write its `coefficients`."""
+    with scratch_scope(table.sparkSession):
+        return write_parquet(fit_instrumented(table, model), f"{folder}/coefficients")
+
+
 def write_map(
     boundaries: DataFrame,
     summary: DataFrame,

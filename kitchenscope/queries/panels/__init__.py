@@ -7,12 +7,13 @@ from kitchenscope.models.bootstrap import bootstrap_errors
 from kitchenscope.models.dummies import compare_covariances, sparse_design
 from kitchenscope.models.fixed_effects import fit_within
 from kitchenscope.models.grouped import fit_by_group
+from kitchenscope.models.instrumented import InstrumentedModel
 from kitchenscope.models.panel import HYGIENE_TREND, Panel, demean, input_problems, split_variation
 from kitchenscope.models.saved import predict, save_model
 from kitchenscope.models.two_way import fit_two_way
-from kitchenscope.operators.establishments import reinspections
+from kitchenscope.operators.establishments import index_changes, reinspections
 from kitchenscope.operators.history import add_sequence
-from kitchenscope.plans.outputs import write_model
+from kitchenscope.plans.outputs import write_instrumented_model, write_model
 from kitchenscope.queries.inputs import read_table, scored_inspections
 from kitchenscope.sources.scratch import materialize, scratch_folder
 
@@ -22,6 +23,11 @@ AUDIT_MODEL = Panel(
     time="visit_time",
 )
 GAP_MODEL = Panel("hygiene_index", ("days_since_prev", "prev_hygiene_index"))
+PERSISTENCE_MODEL = InstrumentedModel(
+    outcome="hygiene_index",
+    regressors=("prev_hygiene_index", "days_since_prev"),
+    instruments=("earliest_index", "earlier_gap"),
+)
 
 
 def _audits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,12 @@ def inspection_gap_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_within(repeats, GAP_MODEL).coefficients()
 
 
+def instrumented_panel_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hygiene persists and responds to waiting, given that bad results shorten the wait."""
+    changes = index_changes(scored_inspections(spark, data_dir))
+    return write_instrumented_model(changes, f"{scratch_folder(spark)}/models", PERSISTENCE_MODEL)
+
+
 def panel_input_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The audit cells that a fit would drop or a strict conversion would reject."""
     return input_problems(_audits(spark, data_dir), AUDIT_MODEL, "audit_id", strict)
