@@ -5,17 +5,19 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kitchenscope.errors import InputError, KitchenscopeError
 from kitchenscope.functions.dates import FREQUENCIES
 from kitchenscope.functions.text import CRITICAL_KEYWORDS, MISSING_MARKERS
 from kitchenscope.models import saved
+from kitchenscope.models.instrumented import InstrumentedModel
 from kitchenscope.models.panel import HYGIENE_TREND, Panel
 from kitchenscope.operators.cleaning import CleaningRules, clean
 from kitchenscope.operators.scoring import Weights
 from kitchenscope.plans import cleaning, history, learning, outputs, refresh
 from kitchenscope.plans.analysis import analyze
+from kitchenscope.plans.attributes import summarize_by_attributes
 from kitchenscope.plans.boundaries import BoundarySource, import_boundaries, load_if_present
 from kitchenscope.plans.download import download
 from kitchenscope.plans.end_to_end import feed_to_summary
@@ -25,6 +27,7 @@ from kitchenscope.session import start_session
 from kitchenscope.sources.csv_files import read_raw
 from kitchenscope.sources.feed import DEFAULT_PAGE_SIZE, Endpoint, Pull, feed_responses
 from kitchenscope.sources.files import lies_in, write_parquet
+from kitchenscope.sources.keyed_table import read_stored, stored_table
 from kitchenscope.streaming import inspections, landing, pulls
 from kitchenscope.streaming.runtime import StreamJob, arriving_files
 
@@ -54,9 +57,12 @@ _OPTIONS = {
     "--keywords": {"nargs": "+", "default": CRITICAL_KEYWORDS, "help": "what counts as critical"},
     "--missing-markers": {"nargs": "*", "default": MISSING_MARKERS, "help": "texts read as null"},
     "--date-formats": {"nargs": "+", "default": (), "help": "further Spark datetime patterns"},
+    "--single-line": {"action": "store_true", "help": "no CSV cell spans lines; split large files"},
     "--boundaries": {"help": "GeoJSON files or a Parquet table of ZIP areas"},
     "--crs": {"help": "EPSG code or PROJ string of boundaries that declare none"},
     "--boundary-zip": {"help": "the boundaries' ZIP attribute, if it has an unusual name"},
+    "--skip-unknown-crs": {"action": "store_true", "help": "report such files instead of failing"},
+    "--attributes": {"nargs": "+", "required": True, "help": "boundary attributes to summarise by"},
     "--weights": {"nargs": 3, "type": float, "default": (), "help": "of score, critical, count"},
     "--entity": {"default": "camis", "help": "column that identifies an establishment"},
     "--date": {"default": "inspection_date", "help": "column that holds the time"},
@@ -66,6 +72,7 @@ _OPTIONS = {
     "--frequency": {"default": "M", "choices": list(FREQUENCIES)},
     "--outcome": {"default": HYGIENE_TREND.outcome},
     "--regressors": {"nargs": "+", "default": HYGIENE_TREND.regressors},
+    "--instruments": {"nargs": "+", "required": True, "help": "one for each regressor"},
     "--errors": {"default": "clustered", "choices": outputs.ERROR_KINDS},
     "--save-effects": {"action": "store_true", "help": "also save what `predict` needs"},
     "--models": {"required": True, "help": "folder of saved models"},
@@ -85,8 +92,10 @@ _OPTIONS = {
 _TO_TABLE = ("--in", "--out")
 _TO_FOLDER = ("--in", "--out FOLDER")
 _FEED = ("--feed", "--out FOLDER", "--page-size", "--parallel-requests", "--max-rows")
-_RULES = ("--keywords", "--missing-markers", "--date-formats")
-_AREAS = ("--boundaries", "--crs", "--boundary-zip")
+_CELL_RULES = ("--keywords", "--missing-markers", "--date-formats")
+_RULES = (*_CELL_RULES, "--single-line")
+_AREA_FILES = ("--crs", "--boundary-zip", "--skip-unknown-crs")
+_AREAS = ("--boundaries", *_AREA_FILES)
 _PANEL = ("--outcome", "--regressors", "--entity", "--date")
 _STREAM = (*_TO_FOLDER, "--format", "--interval", "--files-per-batch")
 
@@ -112,8 +121,18 @@ def _rules(args: Namespace) -> CleaningRules:
     return CleaningRules(args.missing_markers, args.keywords, args.date_formats)
 
 
-def _boundaries(args: Namespace) -> BoundarySource | None:
-    return BoundarySource(args.boundaries, args.crs, args.boundary_zip) if args.boundaries else None
+def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_raw(spark, args.source, not args.single_line)
+
+
+def _arrivals(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
+    settings = args.format, args.files_per_batch, not args.single_line
+    return arriving_files(spark, args.source, layout, *settings)
+
+
+def _boundaries(args: Namespace, path: str | None = None) -> BoundarySource | None:
+    path, settings = path or args.boundaries, (args.crs, args.boundary_zip, args.skip_unknown_crs)
+    return BoundarySource(path, *settings) if path else None
 
 
 def _panel(args: Namespace) -> Panel:
@@ -131,10 +150,10 @@ def _download(spark: SparkSession, args: Namespace) -> None:
 @_command("clean", *_TO_TABLE, *_AREAS, *_RULES)
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean raw CSV rows, optionally placing them in ZIP boundaries."""
-    cleaning.write_cleaned(read_raw(spark, args.source), args.out, _boundaries(args), _rules(args))
+    cleaning.write_cleaned(_raw(spark, args), args.out, _boundaries(args), _rules(args))
 
 
-@_command("clean-exports", *_TO_TABLE, *_RULES)
+@_command("clean-exports", *_TO_TABLE, *_CELL_RULES)
 def _clean_exports(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of CSV files whose headers differ."""
     cleaning.write_cleaned_exports(spark, args.source, args.out, _rules(args))
@@ -143,53 +162,60 @@ def _clean_exports(spark: SparkSession, args: Namespace) -> None:
 @_command("quarantine", *_TO_TABLE, *_RULES)
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the raw rows that the analysis would drop."""
-    cleaning.write_quarantine(read_raw(spark, args.source), args.out, _rules(args))
+    cleaning.write_quarantine(_raw(spark, args), args.out, _rules(args))
 
 
-@_command("boundaries", *_TO_FOLDER, "--crs", "--boundary-zip")
+@_command("boundaries", *_TO_FOLDER, *_AREA_FILES)
 def _import_boundaries(spark: SparkSession, args: Namespace) -> None:
     """Turn GeoJSON or projected areas into a boundary table in degrees."""
-    import_boundaries(spark, BoundarySource(args.source, args.crs, args.boundary_zip), args.out)
+    import_boundaries(spark, _boundaries(args, args.source), args.out)
 
 
 @_command("history", *_TO_TABLE, "--weights", "--entity", "--date", "--carry")
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Build the scored history of a cleaned table."""
-    cleaned, weights = spark.read.parquet(args.source), Weights(*args.weights)
+    cleaned, weights = read_stored(spark, args.source), Weights(*args.weights)
     history.write_history(cleaned, args.out, weights, args.entity, args.date, args.carry)
 
 
 @_command("backfill", *_TO_TABLE, "--archive", "--weights")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build one scored history of a cleaned feed and a cleaned archive."""
-    feed, archive = spark.read.parquet(args.source), spark.read.parquet(args.archive)
+    feed, archive = read_stored(spark, args.source), read_stored(spark, args.archive)
     history.write_backfilled_history(feed, archive, args.out, Weights(*args.weights))
 
 
 @_command("scale", *_TO_FOLDER, "--weights")
 def _scale(spark: SparkSession, args: Namespace) -> None:
     """Publish the statistics behind the index of a cleaned table."""
-    history.publish_scale(spark.read.parquet(args.source), args.out, Weights(*args.weights))
+    history.publish_scale(read_stored(spark, args.source), args.out, Weights(*args.weights))
 
 
 @_command("summary", *_TO_TABLE, "--area", "--date", "--frequency")
 def _summary(spark: SparkSession, args: Namespace) -> None:
     """Summarise a scored history per area and period."""
-    scored = spark.read.parquet(args.source)
+    scored = read_stored(spark, args.source)
     outputs.write_summary(scored, args.out, args.area, args.date, args.frequency)
 
 
 @_command("model", *_TO_FOLDER, *_PANEL, "--errors", "--save-effects")
 def _model(spark: SparkSession, args: Namespace) -> None:
     """Fit entity fixed effects to a scored history or any other panel."""
-    table = spark.read.parquet(args.source)
+    table = read_stored(spark, args.source)
     outputs.write_model(table, args.out, _panel(args), args.errors, args.save_effects).show()
 
 
+@_command("instrumented", *_TO_FOLDER, "--outcome", "--regressors", "--instruments", "--entity")
+def _instrumented(spark: SparkSession, args: Namespace) -> None:
+    """Fit an instrumental-variable model to any table, with errors clustered by entity."""
+    model = InstrumentedModel(args.outcome, args.regressors, args.instruments, args.entity)
+    outputs.write_instrumented_model(read_stored(spark, args.source), args.out, model).show()
+
+
 @_command("predict", *_TO_TABLE, "--models")
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Apply a model that was saved with `model --save-effects`."""
-    write_parquet(saved.predict(spark.read.parquet(args.source), args.models), args.out)
+    write_parquet(saved.predict(read_stored(spark, args.source), args.models), args.out)
 
 
 @_command("map", *_TO_FOLDER, *_AREAS, "--area", "--measure")
@@ -197,7 +223,8 @@ def _map(spark: SparkSession, args: Namespace) -> None:
     """Write the map table, GeoJSON features and map centre for a summary."""
     if not args.boundaries:
         raise InputError("a map needs --boundaries")
-    areas, summary = _boundaries(args).load(spark), spark.read.parquet(args.source)
+    areas = _boundaries(args).load(spark, f"{args.out}/boundary_files")
+    summary = read_stored(spark, args.source)
     table = outputs.write_map(areas, summary, args.out, args.measure, summary_zip=args.area)
     outputs.write_web_map(table, args.out)
 
@@ -205,17 +232,26 @@ def _map(spark: SparkSession, args: Namespace) -> None:
 @_command("series", *_TO_FOLDER, "--zipcode", "--measure")
 def _series(spark: SparkSession, args: Namespace) -> None:
     """Write one ZIP's time series from a summary."""
-    outputs.write_series(spark.read.parquet(args.source), args.out, args.zipcode, args.measure)
+    outputs.write_series(read_stored(spark, args.source), args.out, args.zipcode, args.measure)
 
 
 @_command("analyze", *_TO_FOLDER, *_AREAS, "--weights")
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Write history, summary, model, map and series for a cleaned table."""
-    cleaned = spark.read.parquet(args.source)
+    cleaned = read_stored(spark, args.source)
     analyze(cleaned, args.out, _boundaries(args), Weights(*args.weights)).show(truncate=False)
 
 
-@_command("run", *_FEED, *_AREAS, *_RULES, "--weights")
+@_command("attributes", *_TO_FOLDER, "--attributes", *_AREAS, *_RULES, "--weights")
+def _attributes(spark: SparkSession, args: Namespace) -> None:
+    """Summarise raw rows by attributes of the boundaries around them."""
+    if not args.boundaries:
+        raise InputError("a summary by attributes needs --boundaries")
+    settings = args.attributes, _rules(args), Weights(*args.weights)
+    summarize_by_attributes(_raw(spark, args), _boundaries(args), args.out, *settings)
+
+
+@_command("run", *_FEED, *_AREAS, *_CELL_RULES, "--weights")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Download, clean, score and summarise, keeping the stages that finished before."""
     settings = _boundaries(args), args.max_rows, _rules(args), Weights(*args.weights)
@@ -227,8 +263,8 @@ def _refresh_rows(spark: SparkSession, args: Namespace) -> None:
     """Merge raw pulls into a stored table of cleaned rows."""
     table = refresh.refreshable_table(spark, args.out)
     if args.base:
-        refresh.store_rows(spark.read.parquet(args.base), table)
-    refresh.merge_rows(clean(read_raw(spark, args.source), _rules(args)), table)
+        refresh.store_rows(read_stored(spark, args.base), table)
+    refresh.merge_rows(clean(_raw(spark, args), _rules(args)), table)
 
 
 @_command("refresh-history", *_TO_FOLDER, "--base", *_RULES, "--weights")
@@ -236,29 +272,37 @@ def _refresh_history(spark: SparkSession, args: Namespace) -> None:
     """Update a stored scored history from raw pulls."""
     table, weights = refresh.refreshable_table(spark, args.out), Weights(*args.weights)
     if args.base:
-        refresh.store_history(spark.read.parquet(args.base), table, weights)
-    refresh.merge_history(clean(read_raw(spark, args.source), _rules(args)), table, weights)
+        refresh.store_history(read_stored(spark, args.base), table, weights)
+    refresh.merge_history(clean(_raw(spark, args), _rules(args)), table, weights)
 
 
-@_command("stream-pages", *_STREAM)
+@_command("compact", "--in")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold a refreshed table into one folder, and print the folders that can then be removed."""
+    for folder in stored_table(spark, args.source).purge():
+        print(folder)
+
+
+@_command("stream-pages", *_STREAM, "--single-line")
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
     """Land arriving feed pages."""
-    pages = arriving_files(spark, args.source, FEED_RESPONSES, args.format, args.files_per_batch)
+    pages = _arrivals(spark, args, FEED_RESPONSES)
     landing.land_pages(pages, StreamJob(args.out, args.interval)).awaitTermination()
 
 
 @_command("stream-clean", *_STREAM, *_AREAS, *_RULES)
 def _stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Clean arriving raw rows."""
-    raw = arriving_files(spark, args.source, RAW_ROWS, args.format, args.files_per_batch)
-    job, areas = StreamJob(args.out, args.interval), load_if_present(spark, _boundaries(args))
+    raw = _arrivals(spark, args, RAW_ROWS)
+    job = StreamJob(args.out, args.interval)
+    areas = load_if_present(spark, _boundaries(args), f"{args.out}/boundary_files")
     landing.clean_arrivals(raw, job, areas, _rules(args)).awaitTermination()
 
 
 @_command("stream-inspections", "--keep", *_STREAM, *_RULES)
 def _stream_inspections(spark: SparkSession, args: Namespace) -> None:
     """Keep histories, statuses or the ZIP summary current from arriving raw rows."""
-    raw = arriving_files(spark, args.source, RAW_ROWS, args.format, args.files_per_batch)
+    raw = _arrivals(spark, args, RAW_ROWS)
     job = StreamJob(args.out, args.interval)
     _HISTORY_STREAMS[args.keep](clean(raw, _rules(args)), job).awaitTermination()
 
@@ -266,7 +310,7 @@ def _stream_inspections(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-alerts", *_STREAM, *_RULES)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise one alert per closure in arriving pulls."""
-    raw = arriving_files(spark, args.source, PULLED_ROWS, args.format, args.files_per_batch)
+    raw = _arrivals(spark, args, PULLED_ROWS)
     job = StreamJob(args.out, args.interval)
     pulls.raise_closure_alerts(clean(raw, _rules(args)), job).awaitTermination()
 
@@ -274,8 +318,8 @@ def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-scores", *_STREAM, "--baseline", *_RULES, "--weights")
 def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score the inspections of arriving pulls on a frozen scale."""
-    raw = arriving_files(spark, args.source, PULLED_ROWS, args.format, args.files_per_batch)
-    job, baseline = StreamJob(args.out, args.interval), spark.read.parquet(args.baseline)
+    raw = _arrivals(spark, args, PULLED_ROWS)
+    job, baseline = StreamJob(args.out, args.interval), read_stored(spark, args.baseline)
     weights = Weights(*args.weights)
     pulls.score_pulls(clean(raw, _rules(args)), job, baseline, weights).awaitTermination()
 
@@ -283,14 +327,14 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> None:
 @_command("learn", "--model", *_TO_TABLE, "--models", "--cutoff")
 def _learn(spark: SparkSession, args: Namespace) -> None:
     """Train and save a model on a cleaned table, and write its predictions."""
-    cleaned = spark.read.parquet(args.source)
+    cleaned = read_stored(spark, args.source)
     write_parquet(_LEARNERS[args.model](cleaned, args.models, args.cutoff), args.out)
 
 
 @_command("segment", *_TO_TABLE, "--models")
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Group the establishments of a cleaned table into hygiene profiles."""
-    cleaned = spark.read.parquet(args.source)
+    cleaned = read_stored(spark, args.source)
     write_parquet(learning.segment_establishments(cleaned, args.models), args.out)
 
 
