@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from kitchenscope.llm.text import text_of
+from kitchenscope.sources.shipping import ship_package
 
 # Only this many rows of a batch exist as Python objects at a time.
 _SLICE_ROWS = 256
@@ -22,6 +23,7 @@ def unicode_of(name: str) -> Column:
 
 def batched(prepare: Callable[[], Callable[..., Any]], returns: str) -> Callable[..., Column]:
     """A column function. Each task calls `prepare` once, and its result on each row's values."""
+    ship_package(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 

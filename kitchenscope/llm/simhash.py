@@ -22,6 +22,7 @@ from kitchenscope.llm.components import connected_components, to_roots
 from kitchenscope.llm.pigeonhole import bucket_key, with_masks
 from kitchenscope.llm.tables import Stored, packed, row_key, store, unpacked
 from kitchenscope.llm.text import text_of
+from kitchenscope.sources.shipping import ship_package
 
 HASH_SEED = 42
 BUCKET_ROWS = 16_384
@@ -102,6 +103,7 @@ def link_fingerprints(
     bucket = bucket_key(F.col("mask"), F.col("fingerprint")).alias("bucket")
     entries = with_masks(distinct, max_distance, bucket_rows).select(bucket, "fingerprint")
     in_order = entries.repartition("bucket").sortWithinPartitions("bucket")
+    ship_package(fingerprints.sparkSession)
     compare = partial(_spanning_links, radius=max_distance)
     return connected_components(in_order.mapInArrow(compare, "a long, b long"))
 

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenscope.functions.columns import named
 from kitchenscope.llm.text import text_of
 from kitchenscope.operators.skew import broadcast_bytes
-from kitchenscope.sources.scratch import materialize
+from kitchenscope.sources.scratch import materialize_measuring
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,15 +38,13 @@ class Stored:
 
 def store(table: DataFrame, **measures: Column) -> Stored:
     """Write a step's result, so that it survives lost executors, and free its shuffle files."""
-    settings, seen = table.sparkSession.conf, Observation()
-    wanted = [measure.alias(name) for name, measure in measures.items()]
+    settings = table.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows = materialize(table.observe(seen, F.count("*").alias("count"), *wanted))
+        rows, found = materialize_measuring(table, count=F.count("*"), **measures)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
-    found = seen.get
     return Stored(rows, found["count"], found)
 
 

@@ -21,7 +21,7 @@ from kitchenscope.llm.batches import batched, unicode_of
 from kitchenscope.llm.piece_model import PieceModel
 from kitchenscope.llm.tables import packed, store, unpacked
 from kitchenscope.llm.text import text_of
-from kitchenscope.sources.files import locate
+from kitchenscope.sources.files import read_bytes
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -166,9 +166,4 @@ def _shared_model(spark: SparkSession, path: str | None) -> Broadcast:
         if MODEL_FOLDER_VARIABLE not in os.environ:
             raise InputError(f"name a SentencePiece model, or set {MODEL_FOLDER_VARIABLE}")
         path = f"file://{os.path.abspath(os.environ[MODEL_FOLDER_VARIABLE])}/{DEFAULT_MODEL}"
-    file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return spark.sparkContext.broadcast(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return spark.sparkContext.broadcast(read_bytes(spark, path))

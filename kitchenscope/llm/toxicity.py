@@ -21,6 +21,7 @@ from kitchenscope.llm.batches import batched, unicode_of
 from kitchenscope.llm.examples import MAX_EXAMPLES, sample_labels
 from kitchenscope.llm.lexicon import Matcher, folded_words
 from kitchenscope.llm.tables import row_key, store
+from kitchenscope.sources.shipping import ship_package
 
 # A starting list of English insults. Words that often have a harmless sense weigh less.
 INSULTS = {
@@ -168,6 +169,7 @@ def _weigh(matcher: Matcher, text: str) -> tuple[float, int, list[str]]:
 
 def _learn_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
     """The best-attested terms of toxic documents, weighted by their smoothed precision."""
+    ship_package(examples.sparkSession)
     counts = examples.mapInArrow(_count_terms, "term string, label boolean, uses long")
     toxic, clean = F.col("toxic"), F.col("clean")
     terms = counts.groupBy("term").agg(
