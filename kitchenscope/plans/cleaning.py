@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from kitchenscope.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from kitchenscope.operators.exports import clean_exports
