@@ -8,30 +8,21 @@ every line is first checked against the most common one. After that only lines t
 different groups are compared, so the groups are exact although their pairs are never listed.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
 from kitchenscope.llm.components import connected_components, to_roots
-from kitchenscope.llm.pigeonhole import BITS, bucket_key, with_masks, within
+from kitchenscope.llm.line_simhash import fingerprint_lines, line_words
+from kitchenscope.llm.pigeonhole import bucket_key, with_masks, within
 from kitchenscope.llm.tables import Stored, packed, row_key, store, unpacked
 from kitchenscope.llm.text import let, text_of, total
 
 BUCKET_ROWS = 1024
 
-_LINE_WORD = r"[\p{L}\p{M}\p{N}]+"
-
-# One sum counts four bit positions at once, in lanes of 16 bits.
-_LANE_BITS = 16
-_LANE_ONES = 0x0001_0001_0001_0001
-_LANE_LIMIT = 2**15 - 1
-
-# Lengths of the pieces whose edit distances bound that of two whole lines from above.
-_PIECE_CHARS = (64, 2048)
+# Long lines are first compared in pieces of this length.
+_PIECE_CHARS = 512
 
 
 def dedup_lines(
@@ -67,9 +58,11 @@ def dedup_lines(
     lines = store(distinct).rows
     roots = _line_groups(texts, lines, max_distance, min_similarity, bucket_rows)
 
-    groups = to_roots(lines, "line", roots).groupBy("line")
-    groups = groups.agg(F.min("place").alias("first"), F.sum("copies").alias("copies"))
-    repeated = store(groups.where(F.col("copies") > 1).drop("copies"))
+    linked = roots.rows.select(F.explode(F.array("node", "root")).alias("line"), "root")
+    shared = lines.join(store(linked.distinct()).lookup, "line", "left")
+    shared = shared.where((F.col("copies") > 1) | F.col("root").isNotNull())
+    groups = shared.groupBy(F.coalesce("root", "line").alias("line"))
+    repeated = store(groups.agg(F.min("place").alias("first")))
     later = to_roots(occurrences, "line", roots).join(repeated.lookup, "line")
     cuts = later.where(F.col("place") != F.col("first")).groupBy(F.col("place.key").alias("key"))
     cuts = store(cuts.agg(F.collect_list("place.number").alias("cut"))).rows
@@ -83,44 +76,6 @@ def dedup_lines(
     return unpacked(packed(docs, key=key).join(cuts, "key", "left"), results)
 
 
-def fingerprint_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """For each line with words in rows of (`key`, `text`): `place`, `line`, `chars`, `fingerprint`.
-
-    `line` and `chars` are the hash and length of the normalised line. The SimHash is taken over its
-    distinct words. It leaves out digits where they are too few to break the similarity, so that
-    lines which differ in a date or a counter always meet.
-    """
-    raw = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    normal = raw.select("key", "number", _once(_normalised(F.col("raw"))).alias("normal"))
-    normal = normal.where(F.col("normal") != "").withColumn("chars", F.length("normal"))
-    bare = F.regexp_replace("normal", "[0-9]+", "")
-    few_digits = F.col("normal").rlike("[0-9]") & (F.length(bare) >= min_similarity * F.col("chars"))
-    features = F.array_distinct(F.split(F.when(few_digits, bare).otherwise(F.col("normal")), " "))
-    lines = normal.select(
-        "key", "number", F.xxhash64("normal").alias("line"), "chars", _once(features).alias("words")
-    )
-
-    # A line too long for the lanes is hashed the slow way, and enters the count as that one value.
-    too_long = F.size("words") > _LANE_LIMIT
-    lines = lines.withColumn("ready", F.when(too_long, _simhash_bit_by_bit(F.col("words"))))
-    counted = F.when(too_long, F.array(F.lit(""))).otherwise(F.col("words"))
-    names = ["anonymous", "id", "digest", "number", "line", "chars"]
-    hashes = lines.select("key.*", *names[3:], "ready", F.explode(counted).alias("word"))
-    hashes = hashes.select(*names, F.coalesce("ready", F.xxhash64("word")).alias("hash"))
-    lanes = [
-        F.sum(F.shiftright("hash", at).bitwiseAND(_LANE_ONES)).alias(f"lanes_{at}")
-        for at in range(_LANE_BITS)
-    ]
-    counts = hashes.groupBy(*names).agg(F.count("*").alias("words"), *lanes)
-    majority = " | ".join(
-        f"shiftleft(bigint(2 * (shiftright(lanes_{bit % _LANE_BITS}, {bit - bit % _LANE_BITS})"
-        f" & {_LANE_LIMIT}) > words), {bit})"
-        for bit in range(BITS)
-    )
-    place = F.struct(F.struct(*names[:3]).alias("key"), "number").alias("place")
-    return counts.select(place, "line", "chars", F.expr(majority).alias("fingerprint"))
-
-
 def _line_groups(
     texts: DataFrame, lines: DataFrame, radius: int, min_similarity: float, bucket_rows: int
 ) -> Stored:
@@ -166,14 +121,15 @@ def _bucket_members(lines: DataFrame, radius: int, bucket_rows: int) -> DataFram
             F.count("*").alias("spellings"), F.sum("copies").alias("weight")
         )
     )
-    entries = with_masks(prints, radius, bucket_rows, agreeing=2).select("mask", "fingerprint")
-    fingerprint, partner = F.col("fingerprint"), F.col("partner")
+    entries = with_masks(prints, radius, bucket_rows, agreeing=2)
+    own, partner = F.col("own.fingerprint"), F.col("partner.fingerprint")
+    meets = bucket_key(F.col("own.mask"), own) == bucket_key(F.col("partner.mask"), partner)
+    close = meets & (own != partner) & within(radius, own, partner)
+    paired = entries.alias("own").join(entries.alias("partner"), close, "left_semi")
+    fingerprint = F.col("fingerprint")
     bucket = bucket_key(F.col("mask"), fingerprint)
-    meets = bucket == bucket_key(F.col("partner_mask"), partner)
-    close = meets & (fingerprint != partner) & within(radius, fingerprint, partner)
-    paired = entries.join(entries.toDF("partner_mask", "partner"), close, "left_semi")
     # Different lines with the very same fingerprint meet under the mask of all bits.
-    alike = prints.rows.where(F.col("spellings") > 1).select(F.lit(-1).cast("long"), fingerprint)
+    alike = prints.rows.where(F.col("spellings") > 1).select(fingerprint, F.lit(-1).cast("long"))
     wanted = store(paired.union(alike).select(bucket.alias("bucket"), fingerprint))
     weighted = store(prints.rows.join(wanted.lookup, "fingerprint").drop("spellings"))
     return lines.join(weighted.lookup, "fingerprint")
@@ -184,27 +140,8 @@ def _spellings(texts: DataFrame, wanted: Stored) -> DataFrame:
     needed = texts.join(wanted.lookup, "key", "left_semi")
     raw = needed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     found = raw.join(wanted.lookup, ["key", "number"])
-    return store(found.select("line", _normalised(F.col("raw")).alias("normal"))).rows
-
-
-def _normalised(line: Column) -> Column:
-    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_LINE_WORD), 0), " ")
-
-
-def _once(value: Column) -> Column:
-    """The value as a generated column, which later filters and projections cannot re-evaluate."""
-    return F.explode(F.array(value))
-
-
-def _simhash_bit_by_bit(words: Column) -> Column:
-    def majority(hashes: Column) -> Column:
-        def append(high_bits: Column, bit: Column) -> Column:
-            ones = F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
-            return F.shiftleft(high_bits, 1).bitwiseOR((ones > F.size(hashes) / 2).cast("long"))
-
-        return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("long"), append)
-
-    return let(F.transform(words, lambda word: F.xxhash64(word)), majority)
+    normal = F.array_join(line_words(F.col("raw")), " ")
+    return store(found.select("line", normal.alias("normal"))).rows
 
 
 def _allowed_edits(first_chars: Column, second_chars: Column, min_similarity: float) -> Column:
@@ -213,18 +150,33 @@ def _allowed_edits(first_chars: Column, second_chars: Column, min_similarity: fl
 
 
 def _similar(first: Column, second: Column, min_similarity: float) -> Column:
-    """The exact test. Editing piece by piece takes linear time and settles most true pairs."""
+    """The exact test, on what is left between the words that both lines start and end with.
+
+    Editing word by word or piece by piece bounds the distance from above in linear time, which
+    settles most true pairs.
+    """
     allowed = _allowed_edits(F.length(first), F.length(second), min_similarity)
 
     def distance(left: Column, right: Column) -> Column:
-        return F.levenshtein(F.coalesce(left, F.lit("")), F.coalesce(right, F.lit("")))
-
-    def piecewise(chars: int) -> Column:
-        pieces = (F.regexp_extract_all(line, F.lit(f".{{1,{chars}}}"), 0) for line in (first, second))
-        return total(F.zip_with(*pieces, distance)) <= allowed
+        edits = F.levenshtein(F.coalesce(left, F.lit("")), F.coalesce(right, F.lit("")))
+        return F.when(left == right, 0).otherwise(edits)
+
+    def reversed_rest(pair: Column) -> Column:
+        same = F.zip_with(pair[0], pair[1], lambda left, right: left.eqNullSafe(right))
+        start = F.greatest(F.array_position(same, False), F.lit(1)).cast("int")
+        return F.transform(pair, lambda words: F.reverse(F.slice(words, start, F.size(words))))
+
+    def is_near(middles: Column) -> Column:
+        texts = [F.array_join(middles[side], "") for side in (0, 1)]
+        pieces = [F.regexp_extract_all(text, F.lit(f".{{1,{_PIECE_CHARS}}}"), 0) for text in texts]
+        return (
+            (total(F.zip_with(middles[0], middles[1], distance)) <= allowed)
+            | (total(F.zip_with(*pieces, distance)) <= allowed)
+            | (F.call_function("levenshtein", *texts, allowed) >= 0)
+        )
 
-    quick = [(F.length(first) > 2 * chars) & piecewise(chars) for chars in _PIECE_CHARS]
-    return reduce(operator.or_, quick) | (F.call_function("levenshtein", first, second, allowed) >= 0)
+    spaced = F.array(*(F.split(F.concat(line, F.lit(" ")), "(?<= )") for line in (first, second)))
+    return let(let(let(spaced, reversed_rest), reversed_rest), is_near)
 
 
 def _joined_without(parts: Column, cut: Column) -> Column:

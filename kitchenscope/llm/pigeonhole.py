@@ -6,7 +6,6 @@ again for the bits that a bucket leaves free, so a crowded bucket is split, as o
 without losing a pair. Keys therefore lengthen by themselves as a corpus grows.
 """
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +42,7 @@ def with_masks(distinct: Stored, radius: int, bucket_rows: int, agreeing: int =
     key = bucket_key(F.col("mask"), F.col("fingerprint"))
     stride = max(1, bucket_rows // _PROBES_PER_BUCKET)
     first_masks = F.explode(_longs(_finer(0, radius, agreeing))).alias("mask")
-    entries, settled = distinct.rows.select("fingerprint", first_masks), []
+    entries = distinct.rows.select("fingerprint", first_masks)
     while distinct.count > bucket_rows:
         probes = entries.where(F.pmod(F.xxhash64("fingerprint"), stride) == 0)
         sizes = probes.groupBy(key.alias("bucket"), F.col("mask").alias("coarse")).count()
@@ -54,11 +53,12 @@ def with_masks(distinct: Stored, radius: int, bucket_rows: int, agreeing: int =
         # The number of masks depends on the radius and the depth, not on the data's size.
         masks = [mask for (mask,) in crowded.rows.select("coarse").distinct().collect()]
         choices = F.array(*(_longs(_finer(mask, radius, 1)) for mask in masks))
-        finer = F.explode(F.map_from_arrays(_longs(masks), choices)[F.col("mask")])
-        settled.append(entries.join(crowded.lookup, key == F.col("bucket"), "left_anti"))
-        entries = entries.join(crowded.lookup, key == F.col("bucket"), "left_semi")
-        entries = entries.select("fingerprint", finer.alias("mask"))
-    return reduce(DataFrame.unionByName, settled, entries)
+        finer = F.try_element_at(F.map_from_arrays(_longs(masks), choices), F.col("coarse"))
+        is_crowded = (key == F.col("bucket")) & (F.col("mask") == F.col("coarse"))
+        entries = entries.join(crowded.lookup, is_crowded, "left").select(
+            "fingerprint", F.explode(F.coalesce(finer, F.array("mask"))).alias("mask")
+        )
+    return entries
 
 
 def _finer(mask: int, radius: int, agreeing: int) -> list[int]:
