@@ -51,18 +51,23 @@ def extract_main_text(
     nodes = _page_nodes(sited)
     tree = store(_merge(nodes))
     entry = F.struct("node", "styles", "presentation", "content")
-    own_part = nodes.join(tree.lookup, "node").groupBy("page").agg(F.collect_list(entry).alias("tree"))
-    joined = sited.join(store(own_part).rows, "page", "left")
+    own_part = nodes.join(tree.lookup, "node").groupBy("page")
+    own_part = own_part.agg(F.collect_list(entry).alias("tree"))
+    # The parts repeat so much that their stored size would mislead Spark into broadcasting them.
+    joined = sited.join(store(own_part).rows.hint("merge"), "page", "left")
 
     def prune(site: str, html: str, merged: list[dict] | None) -> str:
-        return _main_text(layout(site, html), {row["node"]: row for row in merged or []}, min_importance)
+        by_key = {row["node"]: row for row in merged or []}
+        return _main_text(layout(site, html), by_key, min_importance)
 
     text = batched(lambda: prune, "string")(F.col("site"), F.col("html"), F.col("tree"))
-    extracted = joined.select(F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text"))
+    extracted = joined.select("id", "url", text).toDF(id_column, url_column, "text")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def site_style_tree(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
+def site_style_tree(
+    pages: DataFrame, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
     """The nodes that several pages share: `node`, `pages`, `styles`, `presentation`, `content`.
 
     With m pages, `presentation` is the entropy to base m of the node's styles, a style being the
@@ -76,7 +81,8 @@ def _with_site(pages: DataFrame, url_column: str, html_column: str, *carried: Co
     html = unicode_of(html_column)
     host = F.lower(F.regexp_extract(unicode_of(url_column), _HOST, 1))
     site = F.when(host != "", host).otherwise(F.xxhash64(html).cast("string"))
-    sited = pages.select(*carried, named(url_column).alias("url"), site.alias("site"), html.alias("html"))
+    url = named(url_column).alias("url")
+    sited = pages.select(*carried, url, site.alias("site"), html.alias("html"))
     return sited.withColumn("page", F.xxhash64("site", "html"))
 
 
@@ -93,7 +99,8 @@ def _describe(site: str, html: str) -> list[tuple]:
         blocks: Counter[int] = Counter()
         for _, text in container.blocks:
             blocks[block_feature(text)] += len(text)
-        nodes.append((container.key, signed_hash("/".join(container.children)), list(blocks.items())))
+        style = signed_hash("/".join(container.children))
+        nodes.append((container.key, style, list(blocks.items())))
     return nodes
 
 
@@ -165,7 +172,8 @@ def _declared_weights(page: list[Container], prose: list[int]) -> list[float]:
     for at, container in enumerate(page[1:], 1):
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
         is_wrapper = holds_article[at] and container.children and 2 * below[at] > below[0]
-        weights[at] = 0.0 if container.is_furniture and not is_wrapper else weights[container.parent]
+        may_matter = is_wrapper or not container.is_furniture
+        weights[at] = weights[container.parent] if may_matter else 0.0
     if any(weight and size and c.in_main for weight, size, c in zip(weights, prose, page)):
         return [weight * (1 if c.in_main else _OUTSIDE_MAIN) for weight, c in zip(weights, page)]
     return weights
