@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.functions.dates import midnight
 from kitchenscope.functions.text import is_closure
+from kitchenscope.models.fitted import drop_summary
 from kitchenscope.operators.ordered import last_before, scan_inspections, total_before
 from kitchenscope.schemas import INSPECTION_KEY
 from kitchenscope.sources.files import small_table
@@ -79,7 +80,7 @@ def _examples(records: DataFrame, label: Column) -> DataFrame:
 def train_closure_model(records: DataFrame) -> LogisticRegressionModel:
     """Logistic regression of closure on the track record."""
     learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5)
-    return learner.fit(_examples(records, F.col("is_closure")))
+    return drop_summary(learner.fit(_examples(records, F.col("is_closure"))))
 
 
 def closure_risks(records: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -91,7 +92,7 @@ def closure_risks(records: DataFrame, model: LogisticRegressionModel) -> DataFra
 def train_score_model(records: DataFrame) -> LinearRegressionModel:
     """Ridge regression of the score on the track record, solved from one pass."""
     learner = LinearRegression(regParam=0.01, solver="normal")
-    return learner.fit(_examples(records, F.col("score")))
+    return drop_summary(learner.fit(_examples(records, F.col("score"))))
 
 
 def score_forecasts(records: DataFrame, model: LinearRegressionModel) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.functions.dates import midnight
 from kitchenscope.functions.text import official_label
+from kitchenscope.models.fitted import drop_summary
 from kitchenscope.sources.files import small_table
 from kitchenscope.sources.scratch import materialize
 
@@ -54,7 +55,9 @@ def train_classifier(labelled: DataFrame) -> PipelineModel:
         ),
     ]
     targets = examples.withColumn("_target", F.col("label").cast("double"))
-    return Pipeline(stages=stages).fit(materialize(targets))
+    model = Pipeline(stages=stages).fit(materialize(targets))
+    drop_summary(model.stages[-1])
+    return model
 
 
 def classify(described: DataFrame, model: PipelineModel) -> DataFrame:

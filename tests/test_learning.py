@@ -14,6 +14,7 @@ from kitchenscope.plans import learning as jobs
 from kitchenscope.queries import learning
 from kitchenscope.queries.inputs import cleaned_rows, inspections
 from kitchenscope.queries.learning import CUTOFF
+from kitchenscope.sources.scratch import materialize_measuring
 from tests.helpers import assert_same_rows, at, raw_rows, rows_of, run_sql, tuples_of
 
 
@@ -68,6 +69,8 @@ def test_saved_classifier_reads_whole_texts_and_ignores_later_labels(spark, tmp_
 
 
 def test_closure_risk_ranks_and_is_calibrated(spark, medium_data, repeat_visits):
+    # Models must also work in a session that has observed a metric.
+    materialize_measuring(spark.range(1), rows=F.count("*"))
     found = frame_of(learning.closure_risk_model(spark, medium_data))
     assert len(found) == (repeat_visits["inspection_date"] >= CUTOFF).sum()
     closed, passed = (
