@@ -30,7 +30,7 @@ from kitchenscope.models.matrix_sums import sum_matrices
 _WIDTH = 1 + 2 * len(FEATURES)
 # Ridge penalties, each divided by the number of trusted documents. The ranking behind the prior is
 # held far tighter, because whatever it memorises makes the prior too small.
-_PENALTY, _RANKING_PENALTY = 2.0, 100.0
+_PENALTY, _RANKING_PENALTY = 2.0, 1000.0
 _MIN_SPREAD = 0.01
 _MAX_PASSES = 30
 _TOLERANCE = 1e-5
