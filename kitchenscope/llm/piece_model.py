@@ -28,6 +28,10 @@ _WORDS = re.compile(f"{_WORD_MARK}*[^{_WORD_MARK}]+|{_WORD_MARK}+")
 
 _CACHED_WORDS = 300_000
 _CACHED_WORD_CHARS = 32
+# A long run of one character is the costliest text to scan, but its chunks are all alike.
+_CACHED_CHUNKS = 16
+# If paths do not meet this near a chunk's edges, the chunk is solved whole for every state.
+_EDGE_CHARS = 128
 
 # Field numbers and values of the model file's protocol buffer.
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BYTE_PAIRS = 2, 3, 1, 2
@@ -90,6 +94,7 @@ class PieceModel:
         spans = self._covering(text, cut)
         return spans if self._by_merges else sorted({(end, end) for _, end in spans})
 
+    @lru_cache(maxsize=_CACHED_CHUNKS)
     def transfer(self, text: str, start: int, end: int) -> list[list[float]]:
         """The matrix of the chunk `text[start:end]`, up to a constant that all paths share.
 
@@ -105,7 +110,7 @@ class PieceModel:
             ids = self._path(text, entry, leaving, encode)
             return -math.inf if ids is None else sum(map(self._scores.__getitem__, ids), 0.0)
 
-        if first is None:
+        if first is None or last is None:
             return [[score(entry, leaving) for leaving in exits] for entry in entries]
         tails = [score(last, leaving) for leaving in exits]
         return [[head + tail for tail in tails] for head in (score(e, first) for e in entries)]
@@ -134,7 +139,7 @@ class PieceModel:
         ]
 
     def _meeting_place(self, text: str, places: Sequence[int]) -> State | None:
-        for place in places:
+        for place in places[:_EDGE_CHARS]:
             if all(end == place for _, end in self._covering(text, place)):
                 return place, place
         return None

@@ -63,6 +63,13 @@ def test_ids_are_those_of_sentencepiece_wherever_the_cuts_fall(spark, model_byte
     assert tuples_of(found, "doc_id", "token_ids") == list(enumerate(expected))
 
 
+def test_a_giant_run_of_one_character(spark, model_bytes):
+    texts = ["x" * 300_001, f"a{' ' * 70_000}b"]
+    expected = SentencePieceProcessor(model_proto=model_bytes).encode(texts)
+    found = tuples_of(encode(documents(spark, texts)), "doc_id", "token_ids")
+    assert found == list(enumerate(expected))
+
+
 def test_a_unigram_model_gets_its_best_path(spark, model_bytes, tmp_path):
     (tmp_path / "unigram.model").write_bytes(as_unigram(model_bytes))
     model = SentencePieceProcessor(model_proto=as_unigram(model_bytes))
