@@ -19,6 +19,8 @@ def normalised(line):
 def fingerprint_by_hand(normal):
     bare = re.sub("[0-9]", "", normal)
     words = set((bare if len(bare) >= 0.8 * len(normal) else normal).split(" "))
+    if 3 * len(words) < len(every := normal.split()):
+        words = {" ".join(every[at : at + 5]) for at in range(len(every))}
     columns = zip(*(f"{xxh64_intdigest(word.encode(), 42):064b}" for word in words))
     return int("".join(str(int(2 * bits.count("1") > len(words))) for bits in columns), 2)
 
@@ -93,6 +95,13 @@ def test_a_line_too_long_for_the_counters_gets_the_same_simhash(spark):
     assert [value % 2**64 for _, value in found] == list(map(fingerprint_by_hand, texts))
 
 
+def test_lines_over_a_tiny_vocabulary_do_not_share_one_simhash(spark):
+    texts = [" ".join(random.Random(seed).choices("abcdefgh", k=80)) for seed in range(50)]
+    table = documents(spark, texts).select(row_key("doc_id", "text").alias("key"), "text")
+    found = {value % 2**64 for (value,) in tuples_of(fingerprint_lines(table, 0.8), "fingerprint")}
+    assert found == set(map(fingerprint_by_hand, texts)) and len(found) == 50
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     found = dedup_lines(table)
