@@ -171,7 +171,8 @@ def _declared_weights(page: list[Container], prose: list[int]) -> list[float]:
     weights = [1.0] * len(page)
     for at, container in enumerate(page[1:], 1):
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
-        is_wrapper = holds_article[at] and container.children and 2 * below[at] > below[0]
+        is_header = "header" in container.label.split()
+        is_wrapper = holds_article[at] and 2 * below[at] > below[0] and not is_header
         may_matter = is_wrapper or not container.is_furniture
         weights[at] = weights[container.parent] if may_matter else 0.0
     if any(weight and size and c.in_main for weight, size, c in zip(weights, prose, page)):

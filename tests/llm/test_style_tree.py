@@ -65,7 +65,8 @@ def test_single_pages_with_awkward_markup(spark):
         ),
         f'<div><a href="a">Home</a> | <a href="b">About us</a></div></div><div>{story}': story,
         "<div>" * 5000 + "deep": "deep",
-        "<nav>only a menu</nav>": "",
+        "<header><h1>Site</h1><nav>Menu</nav></header><article></article>": "",
+        f'<div class="story share-enabled"><h1>T</h1>{story}</div>': f"T\n{story}",
         "plain text": "plain text",
     }
     assert texts_of(site(spark, cases, "https://{}.example.org")) == list(cases.values())
