@@ -12,7 +12,7 @@ from kitchenscope.llm.quality_rules import assess_quality
 from kitchenscope.llm.simhash import near_duplicate_groups
 from kitchenscope.llm.style_tree import extract_main_text
 from kitchenscope.llm.text import text_of
-from kitchenscope.llm.tokenization import decode, encode
+from kitchenscope.llm.tokenization import encode
 from kitchenscope.llm.toxicity import ToxicityModel
 from kitchenscope.queries.inputs import read_table
 
@@ -63,8 +63,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode(docs.withColumn("text_sha256", F.sha2(text_of("text"), 256)))
-    decoded = decode(encoded).withColumn("decoded_sha256", F.sha2("decoded", 256))
+    docs = docs.withColumn("text_sha256", F.sha2(text_of("text"), 256))
+    decoded = encode(docs, decoded_column="decoded")
+    decoded = decoded.withColumn("decoded_sha256", F.sha2("decoded", 256))
     return decoded.select(
         "doc_id",
         "token_ids",

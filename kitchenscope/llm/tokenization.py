@@ -36,11 +36,14 @@ def encode(
     giant_bytes: int = GIANT_BYTES,
     chunk_chars: int = CHUNK_CHARS,
     text_column: str = "text",
+    decoded_column: str | None = None,
 ) -> DataFrame:
     """Every row with the `token_ids` of its whole text, without start or end marks.
 
     Texts over `giant_bytes` are scanned in chunks; neither size changes the ids. The model, by
     default the one in the folder `TOKENIZER_DIR`, may lie on any file system that Spark reads.
+    `decoded_column` adds what `decode` would, without a second Python process in each task.
+
     Null and empty texts have no ids. Rows need no id and may repeat; copies of a giant text are
     scanned once. Other columns pass through, and an empty table gives no rows.
     """
@@ -51,14 +54,17 @@ def encode(
     is_giant = F.octet_length(text_of(text_column)) > giant_bytes
     text = unicode_of(text_column)
 
-    whole = _with_model(shared, _single_chunk, "array<int>")(text)
-    rows = packed(docs.where(~is_giant), ids=whole)
+    solve = partial(_single_chunk, decodes=decoded_column is not None)
+    whole = _with_model(shared, solve, "struct<ids: array<int>, decoded: string>")(text)
+    rows = packed(docs.where(~is_giant), whole=whole).select("row", "whole.*")
     giants = store(packed(docs.where(is_giant), document=F.unhex(F.sha2(text, 256))))
     if giants.count:
         texts = giants.rows.select("document", F.col("row")[text_column].alias("text"))
         scanned = _scan(texts, shared, chunk_chars, model.unknown_id)
-        rows = rows.unionByName(giants.rows.join(scanned, "document").select("row", "ids"))
-    return unpacked(rows, {"token_ids": F.col("ids")})
+        scanned = decode(scanned, model_path, "ids").join(giants.rows, "document")
+        rows = rows.unionByName(scanned.drop("document"))
+    results = {"token_ids": F.col("ids")}
+    return unpacked(rows, results | ({decoded_column: F.col("decoded")} if decoded_column else {}))
 
 
 def decode(
@@ -145,8 +151,9 @@ def _chunks(model: PieceModel, text: str, chunk_chars: int) -> list[tuple[str, i
     return chunks
 
 
-def _single_chunk(model: PieceModel, text: str) -> np.ndarray:
-    return np.frombuffer(model.encode(text), np.int32)
+def _single_chunk(model: PieceModel, text: str, decodes: bool) -> tuple[np.ndarray, str | None]:
+    ids = np.frombuffer(model.encode(text), np.int32)
+    return ids, _text_of_ids(model, ids) if decodes else None
 
 
 def _text_of_ids(model: PieceModel, ids: np.ndarray | None) -> str | None:
