@@ -1,9 +1,12 @@
 """CSV in and out, with every cell kept as text and the order of the rows kept as a column."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenscope.functions.csv_text import (
@@ -15,9 +18,12 @@ from kitchenscope.functions.csv_text import (
 )
 from kitchenscope.schemas import row_order
 from kitchenscope.sources.files import (
+    comes_from,
+    file_listing,
+    first_data_file,
     is_parquet,
-    read_start,
     read_text_table,
+    start_reader,
     with_source_file,
     write_output,
 )
@@ -34,6 +40,8 @@ CSV_DIALECT = {
 # A header that ends in CR or CRLF, outside its quoted names.
 _CR_ENDING = re.compile(rb'(?:[^"\r\n]++|"[^"]*+")*+(\r\n?)')
 _LONGEST_HEADER = 2**16
+# Opening a remote file is mostly waiting, so this many headers are fetched at a time.
+_HEADER_READERS = 32
 
 # A generated `row_seq` holds the rank of the file split above the position within that split.
 _POSITION_BITS = 32
@@ -45,17 +53,10 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     write_output(table, path, "csv", partition_by, **CSV_DIALECT, lineSep="\n")
 
 
-def reader_options(spark: SparkSession, path: str, multi_line: bool = True) -> dict[str, object]:
-    """How to read the CSV files under a path, at any size and in streams too.
-
-    With `multi_line`, cells may hold line breaks, but one task reads a whole file; without it Spark
-    splits large files. Spark would turn a CR or CRLF ending into LF inside cells too, so such an
-    ending is taken from the first file's header and named. The other files must then share it.
-    """
-    options = {**CSV_DIALECT, "multiLine": multi_line}
-    if multi_line and (header := _CR_ENDING.match(read_start(spark, path, _LONGEST_HEADER))):
-        options["lineSep"] = header[1].decode()
-    return options
+def stream_options(spark: SparkSession, path: str, multi_line: bool = True) -> dict[str, object]:
+    """How to read the CSV files that arrive under a path; they must end lines as the first does."""
+    file = first_data_file(spark, path) if multi_line else None
+    return _options(multi_line, _line_endings(spark, [file])[0] if file else None)
 
 
 def read_csv(
@@ -63,28 +64,66 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that share a header, as text unless a `layout` gives the types.
 
-    Rows that do not state their own order get a `row_seq` that follows file name, then position.
+    Each file may end its lines in LF, CRLF or CR. With `multi_line`, cells may hold line breaks,
+    but one task reads a whole file; without it Spark splits large files. Rows that do not state
+    their own order get a `row_seq` that follows file name, then position.
     """
-    reader = spark.read.options(**reader_options(spark, path, multi_line))
-    scan = reader.csv(path, schema=layout)
-    if layout is None and len(scan.inputFiles()) > 1:
-        # Fail on a file with another header rather than read its columns by position.
-        scan = reader.csv(path, schema=scan.schema, enforceSchema=False)
-    if order := row_order(scan):
-        return scan.withColumns({name: F.col(name).cast("long") for name in order})
-    rows = _number_rows(scan)
-    return rows.select(F.col("_place").alias("row_seq"), "*").drop("_file_id", "_split", "_place")
-
-
-def _number_rows(scan: DataFrame) -> DataFrame:
-    """Add `_file_id`, the `_split` within the file, and a `_place` that rises through them all."""
-    ranks_per_file = _SPLIT_RANKS // max(len(scan.inputFiles()), 1)
+    whole = spark.read.options(**_options(multi_line)).csv(path, schema=layout)
+    files = whole.inputFiles()
+    # Fail on a file with another header rather than read its columns by position.
+    by_position = layout is not None or len(files) == 1
+    scans = [
+        spark.read.options(**_options(multi_line, ending))
+        .csv(path, schema=whole.schema, enforceSchema=by_position)
+        .where(has_ending)
+        for ending, has_ending in _by_ending(spark, files if multi_line else []).items()
+    ]
+    if order := row_order(whole):
+        rows = reduce(DataFrame.unionByName, scans)
+        return rows.withColumns({name: F.col(name).cast("long") for name in order})
+    listing = file_listing(spark, files)
+    numbered = [_number_rows(scan, listing, len(files)) for scan in scans]
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _options(multi_line: bool, ending: str | None = None) -> dict[str, object]:
+    """Unless a CR or CRLF ending is named, Spark turns it into LF inside cells too."""
+    return {**CSV_DIALECT, "multiLine": multi_line, **({"lineSep": ending} if ending else {})}
+
+
+def _line_endings(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
+    """The CR or CRLF in which each file's header ends; None for LF or no ending."""
+    read_start = start_reader(spark, _LONGEST_HEADER)
+
+    def ending(file: str) -> str | None:
+        header = _CR_ENDING.match(read_start(file))
+        return header[1].decode() if header else None
+
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        return list(pool.map(ending, files))
+
+
+def _by_ending(spark: SparkSession, files: Sequence[str]) -> dict[str | None, Column]:
+    """Per line ending, a filter for its files. Only those with a rarer ending are named in it."""
+    endings = _line_endings(spark, files)
+    usual = Counter(endings).most_common(1)[0][0] if endings else None
+    rarer = {file: ending for file, ending in zip(files, endings) if ending != usual}
+    filters = {usual: ~comes_from(rarer) if rarer else F.lit(True)}
+    for ending in dict.fromkeys(rarer.values()):
+        filters[ending] = comes_from(file for file in rarer if rarer[file] == ending)
+    return filters
+
+
+def _number_rows(scan: DataFrame, listing: DataFrame, files: int) -> DataFrame:
+    """Put first a `row_seq` that rises through the files, their splits and the rows of those."""
+    ranks_per_file = _SPLIT_RANKS // max(files, 1)
     start = F.col("_metadata.file_block_start") / F.col("_metadata.file_size")
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
     rows = scan.withColumns({"_split": F.floor(start * ranks_per_file), "_place": position})
     rank = F.col("_file_id") * ranks_per_file + F.col("_split")
-    place = F.shiftleft(rank, _POSITION_BITS) + F.col("_place")
-    return with_source_file(rows).withColumn("_place", place).drop("_file_path")
+    row_seq = (F.shiftleft(rank, _POSITION_BITS) + F.col("_place")).alias("row_seq")
+    numbered = with_source_file(rows, listing).select(row_seq, "*")
+    return numbered.drop("_file_path", "_file_id", "_split", "_place")
 
 
 def read_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

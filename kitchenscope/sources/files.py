@@ -2,13 +2,13 @@
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -93,26 +93,33 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return None
 
 
-def read_start(spark: SparkSession, pattern: str, size: int) -> bytes:
-    """The first bytes, decompressed, of a data file under a path; none if all are empty."""
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """The URI of a data file under a path, without listing all of them; None if all are empty."""
     file_system, location = locate(spark, pattern)
-    hadoop = spark._jvm.org.apache.hadoop
-    codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
 
-    def data_files(entries: Iterable[Any]) -> Iterator[Any]:
+    def data_files(entries: Iterable[Any]) -> Iterator[str]:
         for entry in entries:
             if entry.isDirectory():
                 inside = file_system.listStatus(entry.getPath())
                 yield from data_files(f for f in inside if f.getPath().getName()[0] not in "_.")
             elif entry.getLen():
-                yield entry.getPath()
+                yield entry.getPath().toUri().toString()
 
-    file = next(data_files(file_system.globStatus(location) or []), None)
-    if file is None:
-        return b""
-    codec, stream = codecs.getCodec(file), file_system.open(file)
-    with closing(codec.createInputStream(stream) if codec else stream) as content:
-        return bytes(content.readNBytes(size))
+    return next(data_files(file_system.globStatus(location) or []), None)
+
+
+def start_reader(spark: SparkSession, size: int) -> Callable[[str], bytes]:
+    """A function from a file's URI to its first `size` bytes, decompressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    to_location, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def read_start(file: str) -> bytes:
+        location = to_location(unquote(file))
+        codec, stream = codecs.getCodec(location), location.getFileSystem(settings).open(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
+    return read_start
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: str) -> DataFrame:
@@ -149,17 +156,29 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     return share_out(scan, size_if_few_files(scan))
 
 
-def file_listing(scan: DataFrame) -> DataFrame:
-    """The files behind a scan as `_file_path` and `_file_id`, numbered from 0 in name order."""
-    paths = sorted(re.sub(_SCHEME, "/", path) for path in scan.inputFiles())
-    listing = small_table(scan.sparkSession, enumerate(paths), "_file_id bigint, _file_path string")
+def file_listing(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """The URIs of a scan's files as `_file_path` and `_file_id`, numbered from 0 in name order."""
+    paths = sorted(map(_without_scheme, files))
+    listing = small_table(spark, enumerate(paths), "_file_id bigint, _file_path string")
     return F.broadcast(listing) if len(paths) <= MAX_BROADCAST_FILES else listing
 
 
-def with_source_file(scan: DataFrame) -> DataFrame:
-    """Give each row of a file scan the columns that `file_listing` has for its file."""
-    path = F.regexp_replace("_metadata.file_path", _SCHEME, "/")
-    rows = scan.withColumn("_file_path", path).join(file_listing(scan), "_file_path", "left")
+def comes_from(files: Iterable[str]) -> Column:
+    """Whether a scanned row is from one of these URIs. As a filter, it keeps other files closed."""
+    return _scanned_path().isin([*map(_without_scheme, files)])
+
+
+def _without_scheme(file: str) -> str:
+    return re.sub(_SCHEME, "/", file)
+
+
+def _scanned_path() -> Column:
+    return F.regexp_replace("_metadata.file_path", _SCHEME, "/")
+
+
+def with_source_file(scan: DataFrame, listing: DataFrame) -> DataFrame:
+    """Give each row of a file scan the columns that its `file_listing` has for its file."""
+    rows = scan.withColumn("_file_path", _scanned_path()).join(listing, "_file_path", "left")
     unlisted = F.raise_error(F.concat(F.lit("a scanned file is not listed: "), "_file_path"))
     return rows.withColumn("_file_id", F.coalesce("_file_id", unlisted))
 
@@ -172,9 +191,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(spark, path):
         return spark.read.parquet(path)
     scan = spark.read.format("binaryFile").load(path)
-    filled = with_source_file(scan).select("_file_id", "_file_path", "content")
+    listing = file_listing(spark, scan.inputFiles())
+    filled = with_source_file(scan, listing).select("_file_id", "_file_path", "content")
     # A scan yields no row for a file of zero bytes.
-    empty = file_listing(scan).join(filled, "_file_id", "left_anti")
+    empty = listing.join(filled, "_file_id", "left_anti")
     return filled.unionByName(empty, allowMissingColumns=True).select(
         F.col("_file_id").alias("file_id"),
         F.col("_file_path").alias("file_name"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kitchenscope.sources.csv_files import reader_options
+from kitchenscope.sources.csv_files import stream_options
 from kitchenscope.sources.scratch import materialize, scratch_scope
 
 # A backlog is worked off in batches of this size, unless the caller counts in files.
@@ -24,7 +24,7 @@ def arriving_files(
     """A stream of the rows in the Parquet or CSV files that appear under a folder or pattern."""
     reader = spark.readStream.schema(layout).format(file_format)
     if file_format == "csv":
-        reader = reader.options(**reader_options(spark, path, multi_line), enforceSchema=False)
+        reader = reader.options(**stream_options(spark, path, multi_line), enforceSchema=False)
     if files_per_batch:
         return reader.load(path, maxFilesPerTrigger=files_per_batch)
     return reader.load(path, maxBytesPerTrigger=BATCH_BYTES)

@@ -103,6 +103,23 @@ def test_cells_stay_unchanged_under_any_line_ending(spark, tmp_path, ending):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/job/rows")) == expected
 
 
+@pytest.mark.parametrize("first", ["n", "row_seq"])
+def test_files_of_one_folder_may_differ_in_their_line_ending(spark, tmp_path, first):
+    endings = {"a b.csv": "\r\n", "b%.csv": "\n", "c.csv.gz": "\r", "d.csv": "\r\n"}
+    notes = ["a\r\nb", "c\rd\ne"]
+    for at, (name, ending) in enumerate(endings.items()):
+        lines = [f"{first},note", *(f'{2 * at + n},"{note}"' for n, note in enumerate(notes)), ""]
+        content = ending.join(lines).encode()
+        folder = tmp_path / f"pull={at}"
+        folder.mkdir()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (folder / "empty.csv").touch()
+    rows = tuples_of(read_csv(spark, str(tmp_path)))
+    assert [(int(n), note, pull) for *_, n, note, pull in rows] == [
+        (n, notes[n % 2], n // 2) for n in range(8)
+    ]
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(documents, min_size=25, max_size=25))
 def test_documents_split_into_the_records_that_were_written(spark, drawn):
