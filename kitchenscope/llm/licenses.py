@@ -2,8 +2,9 @@
 
 A text is reduced to what is legally the same in every copy, following the SPDX matching guidelines,
 and its SHA-256 is joined to those of known licences. A match is exact: changing a word of the terms
-gives none. Besides the entire text, each paragraph and each line is looked up as a text of its own,
-which finds the notices in ordinary documents. Only digests are shuffled, never texts.
+gives none. Besides the entire text, any run of whole lines that opens like a known text is looked
+up as a text of its own, which finds the notices and file headers in ordinary documents however they
+are wrapped. Only digests are shuffled, never texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitchenscope.llm.license_catalog import known_texts
 from kitchenscope.llm.tables import row_key, store
-from kitchenscope.llm.text import text_of
+from kitchenscope.llm.text import let, text_of
 
 # Spellings that count as the same, as they read without case, spaces and punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -46,7 +47,10 @@ EQUIVALENT_SPELLINGS = {
 # A copyright line needs a sign, a year or a placeholder, unlike a wrapped line of the terms.
 _COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©0-9<\[{])|©|\(c\)[ \t]*+[0-9]{4})[^\n]*+"
 _RESERVATION = r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+(?=\n|\z))?"
-_LIST_MARK = r"\(?(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]++\p{L})"
+_LIST_NUMBER = r"\(?(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)]"
+_LIST_MARK = rf"{_LIST_NUMBER}(?=[ \t]++\p{{L}})"
+# In a list that was wrapped as running text, a number follows a sentence; `v. 3.` is a version.
+_INLINE_MARK = rf"[.:;](?<! v\.)[ \t]++{_LIST_NUMBER}(?=\s)"
 _LINE_START = rf"\n[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_MARK})"
 
 # The ways to open a notice, as they read without spaces.
@@ -55,6 +59,9 @@ _NOTICE = (
     r"(?:licensed|released|distributed|published|available)under(?:thetermsof)?(?:the|a(?=creat))?"
 )
 
+# A run of lines is hashed only if so many of its first characters are those of a known text.
+_OPENING_CHARS = 16
+
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in lower case with only letters and digits, and equivalents unified.
@@ -62,7 +69,8 @@ def canonical_lines(text: Column) -> Column:
     Copyright lines are emptied, and list numbers dropped.
     """
     lines = F.concat(F.lit("\n"), F.regexp_replace(F.lower(text), r"\r\n?", "\n"))
-    terms = F.replace(F.regexp_replace(lines, _LINE_START, "\n"), F.lit("&"), F.lit("and"))
+    lines = F.regexp_replace(F.regexp_replace(lines, _LINE_START, "\n"), _INLINE_MARK, "")
+    terms = F.replace(lines, F.lit("&"), F.lit("and"))
     squeezed = F.regexp_replace(terms, r"[^a-z\p{L}\p{N}\n]+", "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         squeezed = F.replace(squeezed, F.lit(variant), F.lit(spelling))
@@ -97,22 +105,28 @@ def scan_licenses(
     """Per row: its id, the `digest` of its entire text, `is_license_text` and sorted `licenses`.
 
     `known` has the columns `license` and `text`, by default `builtin_licenses`. `is_license_text`
-    tells whether the entire text is a known one; `licenses` also has those of its paragraphs and
-    lines. A text known under several names gets them all.
+    tells whether the entire text is a known one; `licenses` also has those of any run of its
+    lines. A text known under several names gets them all. The opening and length of each known text
+    become part of the plan, so `known` is a catalogue, not a corpus.
 
     Null texts count as empty and match nothing. Null ids and repeated rows are passed on, other
     columns are ignored, and an empty table gives no rows.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
-    digests = known.select("license", canonical_digest(F.col("text")).alias("digest")).dropna()
-    digests = digests.groupBy("digest").agg(F.collect_set("license").alias("names"))
-    digests = store(digests.where(F.col("digest") != _digest(F.lit(""))))
+    terms = F.replace(canonical_lines(F.col("text")), F.lit("\n"), F.lit("")).alias("terms")
+    known = known.select("license", terms).dropna().where(F.col("terms") != "")
+    known = store(known, width=F.least(F.min(F.length("terms")), F.lit(_OPENING_CHARS)))
+    digests = known.rows.groupBy(_digest(F.col("terms")).alias("digest"))
+    digests = store(digests.agg(F.collect_set("license").alias("names")))
+    width = known.measures["width"]
+    openings = known.rows.groupBy(F.substring("terms", 1, width))
+    sizes = dict(openings.agg(F.collect_set(F.octet_length("terms"))).collect())
 
     canonical = F.explode(F.array(canonical_lines(text_of(text_column)))).alias("canonical")
     texts = docs.select(row_key(id_column, text_column).alias("key"), canonical)
-    paragraphs = F.when(F.col("canonical").contains("\n\n"), F.split("canonical", "\n\n"))
-    lines = F.split("canonical", "\n")
-    parts = F.concat(F.array("canonical"), paragraphs.otherwise(F.array()), lines)
+    lines = F.array_remove(F.split("canonical", "\n"), "")
+    runs = let(lines, lambda found: _likely_runs(found, sizes, width)) if sizes else F.array()
+    parts = F.concat(F.array("canonical"), runs)
     units = texts.select("key", F.posexplode(parts).alias("number", "part")).select(
         "key", (F.col("number") == 0).alias("entire"), _digest(F.col("part")).alias("digest")
     )
@@ -129,5 +143,34 @@ def scan_licenses(
     )
 
 
+def _likely_runs(lines: Column, sizes: dict[str, list[int]], width: int) -> Column:
+    """The runs of lines that open like a known text, each ending where it has that text's size.
+
+    `sizes` has the bytes of the known texts under their first `width` characters.
+    """
+    sizes_of = F.map_from_arrays(F.lit(list(sizes)), F.array(*map(F.lit, sizes.values())))
+
+    def starts(heads: Column) -> Column:
+        def start(_: Column, at: Column) -> Column:
+            opening = F.substring(F.array_join(F.slice(heads, at + 1, width), ""), 1, width)
+            return F.struct((at + 1).alias("line"), opening.alias("opening"))
+
+        return F.filter(F.transform(heads, start), lambda found: found["opening"].isin(list(sizes)))
+
+    def run(start: Column, size: Column) -> Column:
+        def take(so_far: Column, line: Column) -> Column:
+            longer = F.array(so_far[0] + 1, so_far[1] + F.octet_length(line))
+            return F.when(so_far[1] < size, longer).otherwise(so_far)
+
+        count = F.aggregate(F.slice(lines, start["line"], size), F.lit([0, 0]), take)[0]
+        return F.array_join(F.slice(lines, start["line"], count), "")
+
+    def runs_from(start: Column) -> Column:
+        return F.transform(sizes_of[start["opening"]], lambda size: run(start, size))
+
+    heads = F.transform(lines, lambda line: F.substring(line, 1, width))
+    return F.array_distinct(F.flatten(F.transform(let(heads, starts), runs_from)))
+
+
 def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)

@@ -5,6 +5,7 @@ import textwrap
 from kitchenscope.llm.license_catalog import ALL_RIGHTS_RESERVED, known_texts
 from kitchenscope.llm.licenses import canonical_digest, read_license_texts, scan_licenses
 from kitchenscope.llm.queries import license_scan
+from kitchenscope.sources.files import small_table
 from tests.helpers import evaluate, load_table, tuples_of
 from tests.llm.helpers import ODD_ROWS, documents, ids_of, odd_documents, prose
 
@@ -43,6 +44,31 @@ def test_presentation_does_not_matter_but_the_terms_do(spark, either_size):
     assert scanned(spark, cases) == list(cases.values())
 
 
+def test_a_wrapped_licence_of_several_paragraphs_inside_a_longer_file(spark):
+    def as_header(text, width):
+        wrapped = "\n\n".join(textwrap.fill(part, width) for part in text.strip().split(".\n"))
+        return f"#!/bin/sh\n# Copyright 2031 Ada Example\n{textwrap.indent(wrapped, '# ')}\nexit 0"
+
+    mit, bsd = full_text("MIT"), full_text("BSD-2-Clause")
+    cases = {
+        as_header(mit, 70): ["MIT"],
+        as_header(mit, 16): ["MIT"],
+        as_header(full_text("BSD-3-Clause"), 70): ["BSD-3-Clause"],
+        f"{as_header(bsd, 70)}\n{as_header(mit, 50)}": ["BSD-2-Clause", "MIT"],
+        as_header(mit.replace("WITHOUT WARRANTY", "WITH WARRANTY"), 70): [],
+        as_header(mit[:-40], 70): [],
+        f"{prose(1)}\nLicensed under the Apache License,\nVersion 2.0.\n{prose(2)}": ["Apache-2.0"],
+        f"{prose(1)}\nLicensed under the GPL v2 or later": ["GPL-2.0-or-later"],
+        f"Licensed under the GPL v. 3.\n{prose(1)}": ["GPL-3.0-only"],
+    }
+    assert scanned(spark, cases) == [(False, names) for names in cases.values()]
+
+
+def test_a_catalogue_without_texts_matches_nothing(spark):
+    known = small_table(spark, [("Blank", "\n"), ("Null", None)], "license string, text string")
+    assert scanned(spark, ["All rights reserved.", ""], known) == [(False, [])] * 2
+
+
 def test_a_folder_of_further_licences(spark, tmp_path):
     for name in ("Tea-1.0.txt", "Cuppa-1.0.txt"):
         (tmp_path / name).write_text("Copyright <year> <holder>\nBuy the author a tea.")
