@@ -30,11 +30,12 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 
 # Tags, and words of a class, id or role, by which a page declares something to be around its text.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies share sharing"
-    " sidebar social sponsor sponsored subscribe toolbar widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies footer header masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo related replies share sharing sidebar social sponsor sponsored"
+    " subscribe toolbar widget".split()
 )
 # Class names that start like this describe a state of the page, as in `has-sidebar`.
 _STATES = ("has-", "no-", "with-", "is-", "tag-", "category-")
@@ -47,7 +48,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in UNSHOWN}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Generated names, such as `4ad1`, spell words only by accident.
+_HEX_NAME = re.compile(r"(?<![0-9A-Za-z])[a-f]*+[0-9]++[a-f][0-9a-f]*+(?![A-Za-z])")
+_MAY_MUTE = re.compile(r"hidden|none|ad", re.IGNORECASE)
 _DIGITS = re.compile(r"[0-9]+")
+_TWO_WORDS = re.compile(r"[^\W\d][\W\d]++[^\W\d]")
 
 
 @dataclass
@@ -78,8 +83,12 @@ def signed_hash(text: str) -> int:
 
 
 def block_feature(text: str) -> int:
-    """What a block is known by across pages; numbers are ignored, as dates and counters vary."""
-    return signed_hash(_DIGITS.sub("0", text))
+    """What a block is known by across pages.
+
+    Numbers in a phrase are ignored, as dates and counters vary. A figure with at most a unit beside
+    it, as in a table's cell, is content.
+    """
+    return signed_hash(_DIGITS.sub("0", text) if _TWO_WORDS.search(text) else text)
 
 
 def layout(site: str, html: str) -> list[Container]:
@@ -111,14 +120,17 @@ class _Page:
         self._parts: list[str] = []
         self._blocks = 0
         self._in_link = False
+        # The open tags of a hidden or advertising inline element, which cannot outlast its block.
+        self._muted: list[str] = []
 
     def add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._muted:
             self._parts.append(unescape(raw))
             if self._in_link:
                 self.containers[self._open[-1]].link_chars += len(" ".join(self._parts[-1].split()))
 
     def end_block(self) -> None:
+        self._muted.clear()
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.containers[self._open[-1]].blocks.append((self._blocks, text))
@@ -138,6 +150,8 @@ class _Page:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         if tag not in CONTAINERS and tag not in BLOCKS:
+            if tag in self._muted[:1] or not self._muted and _is_muted(tag, attributes):
+                self._muted.append(tag)
             return
         self.end_block()
         innermost = self.containers[self._open[-1]].tag
@@ -162,6 +176,8 @@ class _Page:
             self.containers.append(node)
 
     def close(self, tag: str) -> None:
+        if tag in self._muted[:1]:
+            self._muted.pop()
         if tag in CONTAINERS or tag in BLOCKS:
             self.end_block()
         if tag == "a" or tag in CONTAINERS:
@@ -172,10 +188,18 @@ class _Page:
             self._open_tags[closed] -= 1
 
 
+def _is_muted(tag: str, attributes: str) -> bool:
+    """Whether an inline element holds text that is hidden or declared to be an advert."""
+    if tag in _VOID or not _MAY_MUTE.search(attributes) or attributes.endswith("/"):
+        return False
+    names, is_hidden = _declared(attributes)
+    return is_hidden or not ADVERT_WORDS.isdisjoint(names)
+
+
 def _declared(attributes: str) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    names = " ".join(name for name in names if not name.startswith(_STATES))
+    names = _HEX_NAME.sub("", " ".join(name for name in names if not name.startswith(_STATES)))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return sorted({word.lower() for word in _NAME_WORDS.findall(names)}), is_hidden

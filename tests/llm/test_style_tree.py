@@ -47,6 +47,16 @@ def test_copies_and_shared_paragraphs_keep_their_article(spark):
     assert texts_of(site(spark, pages)) == [f"Opening.\n{prose(n // 4, 9)}" for n in range(9)]
 
 
+def test_the_figures_in_the_tables_of_articles_stay(spark):
+    cells = [(f"{n + 10}", f"{n}.5 kg") for n in range(8)]
+    pages = [
+        f"<article><p>{prose(n, 20)}<table><tr><td>{count}<td>{weight}</table></article>"
+        for n, (count, weight) in enumerate(cells)
+    ]
+    expected = ["\n".join([prose(n, 20), *row]) for n, row in enumerate(cells)]
+    assert texts_of(site(spark, pages)) == expected
+
+
 def test_single_pages_with_awkward_markup(spark):
     story = prose(1, 20)
     cases = {
@@ -68,6 +78,12 @@ def test_single_pages_with_awkward_markup(spark):
         "<header><h1>Site</h1><nav>Menu</nav></header><article></article>": "",
         f'<div class="story share-enabled"><h1>T</h1>{story}</div>': f"T\n{story}",
         "plain text": "plain text",
+        '<p>a <span class="ad"><span>Buy</span> now</span>b<i hidden>x</i> c': "a b c",
+        '<p>a<span class="advert">never closed<p>b <img class="ad">c': "a\nb c",
+        '<pre>x <span class="comment"># why</span></pre>': "x # why",
+        f'<p>{story}<p id="4ad1">kept<p class="p-ad3f">too<p id="ad300x250">Buy': (
+            f"{story}\nkept\ntoo"
+        ),
     }
     assert texts_of(site(spark, cases, "https://{}.example.org")) == list(cases.values())
 
