@@ -1,11 +1,12 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on the rows.
 
-Lines are normalised and given a SimHash. Two lines are linked if their fingerprints are close and
-their edit similarity is high enough; each connected group keeps its first occurrence.
+Lines are normalised, and meet in a bucket if their SimHashes are close or if they share enough of
+their characters (`line_grams`). Two that meet are linked if their edit similarity is high enough;
+each connected group keeps its first occurrence.
 
-Copies collapse before the search, and only fingerprints go through the pigeonhole join. In a bucket
-every line is first checked against the most common one. After that only lines that are still in
-different groups are compared, so the groups are exact although their pairs are never listed.
+Copies collapse before the search, and only hashes go through the bucket joins. In a bucket every
+line is first checked against the most common one. After that only lines that are still in
+different groups are compared, so no link in a bucket is lost although its pairs are never listed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from kitchenscope.errors import InputError
 from kitchenscope.functions.columns import named
 from kitchenscope.llm.components import connected_components, to_roots
+from kitchenscope.llm.line_grams import allowed_edits, gram_members, lengths_fit, sketches_agree
 from kitchenscope.llm.line_simhash import fingerprint_lines, line_words
 from kitchenscope.llm.pigeonhole import bucket_key, with_masks, within
 from kitchenscope.llm.tables import Stored, packed, row_key, store, unpacked
@@ -24,6 +26,9 @@ BUCKET_ROWS = 1024
 # Long lines are first compared in pieces of this length.
 _PIECE_CHARS = 512
 
+# Up to this length the exact edit distance costs less than its bounds.
+_SHORT_CHARS = 256
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -36,9 +41,11 @@ def dedup_lines(
     """Every row, its text without the lines that were seen before, and `n_lines_removed`.
 
     A normalised line is its lower-cased runs of letters and digits, joined by spaces; it is known
-    by a 64-bit hash. Lines link if their SimHashes differ in at most `max_distance` bits and one
-    minus their edit distance over the longer length is at least `min_similarity`. A group's line
-    stays where the id, then the line number, is smallest. `bucket_rows` affects only the plan.
+    by a 64-bit hash. Lines link if one minus their edit distance over the longer length is at least
+    `min_similarity`. Such a pair is sure to be found if both have under 15 characters or their
+    SimHashes differ in at most `max_distance` bits, and otherwise the likelier the more n-grams
+    they share. A group's line stays where the id, then the line number, is smallest. `bucket_rows`
+    affects only the plan.
 
     Lines without letters or digits always stay. A null text stays null, and a text that loses all
     lines becomes empty. Null ids come last. Rows with the same id and text are one document and get
@@ -80,16 +87,19 @@ def _line_groups(
     texts: DataFrame, lines: DataFrame, radius: int, min_similarity: float, bucket_rows: int
 ) -> Stored:
     """The connected components of the distinct lines."""
-    members = store(_bucket_members(lines, radius, bucket_rows)).rows
+    by_words = _bucket_members(lines, radius, bucket_rows)
+    by_characters = _character_members(texts, lines, min_similarity)
+    members = store(by_words.unionByName(by_characters, allowMissingColumns=True)).rows
     spellings = _spellings(texts, store(members.select("line", "place.*").distinct()))
-    members = members.select(
-        "bucket", F.struct("weight", "copies", "line", "fingerprint", "chars").alias("one")
-    )
+    member = F.struct("weight", "copies", "line", "fingerprint", "sketch", "chars")
+    members = members.select("bucket", member.alias("one"))
 
     def may_link(first: Column, second: Column) -> Column:
-        allowed = _allowed_edits(first["chars"], second["chars"], min_similarity)
-        close = within(radius, first["fingerprint"], second["fingerprint"])
-        return close & (F.abs(first["chars"] - second["chars"]) <= allowed)
+        close = F.coalesce(
+            within(radius, first["fingerprint"], second["fingerprint"]),
+            sketches_agree(first["sketch"], second["sketch"]),
+        )
+        return lengths_fit(first["chars"], second["chars"], min_similarity) & close
 
     def verified(pairs: DataFrame, first: Column, second: Column) -> DataFrame:
         ends = first["line"], second["line"]
@@ -135,6 +145,14 @@ def _bucket_members(lines: DataFrame, radius: int, bucket_rows: int) -> DataFram
     return lines.join(weighted.lookup, "fingerprint")
 
 
+def _character_members(texts: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The lines that share a `bucket` with one that is spelled alike."""
+    raw = texts.select(F.explode(F.split("text", "\n")).alias("raw"))
+    normal = F.explode(F.array(F.array_join(line_words(F.col("raw")), " "))).alias("normal")
+    members = gram_members(raw.select(normal).where(F.col("normal") != ""), min_similarity)
+    return members.join(lines.drop("fingerprint"), "line")
+
+
 def _spellings(texts: DataFrame, wanted: Stored) -> DataFrame:
     """The normalised text of each wanted `line`, fetched from its `key` and `number`."""
     needed = texts.join(wanted.lookup, "key", "left_semi")
@@ -144,18 +162,14 @@ def _spellings(texts: DataFrame, wanted: Stored) -> DataFrame:
     return store(found.select("line", normal.alias("normal"))).rows
 
 
-def _allowed_edits(first_chars: Column, second_chars: Column, min_similarity: float) -> Column:
-    """The largest edit distance that is similar enough; the small term absorbs rounding."""
-    return F.floor(F.greatest(first_chars, second_chars) * (1 - min_similarity) + 1e-6).cast("int")
-
-
 def _similar(first: Column, second: Column, min_similarity: float) -> Column:
     """The exact test, on what is left between the words that both lines start and end with.
 
     Editing word by word or piece by piece bounds the distance from above in linear time, which
-    settles most true pairs.
+    settles most true pairs. Short lines are compared at once.
     """
-    allowed = _allowed_edits(F.length(first), F.length(second), min_similarity)
+    chars = F.greatest(F.length(first), F.length(second))
+    allowed = allowed_edits(chars, min_similarity)
 
     def distance(left: Column, right: Column) -> Column:
         edits = F.levenshtein(F.coalesce(left, F.lit("")), F.coalesce(right, F.lit("")))
@@ -176,7 +190,9 @@ def _similar(first: Column, second: Column, min_similarity: float) -> Column:
         )
 
     spaced = F.array(*(F.split(F.concat(line, F.lit(" ")), "(?<= )") for line in (first, second)))
-    return let(let(let(spaced, reversed_rest), reversed_rest), is_near)
+    at_once = F.call_function("levenshtein", first, second, allowed) >= 0
+    in_steps = let(let(let(spaced, reversed_rest), reversed_rest), is_near)
+    return F.when(chars <= _SHORT_CHARS, at_once).otherwise(in_steps)
 
 
 def _joined_without(parts: Column, cut: Column) -> Column:

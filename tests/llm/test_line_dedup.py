@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 from xxhash import xxh64_intdigest
 
 from kitchenscope.llm.line_dedup import dedup_lines
@@ -25,24 +26,20 @@ def fingerprint_by_hand(normal):
     return int("".join(str(int(2 * bits.count("1") > len(words))) for bits in columns), 2)
 
 
-def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for i, a in enumerate(first, 1):
-        above, row = row, [i]
-        for j, b in enumerate(second):
-            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+def similar_pairs(normals):
+    """All pairs of ASCII lines with an edit similarity of 0.8 or more."""
+    query = """
+        WITH lines AS (SELECT unnest(?) AS text)
+        SELECT a.text, b.text FROM lines a JOIN lines b ON a.text < b.text
+        WHERE 5 * levenshtein(a.text, b.text) <= greatest(length(a.text), length(b.text))
+    """
+    return set(duckdb.execute(query, [list(normals)]).fetchall())
 
 
 def dedup_by_hand(texts):
     normals = {normalised(line) for text in texts for line in text.split("\n")} - {""}
-    prints = {normal: fingerprint_by_hand(normal) for normal in normals}
-
-    def is_linked(a, b):
-        is_close = (prints[a] ^ prints[b]).bit_count() <= 3
-        return is_close and 5 * edit_distance(a, b) <= max(len(a), len(b))
-
-    group, seen = smallest_reachable(sorted(normals), is_linked), set()
+    links = similar_pairs(normals)
+    group, seen = smallest_reachable(sorted(normals), lambda a, b: (a, b) in links), set()
 
     def is_new(line):
         own = group.get(normalised(line))
@@ -86,6 +83,30 @@ def test_chains_and_clouds_of_edits_group_as_all_pairs_would(spark, either_size)
     assert tuples_of(found, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_lines_that_differ_in_one_word_group_by_edit_similarity_alone(spark):
+    chance, texts = random.Random(5), []
+    for seed, length in enumerate([4, 6, 8, 10, 20, 30] * 12):
+        words = normalised(prose(seed, length)).split()
+        texts.append(" ".join(words))
+        words[chance.randrange(length)] = "other"
+        texts.append(" ".join(words))
+    expected, fuzzy_matches = dedup_by_hand(texts)
+    assert fuzzy_matches > 50
+    found = dedup_lines(documents(spark, texts))
+    assert tuples_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_lines_of_every_length_link_right_up_to_the_threshold(spark):
+    chance, texts = random.Random(7), []
+    for length in range(5, 160):
+        line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=length))
+        edits = length // 5
+        texts.append("\n".join([line, line[edits:], line[: -edits - 1] + "ü" * (edits + 1)]))
+    expected = ["\n".join(text.split("\n")[::2]) for text in texts]
+    found = dedup_lines(documents(spark, texts))
+    assert tuples_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_a_line_too_long_for_the_counters_gets_the_same_simhash(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     lengths = 1, 2, 16_383, 16_384, 70_000
