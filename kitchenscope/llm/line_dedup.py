@@ -72,7 +72,7 @@ def dedup_lines(
     repeated = store(groups.agg(F.min("place").alias("first")))
     later = to_roots(occurrences, "line", roots).join(repeated.lookup, "line")
     cuts = later.where(F.col("place") != F.col("first")).groupBy(F.col("place.key").alias("key"))
-    cuts = store(cuts.agg(F.collect_list("place.number").alias("cut"))).rows
+    cuts = store(cuts.agg(F.collect_set("place.number").alias("cut"))).rows
 
     text, cut = F.col("row")[text_column], F.col("cut")
     shortened = let(F.split(text, "\n"), lambda parts: _joined_without(parts, cut))
@@ -150,7 +150,7 @@ def _character_members(texts: DataFrame, lines: DataFrame, min_similarity: float
     raw = texts.select(F.explode(F.split("text", "\n")).alias("raw"))
     normal = F.explode(F.array(F.array_join(line_words(F.col("raw")), " "))).alias("normal")
     members = gram_members(raw.select(normal).where(F.col("normal") != ""), min_similarity)
-    return members.join(lines.drop("fingerprint"), "line")
+    return members.join(lines.drop("fingerprint").distinct(), "line")
 
 
 def _spellings(texts: DataFrame, wanted: Stored) -> DataFrame:

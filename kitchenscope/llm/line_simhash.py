@@ -15,7 +15,7 @@ from kitchenscope.llm.pigeonhole import BITS
 from kitchenscope.llm.text import let
 
 _LINE_WORD = r"[\p{L}\p{M}\p{N}]+"
-_FIVE_WORDS = r"(?=([^ ]++(?: [^ ]++){0,4}))[^ ]++"
+_FIVE_WORDS = r"(?<![^ ])(?=([^ ]++(?: [^ ]++){4}))[^ ]++"
 
 # The lowest bit of every lane, and the most words that a lane may count.
 _NARROW_BITS, _NARROW_ONES, _NARROW_LIMIT = 4, 0x1111_1111_1111_1111, 2**3 - 1
@@ -32,8 +32,10 @@ def fingerprint_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
 
     `line` and `chars` are the hash and length of the normalised line. The SimHash is taken over its
     distinct words. It leaves out digits where they are too few to break the similarity, so that
-    lines which differ in a date or a counter always meet. A line that uses its words over three
-    times on average is known by its runs of five words, or all with its vocabulary would meet.
+    lines which differ in a date or a counter always meet. A line that uses its words over five
+    times on average is known by its runs of five words, or all with its vocabulary would meet; the
+    runs leave out the same digits. One that uses them over two and up to five times has a row for
+    either fingerprint, so that it meets similar lines of both kinds.
     """
     raw = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     place = raw.columns[:-1]
@@ -42,13 +44,16 @@ def fingerprint_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     lines = lines.where(F.size("words") > 0).withColumn("normal", F.array_join("words", " "))
     bare, chars = F.regexp_replace("normal", "[0-9]+", ""), F.length("normal")
     few_digits = F.col("normal").rlike(r"\A[^0-9]*+.") & (F.length(bare) >= min_similarity * chars)
-    distinct = F.array_distinct(F.when(few_digits, F.split(bare, " ")).otherwise(F.col("words")))
-    lines = lines.withColumn("distinct", F.explode(F.array(distinct)))
-    shingles = F.array_distinct(F.regexp_extract_all("normal", F.lit(_FIVE_WORDS), 1))
-    is_repetitive = 3 * F.size("distinct") < F.size("words")
-    features = F.when(is_repetitive, shingles).otherwise(F.col("distinct"))
+    counted = F.when(few_digits, F.split(bare, " ")).otherwise(F.col("words"))
+    lines = lines.withColumn("distinct", F.explode(F.array(F.array_distinct(counted))))
+    uses = F.size("words") / F.size("distinct")
+    kinds = F.when(uses <= 2, F.lit([False])).when(uses <= 5, F.lit([False, True]))
+    lines = lines.withColumn("by_runs", F.explode(kinds.otherwise(F.lit([True]))))
+    running = F.array_remove(counted, "")
+    runs = F.array_distinct(F.regexp_extract_all(F.array_join(running, " "), F.lit(_FIVE_WORDS), 1))
+    features = F.when(F.col("by_runs") & (F.size(running) >= 5), runs).otherwise(F.col("distinct"))
     line = F.inline(F.array(F.struct(F.xxhash64("normal"), chars, features)))
-    prints = _simhashes(lines.select(*place, line.alias("line", "chars", "words")))
+    prints = _simhashes(lines.select(*place, "by_runs", line.alias("line", "chars", "words")))
     key = F.struct(*place[:-1]).alias("key")
     return prints.select(F.struct(key, "number").alias("place"), "line", "chars", "fingerprint")
 

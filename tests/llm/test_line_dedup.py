@@ -19,9 +19,10 @@ def normalised(line):
 
 def fingerprint_by_hand(normal):
     bare = re.sub("[0-9]", "", normal)
-    words = set((bare if len(bare) >= 0.8 * len(normal) else normal).split(" "))
-    if 3 * len(words) < len(every := normal.split()):
-        words = {" ".join(every[at : at + 5]) for at in range(len(every))}
+    counted = bare if len(bare) >= 0.8 * len(normal) else normal
+    words, every = set(counted.split(" ")), counted.split()
+    if 5 * len(words) < len(normal.split()):
+        words = {" ".join(every[at : at + 5]) for at in range(len(every) - 4)}
     columns = zip(*(f"{xxh64_intdigest(word.encode(), 42):064b}" for word in words))
     return int("".join(str(int(2 * bits.count("1") > len(words))) for bits in columns), 2)
 
@@ -123,6 +124,22 @@ def test_lines_over_a_tiny_vocabulary_do_not_share_one_simhash(spark):
     assert found == set(map(fingerprint_by_hand, texts)) and len(found) == 50
 
 
+def test_repetitive_lines_share_a_simhash_despite_a_date_or_one_more_word(spark):
+    # Made-up log lines: one with two dates, and others just below and above each rate of repeats.
+    texts = [f"{'retry failed again ' * 12}{year}" for year in (2019, 2024)]
+    for uses in (2, 3, 5):
+        words = [letter * uses for letter in "abcdefgh"] * uses
+        texts += [" ".join(words), " ".join([*words, words[0]])]
+    docs = documents(spark, texts)
+    table = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    found = tuples_of(fingerprint_lines(table, 0.8), "place.key.id", "fingerprint")
+    prints = [{value for own, value in found if own == at} for at in range(len(texts))]
+    assert all(first & second for first, second in zip(prints[::2], prints[1::2]))
+    assert tuples_of(dedup_lines(docs), "doc_id", "text", "n_lines_removed") == [
+        (at, "", 1) if at % 2 else (at, text, 0) for at, text in enumerate(texts)
+    ]
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     found = dedup_lines(table)
