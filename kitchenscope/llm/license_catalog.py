@@ -1,9 +1,12 @@
 """Known licence texts and notices, under their SPDX identifiers.
 
-The short permissive licences and the standard file headers are given in full. Long licences are
-known by their notices; their full texts can be added with `licenses.read_license_texts`.
+The short permissive licences and the standard file headers are given here, and the long licences in
+the folder `license_texts`, one per identifier. A licence without a text is known by its notices.
 """
 
+import re
+from importlib.resources import files
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -88,15 +91,23 @@ the MPL was not distributed with this file, You can obtain one at http://mozilla
 """
 
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 for more details.
-You should have received a copy of the {name} along with this program. If not, see
-<http://www.gnu.org/licenses/>.
 """
+_GNU_COPY = "You should have received a copy of the {name} along with this {work}. If not, {source}"
+_FSF_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+
+# Where the terms end and mere advice begins, which many copies leave out.
+_APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|For more information, please refer to")
 
 _TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
@@ -140,10 +151,10 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 def known_texts() -> list[tuple[str, str]]:
     """Pairs of an identifier and a text that grants it; each full text also under its titles."""
-    names, texts = dict(_NAMES), dict(_TEXTS)
+    names, texts = dict(_NAMES), [*_TEXTS.items(), *_long_texts()]
     for short, (name, versions) in _GNU_FAMILY.items():
-        texts[f"{short}-3.0-or-later"] = _GNU_HEADER.format(name=name)
         for version in versions:
+            texts += [(f"{short}-{version}-or-later", text) for text in _gnu_headers(name, version)]
             spellings = [
                 f"{title} {word}{number}"
                 for title in (name, short, f"GNU {short}")
@@ -162,7 +173,30 @@ def known_texts() -> list[tuple[str, str]]:
     for spdx_id, spellings in names.items():
         known += [(spdx_id, f"Licensed under {name}") for name in (spdx_id, *spellings)]
         known.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
-    for spdx_id, text in texts.items():
+    for spdx_id, text in texts:
         titles = [article + name for name in _NAMES.get(spdx_id, []) for article in ("", "The ")]
         known += [(spdx_id, f"{title}{text}") for title in ("", *titles)]
     return known
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Each text of `license_texts`, and again without its appendix if it has one."""
+    texts = []
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str):
+        spdx_id, text = file.name.removesuffix(".txt"), "\n" + file.read_text(encoding="utf-8")
+        texts.append((spdx_id, text))
+        if appendix := _APPENDIX.search(text):
+            texts.append((spdx_id, text[: appendix.start()]))
+    return texts
+
+
+def _gnu_headers(name: str, version: str) -> list[str]:
+    """The file header for programs and libraries, with each of its usual endings and with none."""
+    sources = ["see <http://www.gnu.org/licenses/>."]
+    sources += [f"write to the Free Software Foundation, Inc., {to}." for to in _FSF_ADDRESSES]
+    headers = []
+    for work in ("program", "library"):
+        grant = _GNU_HEADER.format(name=name, work=work, version=version.removesuffix(".0"))
+        endings = [_GNU_COPY.format(name=name, work=work, source=source) for source in sources]
+        headers += [grant + ending for ending in (*endings, "")]
+    return headers

@@ -7,7 +7,7 @@ up as a text of its own, which finds the notices and file headers in ordinary do
 are wrapped. Only digests are shuffled, never texts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenscope.llm.license_catalog import known_texts
@@ -106,7 +106,8 @@ def scan_licenses(
 
     `known` has the columns `license` and `text`, by default `builtin_licenses`. `is_license_text`
     tells whether the entire text is a known one; `licenses` also has those of any run of its
-    lines. A text known under several names gets them all. The opening and length of each known text
+    lines, unless it lies inside a longer match, like the sample header in a licence's appendix.
+    A text known under several names gets them all. The opening and length of each known text
     become part of the plan, so `known` is a catalogue, not a corpus.
 
     Null texts count as empty and match nothing. Null ids and repeated rows are passed on, other
@@ -126,13 +127,21 @@ def scan_licenses(
     texts = docs.select(row_key(id_column, text_column).alias("key"), canonical)
     lines = F.array_remove(F.split("canonical", "\n"), "")
     runs = let(lines, lambda found: _likely_runs(found, sizes, width)) if sizes else F.array()
-    parts = F.concat(F.array("canonical"), runs)
+    whole = _run(F.lit(0), F.octet_length("canonical"), F.col("canonical"))
+    parts = F.concat(F.array(whole), runs)
     units = texts.select("key", F.posexplode(parts).alias("number", "part")).select(
-        "key", (F.col("number") == 0).alias("entire"), _digest(F.col("part")).alias("digest")
+        "key",
+        "part.first",
+        "part.last",
+        (F.col("number") == 0).alias("entire"),
+        _digest(F.col("part.text")).alias("digest"),
     )
     entire, matched = F.col("entire"), F.col("names").isNotNull()
     found = store(units.join(digests.lookup, "digest", "left").where(entire | matched)).rows
-    names = found.select("key", F.explode("names").alias("license")).groupBy("key")
+    in_order = Window.partitionBy("key").orderBy("first", F.desc("last"))
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outer = found.where(matched).withColumn("reach", reach).where("reach IS NULL OR last > reach")
+    names = outer.select("key", F.explode("names").alias("license")).groupBy("key")
     names = store(names.agg(F.sort_array(F.collect_set("license")).alias("licenses"))).rows
     scans = found.where(entire).join(names, "key", "left")
     return scans.select(
@@ -162,14 +171,22 @@ def _likely_runs(lines: Column, sizes: dict[str, list[int]], width: int) -> Colu
             longer = F.array(so_far[0] + 1, so_far[1] + F.octet_length(line))
             return F.when(so_far[1] < size, longer).otherwise(so_far)
 
-        count = F.aggregate(F.slice(lines, start["line"], size), F.lit([0, 0]), take)[0]
-        return F.array_join(F.slice(lines, start["line"], count), "")
+        def finish(taken: Column) -> Column:
+            text = F.array_join(F.slice(lines, start["line"], taken[0]), "")
+            return F.when(taken[1] == size, _run(start["line"], start["line"] + taken[0] - 1, text))
+
+        return F.aggregate(F.slice(lines, start["line"], size), F.lit([0, 0]), take, finish)
 
     def runs_from(start: Column) -> Column:
-        return F.transform(sizes_of[start["opening"]], lambda size: run(start, size))
+        runs = F.transform(sizes_of[start["opening"]], lambda size: run(start, size))
+        return F.filter(runs, lambda found: found.isNotNull())
 
     heads = F.transform(lines, lambda line: F.substring(line, 1, width))
-    return F.array_distinct(F.flatten(F.transform(let(heads, starts), runs_from)))
+    return F.flatten(F.transform(let(heads, starts), runs_from))
+
+
+def _run(first: Column, last: Column, text: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"), text.alias("text"))
 
 
 def _digest(lines: Column) -> Column:

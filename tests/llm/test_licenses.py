@@ -1,6 +1,7 @@
 """Licence scans. The holders and years in the notices are made up."""
 
 import textwrap
+from importlib.resources import files
 
 from kitchenscope.llm.license_catalog import ALL_RIGHTS_RESERVED, known_texts
 from kitchenscope.llm.licenses import canonical_digest, read_license_texts, scan_licenses
@@ -64,6 +65,40 @@ def test_a_wrapped_licence_of_several_paragraphs_inside_a_longer_file(spark):
     assert scanned(spark, cases) == [(False, names) for names in cases.values()]
 
 
+def test_long_licences_are_known_without_the_sample_header_of_their_appendix(spark):
+    names = "Apache-2.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only MPL-2.0".split()
+    cases = {}
+    for name in [*names, "CC0-1.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0", "Unlicense"]:
+        text = (files("kitchenscope.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        cases[text] = (True, [name])
+        cases["".join(text.partition("END OF TERMS AND CONDITIONS")[:2])] = (True, [name])
+        cases[f"{prose(1)}\n{textwrap.indent(text, '# ')}\n{prose(2)}"] = (False, [name])
+        cases[f"{text}\nLicensed under the AGPL v3"] = (False, ["AGPL-3.0-only", name])
+    assert scanned(spark, cases) == list(cases.values())
+
+
+def test_the_headers_of_the_older_gnu_licences(spark):
+    header = """
+    # This {0} is free software; you can redistribute it and/or modify it under the terms of the
+    # GNU {1} Public License as published by the Free Software Foundation; either version {2} of
+    # the License, or (at your option) any later version.
+    #
+    # This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+    # even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+    # GNU {1} Public License for more details.
+    #
+    # You should have received a copy of the GNU {1} Public License along with this {0}; if not,
+    # write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA
+    # 02110-1301 USA
+    """
+    cases = {
+        header.format("program", "General", "2"): (True, ["GPL-2.0-or-later"]),
+        header.format("library", "Lesser General", "2.1") + "exit": (False, ["LGPL-2.1-or-later"]),
+        header.format("program", "General", "4"): (False, []),
+    }
+    assert scanned(spark, cases) == list(cases.values())
+
+
 def test_a_catalogue_without_texts_matches_nothing(spark):
     known = small_table(spark, [("Blank", "\n"), ("Null", None)], "license string, text string")
     assert scanned(spark, ["All rights reserved.", ""], known) == [(False, [])] * 2
