@@ -6,10 +6,13 @@ import re
 import duckdb
 from xxhash import xxh64_intdigest
 
+from kitchenscope.llm import tables
 from kitchenscope.llm.line_dedup import dedup_lines
 from kitchenscope.llm.line_simhash import fingerprint_lines
 from kitchenscope.llm.tables import row_key
-from tests.helpers import tuples_of
+from kitchenscope.operators.skew import BROADCAST_SETTING
+from kitchenscope.sources import scratch
+from tests.helpers import spark_settings, tuples_of
 from tests.llm.helpers import ODD_ROWS, documents, odd_documents, prose, smallest_reachable
 
 
@@ -140,6 +143,26 @@ def test_repetitive_lines_share_a_simhash_despite_a_date_or_one_more_word(spark)
     ]
 
 
+def test_no_step_is_broadcast_for_its_small_files_or_left_on_disk(
+    spark, monkeypatch, capsys, tmp_path
+):
+    def explained(table, *place, **measures):
+        table.explain()
+        return scratch.materialize_measuring(table, *place, **measures)
+
+    monkeypatch.setattr(tables, "materialize_measuring", explained)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    settings = spark.conf.getAll
+    with spark_settings(spark, {BROADCAST_SETTING: -1}):
+        found = dedup_lines(documents(spark, [prose(1, 30), f"{prose(1, 30)} Again."]))
+        found.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert len(list(tmp_path.iterdir())) == 1
+    assert spark.conf.getAll == settings
+    assert tuples_of(found, "doc_id", "n_lines_removed") == [(0, 0), (1, 1)]
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     found = dedup_lines(table)
