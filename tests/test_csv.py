@@ -51,6 +51,22 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)), table)
 
 
+def test_one_large_partition_becomes_several_files(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1).toDF("row_seq"), str(tmp_path))
+    sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("*.csv")]
+    assert sorted(sizes) == [100_000, 250_000, 250_000]
+    assert read_csv(spark, str(tmp_path)).distinct().count() == 600_000
+
+
+def test_rows_keep_their_order_across_the_files_of_one_task(spark, tmp_path):
+    table = spark.range(25, numPartitions=1).selectExpr("concat(id, '\\n', id) AS a")
+    with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        write_csv(table, str(tmp_path))
+    assert len(list(tmp_path.glob("*.csv"))) == 13
+    found = tuples_of(read_csv(spark, str(tmp_path)))
+    assert [text for _, text in found] == [f"{at}\n{at}" for at in range(25)]
+
+
 def test_missing_markers_must_match_exactly(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('a,b\nN/A,N/a\n"", NA\nnull, \n007,"None"\n')
     table = blank_missing(read_csv(spark, str(tmp_path / "rows.csv")))
