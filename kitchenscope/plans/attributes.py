@@ -49,7 +49,7 @@ def summarize_by_attributes(
         areas = areas.select(*values).toDF(*columns.values())
         carried = {name: columns[name] for name in attributes}
 
-        placed = assign_zips(cleaned, index_boundaries(areas))
+        placed = assign_zips(cleaned, index_boundaries(areas), whole_rows=True)
         placed = write_parquet(placed, f"{folder}/cleaned.parquet")
         path = f"{folder}/{HISTORY}.parquet"
         history = write_history(placed, path, weights, carry=list(carried.values()))

@@ -40,7 +40,7 @@ def write_cleaned(
         areas = load_if_present(spark, boundaries, f"{path.rstrip('/')}.boundary_files")
         is_placed = areas is not None and set(COORDINATES).issubset(cleaned.columns)
         if is_placed:
-            cleaned = assign_zips(cleaned, index_boundaries(areas), loaded)
+            cleaned = assign_zips(cleaned, index_boundaries(areas), loaded, whole_rows=True)
         elif boundaries:
             log.warning("keeping the stated ZIPs, for lack of boundaries or of coordinates")
         table = write_parquet(cleaned, path)

@@ -1,6 +1,7 @@
 """The shapes of physical plans on which performance at scale depends."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -11,7 +12,9 @@ from kitchenscope.operators.spatial import assign_zips, index_boundaries, locate
 from kitchenscope.queries import areas, findings
 from kitchenscope.queries.inputs import read_table
 from kitchenscope.schemas import RAW_ROWS
+from kitchenscope.sources.files import small_table
 from kitchenscope.streaming.runtime import arriving_files
+from tests.helpers import assert_same_rows, boundary, boundary_table, box
 
 
 @pytest.fixture
@@ -32,6 +35,18 @@ def steps(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffled_bytes(table):
+    def written_below(step):
+        if step.nodeName().endswith("QueryStage"):
+            return written_below(step.plan())
+        own, below = step.metrics().get("shuffleBytesWritten"), step.children()
+        children = (below.apply(at) for at in range(below.size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written_below, children))
+
+    table.collect()
+    return written_below(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_cleaning_is_a_projection(cleaned, plan_of):
     assert set(steps(plan_of(cleaned))) <= {"Scan", "ColumnarToRow", "Project"}
 
@@ -58,6 +73,24 @@ def test_a_large_index_is_joined_by_a_salted_shuffle(
     assert "SortMergeJoin" in plan and "_salt" in plan and "Broadcast" not in plan
 
 
+def test_whole_rows_meet_a_large_index_in_a_smaller_shuffle(spark, cleaned, as_if_huge):
+    grid = index_boundaries(boundary_table(spark, boundary(1, "10001", [box(-74, 40, -73, 41)])))
+    plain, compact = assign_zips(cleaned, grid), assign_zips(cleaned, grid, whole_rows=True)
+    assert shuffled_bytes(compact) < 0.8 * shuffled_bytes(plain)
+    assert compact.dtypes == plain.dtypes
+    assert_same_rows(compact, plain)
+
+
+def test_a_compact_shuffle_keeps_every_byte(spark, as_if_huge):
+    # Made-up cells with control characters, and with halves of a UTF-8 character.
+    cells = [None, b"", b" ", b"\x1e", b"a\x1fb", b"\0", b"\xc3", b"\xa9", "é\U0001f35c".encode()]
+    table = small_table(spark, product(cells, cells), "a binary, b binary")
+    rows = table.selectExpr("string(a) a", "string(b) `b.c`", "1d latitude", "1d longitude")
+    grid = index_boundaries(boundary_table(spark, boundary(1, "10001", [box(0, 0, 2, 2)])))
+    placed = assign_zips(rows, grid, whole_rows=True)
+    assert_same_rows(placed.selectExpr("binary(a) a", "binary(`b.c`) b"), table)
+
+
 @pytest.mark.parametrize(
     "query", [areas.worst_establishments_per_zip, findings.top_violations_per_zip]
 )
