@@ -6,7 +6,7 @@ import re
 import duckdb
 from xxhash import xxh64_intdigest
 
-from kitchenscope.llm import tables
+from kitchenscope.llm import line_dedup, line_grams, tables
 from kitchenscope.llm.line_dedup import dedup_lines
 from kitchenscope.llm.line_simhash import fingerprint_lines
 from kitchenscope.llm.tables import row_key
@@ -111,6 +111,26 @@ def test_lines_of_every_length_link_right_up_to_the_threshold(spark):
     assert tuples_of(found, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_lines_that_quote_one_passage_group_as_all_pairs_would(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 4)
+    monkeypatch.setattr(line_grams, "_LINES_PER_TURN", 64)
+    passage, texts = prose(99, 25), []
+    for seed in range(40):
+        own = prose(seed, 16 + seed % 8).split()
+        texts += [" ".join([*words, passage]) for words in (own, ["other", *own[2:]])]
+    expected, fuzzy_matches = dedup_by_hand(texts)
+    assert 40 <= fuzzy_matches < 60
+    found = dedup_lines(documents(spark, texts))
+    assert tuples_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_lines_that_agree_on_many_bands_share_one_bucket(spark):
+    line = prose(1, 80, 80)
+    raw = documents(spark, [line, f"{line} again", prose(2, 80, 80)]).selectExpr("text AS raw")
+    buckets = tuples_of(line_grams.gram_members(raw, 0.8), "bucket")
+    assert len(buckets) == 2 and buckets[0] == buckets[1]
+
+
 def test_a_line_too_long_for_the_counters_gets_the_same_simhash(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     lengths = 1, 2, 16_383, 16_384, 70_000
