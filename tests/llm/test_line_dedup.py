@@ -4,6 +4,7 @@ import random
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kitchenscope.llm import line_dedup, line_grams, tables
@@ -124,6 +125,29 @@ def test_lines_that_quote_one_passage_group_as_all_pairs_would(spark, monkeypatc
     assert tuples_of(found, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_pairs_spread_evenly_over_the_buckets_that_they_share(spark):
+    def member(side, buckets):
+        group = F.xxhash64("id", F.lit(side))
+        return F.struct(group.alias("group"), F.lit(buckets).alias("buckets"))
+
+    ends = member(0, [1, 2, 3, 5, 8]), member(1, [2, 3, 4, 5, 8, 9])
+    places = line_dedup._meeting_place(*ends), line_dedup._meeting_place(*reversed(ends))
+    found = spark.range(1000).groupBy(places[0].alias("there"), places[1].alias("back")).count()
+    assert tuples_of(found, "there", "back") == [(2, 2), (3, 3), (5, 5), (8, 8)]
+    assert all(200 < count < 300 for (count,) in tuples_of(found, "count"))
+
+
+def test_both_sides_of_the_band_join_share_one_shuffle(spark, monkeypatch, capsys):
+    def explained(table, *place, **measures):
+        table.explain()
+        return scratch.materialize_measuring(table, *place, **measures)
+
+    monkeypatch.setattr(tables, "materialize_measuring", explained)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        line_grams.gram_members(documents(spark, [prose(1, 30)]).selectExpr("text AS raw"), 0.8)
+    assert "ReusedExchange" in capsys.readouterr().out.partition("LeftSemi")[2]
+
+
 def test_lines_that_agree_on_many_bands_share_one_bucket(spark):
     line = prose(1, 80, 80)
     raw = documents(spark, [line, f"{line} again", prose(2, 80, 80)]).selectExpr("text AS raw")
