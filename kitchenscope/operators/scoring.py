@@ -60,6 +60,14 @@ class IndexScale:
         )
         return score + critical + count
 
+    def raw_range(self) -> Column:
+        """Aggregate: the least and the greatest raw index."""
+        return _range_of(self.raw_index())
+
+    def with_raw_range(self, raw_range: list[float | None]) -> IndexScale:
+        """Complete a draft with its measured `raw_range`."""
+        return replace(self, ranges={**self.ranges, "hygiene_index_raw": raw_range})
+
     def index(self) -> Column:
         """The raw index stretched to 0 to 100. Rows outside the fitted ranges are not clipped."""
         return self._scaled("hygiene_index_raw", self.raw_index()) * 100
@@ -81,11 +89,15 @@ class IndexScale:
 
 
 def fit_scales(
-    inspections: DataFrame, weightings: Sequence[Weights], times: str | None = None
+    inspections: DataFrame,
+    weightings: Sequence[Weights],
+    times: str | None = None,
+    as_draft: bool = False,
 ) -> list[IndexScale]:
     """Fit one scale per set of weights, in the same two passes over a stored table.
 
     In a table of tallies, `times` names the number of inspections that each row stands for.
+    `as_draft` leaves out the second pass, for a caller that can measure `raw_range` on its way.
     """
     require_columns(inspections, COMPONENTS, "the hygiene index")
     band, *extremes = inspections.agg(
@@ -94,11 +106,10 @@ def fit_scales(
     median = exact_median(inspections, "score", band, times)
     ranges = dict(zip(COMPONENTS, extremes, strict=True))
     drafts = [IndexScale(weights, median, ranges) for weights in weightings]
-    raw_ranges = inspections.agg(*[_range_of(draft.raw_index()) for draft in drafts]).first()
-    return [
-        replace(draft, ranges={**ranges, "hygiene_index_raw": raw_range})
-        for draft, raw_range in zip(drafts, raw_ranges, strict=True)
-    ]
+    if as_draft:
+        return drafts
+    raw_ranges = inspections.agg(*[draft.raw_range() for draft in drafts]).first()
+    return [draft.with_raw_range(found) for draft, found in zip(drafts, raw_ranges, strict=True)]
 
 
 def _range_of(value: Column) -> Column:
@@ -106,10 +117,13 @@ def _range_of(value: Column) -> Column:
 
 
 def fit_scale(
-    inspections: DataFrame, weights: Weights = DEFAULT_WEIGHTS, times: str | None = None
+    inspections: DataFrame,
+    weights: Weights = DEFAULT_WEIGHTS,
+    times: str | None = None,
+    as_draft: bool = False,
 ) -> IndexScale:
     """Fit the scale of a stored table of inspections, or of their tallies."""
-    return fit_scales(inspections, [weights], times)[0]
+    return fit_scales(inspections, [weights], times, as_draft)[0]
 
 
 def add_hygiene_index(inspections: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:

@@ -14,7 +14,7 @@ from kitchenscope.operators.scoring import (
     scaling_statistics,
 )
 from kitchenscope.sources.files import write_parquet
-from kitchenscope.sources.scratch import materialize, scratch_scope
+from kitchenscope.sources.scratch import materialize, materialize_measuring, scratch_scope
 
 
 def score_history(
@@ -22,10 +22,19 @@ def score_history(
     weights: Weights = DEFAULT_WEIGHTS,
     entity: str = "camis",
     date: str = "inspection_date",
+    store: bool = False,
 ) -> DataFrame:
-    """Put inspections in sequence and give them their index, rolling them up only once."""
+    """Put inspections in sequence and give them their index, rolling them up only once.
+
+    `store` makes the result cheap to read again. The range of the index is then measured while
+    the sequence is written, instead of in a pass of its own.
+    """
     stored = materialize(inspections)
-    return fit_scale(stored, weights).apply(add_sequence(stored, entity, date))
+    scale, history = fit_scale(stored, weights, as_draft=store), add_sequence(stored, entity, date)
+    if store:
+        history, found = materialize_measuring(history, raw_range=scale.raw_range())
+        scale = scale.with_raw_range(found["raw_range"])
+    return scale.apply(history)
 
 
 def write_history(
@@ -40,7 +49,7 @@ def write_history(
     with scratch_scope(cleaned.sparkSession):
         inspections = all_inspections(cleaned, entity, date, carry)
         # Sorting samples its input first, which would run the window twice.
-        history = materialize(score_history(inspections, weights, entity, date))
+        history = score_history(inspections, weights, entity, date, store=True)
         return write_parquet(history.orderBy(entity, date), path)
 
 

@@ -1,6 +1,7 @@
 """Building small tables and comparing results. All rows built in the tests are made up."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -43,6 +44,24 @@ def spark_settings(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def work_done(spark):
+    """On leaving, the dict holds the `rows_read` and `bytes_shuffled` of the jobs run inside."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, {}
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [inner.statusStore().lastStageAttempt(number) for number in numbers]
+    work["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    work["bytes_shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def arrow_table(records, layout):
     """A table from dicts, in which absent keys are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(layout)))
