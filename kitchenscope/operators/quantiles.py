summary_all_frequencies: shuffle inspections before repeating them

Symptom: The summary wrote and read 342 MB of shuffle for 0.06 GB of input.
Evidence: Each inspection was copied for six frequencies first. The copies hardly combine, and medians and distinct counts moved them through five shuffles (311 MB).
Fix: Shuffle inspections once by area and year, or by month in a crowded year, then repeat and summarise them in place. Groups too large for a task are spread as before. Nothing is broadcast, and the task count follows the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 768 s, shuffle 3.08 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 4598 -> 3341 s, shuffle 15.18 -> 6.25 GB, spill 7.88 -> 2.00 GB, read 2.98 -> 3.92 GB, longest task 140 -> 55 s, peak JVM execution memory of a task 1225 -> 1225 MB; with hot keys, at 1 GB of input CPU 733 -> 724 s, shuffle 2.99 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.59 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -1,6 +1,6 @@
 """Exact, linearly interpolated quantiles that never hold a group's values in memory."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +12,41 @@ from kitchenscope.sources.scratch import materialize_measuring
 
 def exact_quantiles(
     table: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     value: str,
     fractions: Mapping[str, float],
     times: str | None = None,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per `key` that has a non-null `value`, with one column per named fraction.
 
     Equal values are counted before the shuffle, and running counts give each distinct value its
-    ranks. The key must not be null; wrap several or nullable columns in a struct. `times` names
-    a column that says how often each row counts.
+    ranks. The key must not be null; wrap nullable columns in a struct. `times` names a column
+    that says how often each row counts.
+
+    Give aggregates to work out `beside` the quantiles only if a key's rows are known to be few.
+    The rows are then ranked as they are, in one pass, and every key gets a row, even a null one.
     """
-    counts = (
-        table.where(F.col(value).isNotNull())
-        .groupBy(key, F.col(value).cast("double").alias("value"))
-        .agg(F.sum(times or F.lit(1)).alias("copies"))
-    )
-    counts, found = materialize_measuring(counts, values=F.approx_count_distinct("value"))
-    is_varied = found["values"] > hot_key_rows(table.sparkSession)
-    blocks = number_blocks(F.col("value")) if is_varied else []
+    keys = [key] if isinstance(key, str) else list(key)
+    number, weight = F.col(value).cast("double"), F.col(times) if times else F.lit(1)
+    blocks = []
+    if beside:
+        counts = table.withColumns({"value": number, "copies": F.when(number.isNotNull(), weight)})
+    else:
+        counts = (
+            table.where(F.col(value).isNotNull())
+            .groupBy(*keys, number.alias("value"))
+            .agg(F.sum(weight).alias("copies"))
+        )
+        counts, found = materialize_measuring(counts, values=F.approx_count_distinct("value"))
+        if found["values"] > hot_key_rows(table.sparkSession):
+            blocks = number_blocks(F.col("value"))
     copies = F.col("copies")
     ranked = scan_in_order(
-        counts, [key], ["value"], blocks, smaller=total_before(copies), size=total_of_key(copies)
+        counts, keys, ["value"], blocks, smaller=total_before(copies), size=total_of_key(copies)
     )
-    return ranked.groupBy(key).agg(
-        *[_interpolate(fraction).alias(name) for name, fraction in fractions.items()]
+    return ranked.groupBy(*keys).agg(
+        *beside, *[_interpolate(fraction).alias(name) for name, fraction in fractions.items()]
     )
 
 

@@ -46,15 +46,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 
 
-def pieces_per_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
+def pieces_per_key(
+    table: DataFrame, keys: Sequence[str], times: str | None = None
+) -> Column | None:
     """An expression for the number of tasks that a row's key needs; None if one always does.
 
     Costs one pre-aggregated pass over the key columns. Keys are known by their hash, so a
-    collision can only split a key that did not need it.
+    collision can only split a key that did not need it. In a table of tallies, `times` names the
+    number of rows that each stands for.
     """
     limit = hot_key_rows(table.sparkSession)
     fingerprint = F.xxhash64(*map(named, keys))
-    sizes = table.groupBy(fingerprint).count()
+    sizes = table.groupBy(fingerprint).agg((F.sum(times) if times else F.count("*")).alias("count"))
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     tiers = defaultdict(list)
     for key, size in largest.collect():

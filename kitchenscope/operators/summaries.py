@@ -9,9 +9,9 @@ from kitchenscope.functions.columns import named, share
 from kitchenscope.functions.dates import FREQUENCIES, period_start, timestamp_of
 from kitchenscope.functions.text import is_closure
 from kitchenscope.operators.quantiles import exact_quantiles
-from kitchenscope.operators.skew import join_changes
+from kitchenscope.operators.skew import join_changes, pieces_per_key
 from kitchenscope.schemas import require_columns
-from kitchenscope.sources.scratch import materialize
+from kitchenscope.sources.scratch import materialize, materialize_measuring
 
 MEASURES = (
     "mean_hygiene_index",
@@ -25,6 +25,9 @@ MEASURES = (
 
 _MEASURED_COLUMNS = ("camis", "hygiene_index", "score", "critical_violations", "action")
 
+# Inspections are repeated per frequency after their shuffle, so tasks are sized by these copies.
+_COPIES_PER_TASK = 150_000
+
 
 def additive_measures() -> list[Column]:
     """The five measures that are plain counts and means."""
@@ -47,22 +50,27 @@ def summarize(
     keys: Sequence[str],
     extra: Sequence[Column] = (),
     quantiles: Mapping[str, float] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """The seven exact measures per group, then `extra` aggregates and further index `quantiles`.
 
     Null keys form groups too. The distinct count is spread by establishment and the median by
-    index value, so no task receives the rows of a whole group.
+    index value, so no task receives the rows of a whole group. `small_groups` says that none is
+    too large for a task; rows that are partitioned by some of the keys then need no shuffle.
     """
     require_columns(scored, [*keys, *_MEASURED_COLUMNS], "a summary")
-    grouped = scored.withColumn("_group", F.struct(*keys))
-    totals = grouped.groupBy("_group").agg(
-        *additive_measures(), F.count_distinct("camis").alias("unique_establishments"), *extra
-    )
+    distinct = F.size(F.collect_set("camis")) if small_groups else F.count_distinct("camis")
+    totals = [*additive_measures(), distinct.cast("long").alias("unique_establishments"), *extra]
     fractions = {"median_hygiene_index": 0.5, **(quantiles or {})}
-    ranked = exact_quantiles(grouped, "_group", "hygiene_index", fractions)
-    summary = totals.join(ranked, "_group", "left")
-    others = [name for name in summary.columns if name not in ("_group", *MEASURES)]
-    return summary.select("_group.*", *MEASURES, *others)
+    if small_groups:
+        summary = exact_quantiles(scored, keys, "hygiene_index", fractions, beside=totals)
+    else:
+        grouped = scored.withColumn("_group", F.struct(*keys))
+        ranked = exact_quantiles(grouped, "_group", "hygiene_index", fractions)
+        summary = grouped.groupBy("_group").agg(*totals).join(ranked, "_group", "left")
+        summary = summary.select("_group.*", "*").drop("_group")
+    others = [name for name in summary.columns if name not in (*keys, *MEASURES)]
+    return summary.select(*keys, *MEASURES, *others)
 
 
 def in_periods(scored: DataFrame, area: str, date: str, frequency: str) -> DataFrame:
@@ -106,7 +114,12 @@ def summary_by_attribute(scored: DataFrame, attributes: Mapping[str, str]) -> Da
 def summary_by_frequency(
     scored: DataFrame, frequencies: Sequence[str] = tuple(FREQUENCIES), area: str = "zipcode"
 ) -> DataFrame:
-    """The area summary at several frequencies at once, told apart by `frequency`."""
+    """The area summary at several frequencies at once, told apart by `frequency`.
+
+    Inspections are shuffled once, in blocks of one area and year, and only then repeated per
+    frequency. A year that is too large for a task is cut into months. The groups that then fit no
+    block are spread over tasks instead. `scored` is read more than once and should be stored.
+    """
     periods = [
         F.struct(
             F.lit(frequency).alias("frequency"),
@@ -114,8 +127,52 @@ def summary_by_frequency(
         )
         for frequency in dict.fromkeys(frequencies)
     ]
-    placed = scored.dropna(subset=[area]).select("*", F.inline(F.array(*periods)))
-    return summarize(placed, ["frequency", area, "period"])
+    rows = _filed_by_month(scored, area)
+    sizes = rows.groupBy("_area", "_year", "_month").count()
+    sizes, found = materialize_measuring(sizes, rows=F.sum("count"))
+    years = pieces_per_key(sizes, ["_area", "_year"], "count")
+    months = None if years is None else pieces_per_key(sizes, ["_area", "_month"], "count")
+    is_hot_year = F.lit(False) if years is None else years > 1
+    is_hot_month = F.lit(False) if months is None else is_hot_year & (months > 1)
+    is_spread = is_hot_month | (is_hot_year & F.col("frequency").isin("Q", "Y"))
+
+    cores = scored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (found["rows"] or 0) * len(periods) // _COPIES_PER_TASK)
+    blocks = (
+        rows.where(~is_hot_month)
+        .withColumn("_block", F.when(is_hot_year, F.col("_month")).otherwise(F.col("_year")))
+        # Blocks differ widely in size, and a hash would give some task several large ones.
+        .repartitionByRange(tasks, "_area", "_block")
+    )
+    keys = ["period", "_area", "frequency"]
+    small = _per_period(blocks, periods).where(~is_spread)
+    summary = summarize(small, [*keys, "_block"], small_groups=True).drop("_block")
+    if years is not None:
+        large = _per_period(rows.where(is_hot_year), periods).where(is_spread)
+        summary = summary.unionByName(summarize(large, keys))
+    return summary.select("frequency", F.col("_area").alias(area), "period", *MEASURES)
+
+
+def _filed_by_month(scored: DataFrame, area: str) -> DataFrame:
+    """Each inspection under its own `_month`, and under the one before if its week starts there."""
+    require_columns(scored, [area, "inspection_date", *_MEASURED_COLUMNS], "a summary")
+    date = F.col("inspection_date")
+    months = F.array(period_start(date, "M"), period_start(period_start(date, "W"), "M"))
+    return (
+        scored.select(F.col(area).alias("_area"), date, *_MEASURED_COLUMNS)
+        .dropna(subset=["_area"])
+        # An action is a whole sentence, of which only this word counts.
+        .withColumn("action", F.when(is_closure(F.col("action")), "closed"))
+        .withColumn("_month", F.explode(F.array_distinct(months)))
+        .withColumn("_year", period_start(F.col("_month"), "Y"))
+    )
+
+
+def _per_period(rows: DataFrame, periods: Sequence[Column]) -> DataFrame:
+    """One row per inspection and frequency. A week goes with the `_month` in which it starts."""
+    day = F.when(F.col("frequency") == "W", F.col("period")).otherwise(F.col("inspection_date"))
+    placed = rows.select("*", F.inline(F.array(*periods)))
+    return placed.where(period_start(day, "M").eqNullSafe(F.col("_month")))
 
 
 def city_trend(scored: DataFrame, area: str = "boro") -> DataFrame:
